@@ -162,3 +162,35 @@ def view_anomalies(views: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def video_views_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
+
+
+def forecast_next_day(views: DataFrame, history_days: int = 14) -> DataFrame:
+    """Next-day hits per video from a least-squares line over its last
+    ``history_days`` calendar days (days without hits count as 0).
+
+    Only per-video sums travel: with x = 0..W-1 the day offsets, the line
+    needs sum(y) and sum(x*y) per video, while sum(x) and sum(x^2) are
+    constants. The forecast is clipped at 0. Days that are not calendar
+    dates, and videos without hits in the window, get no forecast.
+    """
+    w = history_days
+    dated = views.withColumn("_dn", _day_number()).where(F.col("_dn").isNotNull())
+    last = dated.select(F.max("_dn")).scalar()
+    recent = dated.where(F.col("_dn") > last - w).withColumn("_x", F.col("_dn") - (last - w + 1))
+    sums = recent.groupBy("cms_id").agg(
+        F.sum("times").cast("double").alias("_sy"),
+        F.sum(F.col("_x") * F.col("times")).cast("double").alias("_sxy"))
+    sx, sxx = w * (w - 1) / 2.0, (w - 1) * w * (2 * w - 1) / 6.0
+    slope = (F.lit(w) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(w * sxx - sx * sx)
+    intercept = (F.col("_sy") - slope * F.lit(sx)) / F.lit(w)
+    return sums.select(
+        "cms_id",
+        F.date_format(F.date_from_unix_date(last + 1), "yyyyMMdd").alias("forecast_day"),
+        F.greatest(F.lit(0.0), intercept + slope * F.lit(w)).alias("forecast_views"),
+        (F.col("_sy") / F.lit(w)).alias("recent_mean"),
+        slope.alias("trend"),
+        F.lit(w).alias("history_days"))
+
+
+def views_forecast_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_next_day(daily_views(video_rows(_access(spark, base_dir))))
