@@ -44,7 +44,7 @@ class ParquetReportTarget:
         for day in days:
             target, fs = self._fs(spark, f"{table_root}/day={day}")
             if fs.exists(target):
-                if not fs.rename(target, path_cls(f"{table_root}/_retired-{token}-day={day}")):
+                if not fs.rename(target, path_cls(f"{table_root}/_retired-{token}-day-{day}")):
                     raise RuntimeError(f"could not move aside {target}")
             staged = path_cls(f"{staging}/day={day}")
             if fs.exists(staged) and not fs.rename(staged, target):

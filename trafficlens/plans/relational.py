@@ -162,3 +162,19 @@ def employees_with_department(employees: DataFrame, departments: DataFrame) -> D
     name. The department side is broadcast only after its size is checked."""
     depts = broadcast_if_small(departments.select("deptno", "dname"))
     return employees.join(depts, "deptno").select("empno", "ename", "deptno", "dname")
+
+
+def departments_over_jdbc(spark: SparkSession, table: str = "DEPT", partitions: int = 4) -> DataFrame:
+    """The department table read over JDBC in ``partitions`` parallel
+    queries split on deptno ranges; connection settings come from the
+    session configuration."""
+    from trafficlens.sources.jdbc import lowercase_columns, read_table_parallel, settings_from_conf
+    df = read_table_parallel(spark, settings_from_conf(spark), table, "deptno", partitions)
+    return lowercase_columns(df).select("deptno", "dname", "loc")
+
+
+def employees_with_department_names(spark: SparkSession, base_dir: str,
+                                    dept_table: str = "DEPT") -> DataFrame:
+    """Catalog employees joined to the department table in the database."""
+    employees = register_employees(spark, base_dir)
+    return employees_with_department(employees, departments_over_jdbc(spark, dept_table))

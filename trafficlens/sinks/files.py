@@ -91,7 +91,7 @@ def replace_day_folder(df: DataFrame, table_root: str, day: str, day_col: str =
     fs = target.getFileSystem(hconf)
     retired = None
     if fs.exists(target):
-        retired = f"{root}/_retired-{token}-{day_col}={day}"
+        retired = f"{root}/_retired-{token}-{day_col}-{day}"
         if not fs.rename(target, path_cls(retired)):
             raise RuntimeError(f"could not move aside {target}")
     if not fs.rename(path_cls(staging), target):

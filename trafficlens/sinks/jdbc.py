@@ -12,19 +12,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from trafficlens.sources.jdbc import JdbcSettings
 
-_SQL_TYPES = {T.StringType: "VARCHAR(512)", T.LongType: "BIGINT", T.IntegerType: "INTEGER",
-              T.DoubleType: "DOUBLE"}
-
-
-def _column_types(schema: T.StructType) -> str:
-    """Column DDL for the writer; strings as VARCHAR (some databases create
-    CLOB otherwise, which cannot be compared)."""
-    return ", ".join(f"{f.name} {_SQL_TYPES[type(f.dataType)]}" for f in schema.fields
-                     if isinstance(f.dataType, T.StringType))
+def _key_types(key_cols: list[str]) -> str:
+    """Column types for key columns compared in SQL: short VARCHARs (some
+    databases create long text as CLOB, which cannot be compared). Other
+    columns keep the database dialect's own types."""
+    return ", ".join(f"{c} VARCHAR(64)" for c in key_cols)
 
 
 def append(df: DataFrame, settings: JdbcSettings, table: str, batch_size: int = 1000,
@@ -32,7 +27,6 @@ def append(df: DataFrame, settings: JdbcSettings, table: str, batch_size: int =
     """Append rows in batches over at most ``max_connections`` connections."""
     (df.write.mode("append").option("batchsize", batch_size)
      .option("numPartitions", max_connections)
-     .option("createTableColumnTypes", _column_types(df.schema))
      .jdbc(settings.url, table, properties=settings.properties()))
 
 
@@ -51,16 +45,13 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _ensure_table(conn, table: str, schema: T.StructType) -> None:
+def _table_exists(conn, table: str) -> bool:
     meta = conn.getMetaData()
-    for candidate in (table, table.upper()):
+    for candidate in (table, table.upper(), table.lower()):
         rs = meta.getTables(None, None, candidate, None)
         if rs.next():
-            return
-    cols = ", ".join(f"{_quoted(f.name)} {_SQL_TYPES[type(f.dataType)]}" for f in schema.fields)
-    stmt = conn.createStatement()
-    stmt.executeUpdate(f"CREATE TABLE {table} ({cols})")
-    stmt.close()
+            return True
+    return False
 
 
 def replace_days(df: DataFrame, settings: JdbcSettings, table: str, days: list[str],
@@ -69,13 +60,16 @@ def replace_days(df: DataFrame, settings: JdbcSettings, table: str, days: list[s
     earlier rows for every other day. Returns the number of rows inserted."""
     spark = df.sparkSession
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    key_types = _key_types([day_col])
     (df.write.mode("overwrite").option("batchsize", batch_size)
      .option("numPartitions", max_connections)
-     .option("createTableColumnTypes", _column_types(df.schema))
+     .option("createTableColumnTypes", key_types)
      .jdbc(settings.url, staging, properties=settings.properties()))
     conn = _connection(spark, settings)
     try:
-        _ensure_table(conn, table, df.schema)
+        if not _table_exists(conn, table):
+            (df.limit(0).write.mode("append").option("createTableColumnTypes", key_types)
+             .jdbc(settings.url, table, properties=settings.properties()))
         conn.setAutoCommit(False)
         cols = ", ".join(_quoted(f.name) for f in df.schema.fields)
         marks = ", ".join("?" for _ in days)

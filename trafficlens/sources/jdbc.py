@@ -50,12 +50,13 @@ def read_table_parallel(spark: SparkSession, settings: JdbcSettings, table: str,
     """A table read by ``num_partitions`` concurrent queries, each taking a
     stride of ``column`` between its current minimum and maximum.
 
-    The bounds come from one aggregate query pushed to the database; they
-    only shape the strides, every row is read whatever its value.
+    The bounds come from one MIN/MAX query pushed down to the database
+    (quoted in its own dialect); they only shape the strides, every row is
+    read whatever its value.
     """
-    bounds = spark.read.jdbc(
-        settings.url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
-        properties=settings.properties()).first()
+    whole = (spark.read.format("jdbc").option("url", settings.url).option("dbtable", table)
+             .option("pushDownAggregate", "true").options(**settings.properties()).load())
+    bounds = whole.agg(F.min(column), F.max(column)).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:
         return read_table(spark, settings, table)
