@@ -55,11 +55,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Store ``df`` in the checkpoint folder and return a frame reading it.
+    """Store ``df`` as Parquet below the checkpoint folder and return a frame
+    reading it back.
 
-    Used for small derived lookup tables that several later steps reuse: the
-    lineage is cut, so their plan is not re-expanded at each use and a lost
-    executor does not force recomputation.
+    Used for small derived tables that later steps reuse: the lineage is
+    cut, so their plan is not re-expanded at each use, a lost executor does
+    not force recomputation, and the optimizer sees the stored size when it
+    chooses join strategies. (``Dataset.checkpoint`` would compute the frame
+    twice unless it was cached first.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
