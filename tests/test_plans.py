@@ -42,8 +42,13 @@ def test_lookup_is_a_broadcast_hash_join_when_small(spark, data_root):
     blocks = flatten_ranges(spark.read.parquet(os.path.join(base, "ip_ranges.parquet")))
     p = plan(lookup_city(ips, blocks))
     assert "BroadcastHashJoin" in p
-    p = plan(lookup_city(ips, blocks, max_broadcast_rows=10))
-    assert "BroadcastHashJoin" not in p or "BroadcastExchange" not in p.split("SortMergeJoin")[0]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(lookup_city(ips, blocks, max_broadcast_rows=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p
 
 
 def test_distinct_visitors_is_two_plain_aggregations(spark, data_root):
