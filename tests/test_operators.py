@@ -199,3 +199,14 @@ def test_clusters_separate_distinct_behaviour(spark):
     assert len({got[f"night{i}"] for i in range(30)}) == 1
     assert len({got[f"day{i}"] for i in range(30)}) == 1
     assert got["night0"] != got["day0"]
+
+
+def test_lower_median_when_values_share_high_digits(spark):
+    rng = random.Random(4)
+    rows = [("a", rng.randrange(70_000, 70_900)) for _ in range(501)] + [("b", 5), ("b", 5), ("c", 65_536)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r["k"]: (r["rows"], r["median"]) for r in sketches.lower_median_per_key(df, "k", "v").collect()}
+    a = sorted(v for k, v in rows if k == "a")
+    assert got == {"a": (501, a[250]), "b": (2, 5), "c": (1, 65_536)}
+    same = spark.createDataFrame([("x", 9), ("x", 9), ("y", 9)], "k string, v long")
+    assert sorted(tuple(r) for r in sketches.lower_median_per_key(same, "k", "v").collect()) == [("x", 2, 9), ("y", 1, 9)]

@@ -17,10 +17,17 @@ def split_keep_inner(text: Column, sep: str) -> Column:
     dropping trailing empty ones (the classic Java ``String.split`` rule).
 
     ``split`` in Spark keeps trailing empties, so trailing separators are
-    stripped first.
+    stripped first: with ``rtrim`` for a one-character separator (no regular
+    expression per row), else with an anchored pattern.
     """
     esc = re.escape(sep)
-    return F.split(F.regexp_replace(text, f"(?:{esc})+$", ""), esc, -1)
+    if len(sep) == 1:
+        stripped = F.rtrim(text, F.lit(sep))
+        pattern = sep if sep not in ".$|()[]{}^?*+\\" else esc
+    else:
+        stripped = F.regexp_replace(text, f"(?:{esc})+$", "")
+        pattern = esc
+    return F.split(stripped, pattern, -1)
 
 
 def field(parts: Column, index: int) -> Column:

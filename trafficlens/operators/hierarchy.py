@@ -39,7 +39,9 @@ def reachable_managers(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                           .withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             return known
-        known = materialize(known.unionByName(new))
+        # Each round is stored once; the union of stored rounds stays a flat
+        # plan whose size grows with the depth only.
+        known = known.unionByName(new)
         frontier = new
     raise RuntimeError(f"hierarchy deeper than {max_rounds} levels")
 

@@ -109,12 +109,22 @@ def lower_median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
     """
     weighted = materialize(df.where(F.col(column).isNotNull())
                            .groupBy(key, column).agg(F.count(F.lit(1)).alias("_w")))
+    # Digits above the first one where the smallest and largest value differ
+    # are shared by every value, so selection starts below them.
+    lo, hi = weighted.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return weighted.select(key, F.lit(0).cast("bigint").alias("rows"),
+                               F.col(column).alias("median")).where(F.lit(False))
+    first = next((i for i, sh in enumerate(_DIGIT_SHIFTS) if (lo >> sh) != (hi >> sh)),
+                 len(_DIGIT_SHIFTS) - 1)
+    shared = lo >> (_DIGIT_SHIFTS[first] + 16) if first > 0 else 0
     state = materialize(weighted.groupBy(key).agg(F.sum("_w").cast("bigint").alias("rows"))
                         .withColumn("_need", ((F.col("rows") + 1) / 2).cast("bigint"))
-                        .withColumn("_prefix", F.lit(0).cast("bigint")))
-    for level, shift in enumerate(_DIGIT_SHIFTS):
+                        .withColumn("_prefix", F.lit(shared).cast("bigint")))
+    for level in range(first, len(_DIGIT_SHIFTS)):
+        shift = _DIGIT_SHIFTS[level]
         cand = weighted
-        if level > 0:
+        if level > first:
             higher = F.shiftright(F.col(column), shift + 16)
             cand = weighted.join(broadcast_if_small(state.select(key, "_prefix")), key).where(
                 higher == F.col("_prefix")).drop("_prefix")

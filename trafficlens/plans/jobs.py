@@ -111,7 +111,7 @@ def _finished_days(spark: SparkSession, progress_dir: str) -> set[str]:
 
 
 def run_backfill(spark: SparkSession, input_path: str, target, progress_dir: str,
-                 days_per_batch: int = 7, stop_after_batches: int | None = None) -> list[str]:
+                 days_per_batch: int = 14, stop_after_batches: int | None = None) -> list[str]:
     """Publish the reports for every day present, a batch of days at a time.
 
     Finished days are recorded in ``progress_dir`` after their batch is

@@ -16,9 +16,13 @@ from trafficlens.plans.reports import city_top
 from trafficlens.schemas import ACCESS
 
 
-def access_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(ACCESS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def access_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Access rows from Parquet files arriving in ``source_dir``, oldest
+    first; ``files_per_batch`` caps the files of one micro-batch."""
+    reader = spark.readStream.schema(ACCESS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _write_changes(sink_dir: str):
@@ -35,7 +39,7 @@ def _start(counts: DataFrame, sink_dir: str, checkpoint_dir: str, until_caught_u
 
 
 def run_daily_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
-                          checkpoint_dir: str, files_per_batch: int = 1,
+                          checkpoint_dir: str, files_per_batch: int | None = None,
                           until_caught_up: bool = True):
     """Keep hits per (day, cms_id) of video rows; returns the query."""
     rows = access_stream(spark, source_dir, files_per_batch)
@@ -45,7 +49,7 @@ def run_daily_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
 
 
 def run_city_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
-                         checkpoint_dir: str, files_per_batch: int = 1,
+                         checkpoint_dir: str, files_per_batch: int | None = None,
                          until_caught_up: bool = True):
     """Keep hits per (day, city, cms_id) of video rows; returns the query."""
     rows = access_stream(spark, source_dir, files_per_batch)

@@ -103,7 +103,10 @@ def run_hourly_video_views(spark: SparkSession, source_dir: str, ranges: DataFra
                            zone: str = logtime.DEFAULT_ZONE,
                            prefix: str = weblog.DEFAULT_SITE_PREFIX,
                            files_per_batch: int = 1, until_caught_up: bool = True):
-    """Start (or resume) the hourly count; returns the streaming query."""
+    """Start (or resume) the hourly count; returns the streaming query.
+
+    The watermark advances between micro-batches, so ``files_per_batch``
+    decides what a batch is: one arriving file per batch by default."""
     access, _ = raw_lines_to_access(raw_stream(spark, source_dir, files_per_batch), ranges,
                                     zone=zone, prefix=prefix, keep=["log_id"])
     videos = access.where(F.col("cms_type") == F.lit("video")).select(

@@ -27,16 +27,19 @@ RAW_LOG = T.StructType([
 INGESTED = T.StructType([T.StructField("log_id", T.LongType()), *ACCESS.fields])
 
 
-def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw log rows from Parquet files arriving in ``source_dir``, oldest
-    first."""
-    return (spark.readStream.schema(RAW_LOG).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+    first; ``files_per_batch`` caps the files of one micro-batch (default:
+    everything that has arrived)."""
+    reader = spark.readStream.schema(RAW_LOG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_access_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, table_path: str,
                       rejects_path: str, checkpoint_dir: str, zone: str = logtime.DEFAULT_ZONE,
-                      prefix: str = weblog.DEFAULT_SITE_PREFIX, files_per_batch: int = 1,
+                      prefix: str = weblog.DEFAULT_SITE_PREFIX, files_per_batch: int | None = None,
                       until_caught_up: bool = True):
     """Start (or resume) the ingest; returns the two streaming queries.
 
