@@ -16,6 +16,7 @@ QUERIES = {
     "late_arrival_days": rawlog.late_arrival_days,
     "raw_status_daily": rawlog.raw_status_daily,
     "daily_video_views": reports.daily_video_views,
+    "daily_video_views_sql": reports.daily_video_views_sql,
     "city_top_videos": reports.city_top_videos,
     "daily_video_traffic": reports.daily_video_traffic,
     "city_video_views": reports.city_video_views,

@@ -132,3 +132,26 @@ def test_backfill_restarts_without_doubling(spark, scratch, data_root):
         a = sorted(tuple(r) for r in whole.read(spark, table).fillna("<null>").collect())
         b = sorted(tuple(r) for r in parts.read(spark, table).fillna("<null>").collect())
         assert a == b and len(a) > 0
+
+
+def test_range_source_and_merged_schema(spark, scratch):
+    from trafficlens.sources.files import merged_parquet, range_table
+    squares = range_table(spark, 1, 5, square=lambda v: v * v)
+    cubes = range_table(spark, 6, 10, cube=lambda v: v * v * v)
+    files.write_parquet(squares, os.path.join(scratch, "key=1"))
+    files.write_parquet(cubes, os.path.join(scratch, "key=2"))
+    with pytest.raises(Exception):
+        files.write_parquet(cubes, os.path.join(scratch, "key=2"))
+    merged = merged_parquet(spark, scratch)
+    assert sorted(merged.columns) == ["cube", "key", "square", "value"]
+    assert dict(merged.dtypes) == {"value": "int", "square": "int", "cube": "int", "key": "int"}
+    rows = sorted((r["value"], r["square"], r["cube"], r["key"]) for r in merged.collect())
+    assert rows == [(v, v * v, None, 1) for v in range(1, 6)] + [(v, None, v ** 3, 2) for v in range(6, 11)]
+
+
+def test_report_sql_equals_dataframe_version(spark, data_root):
+    from trafficlens.plans import reports
+    base = os.path.join(data_root, "odd")
+    a = [tuple(r) for r in reports.daily_video_views_sql(spark, base).collect()]
+    b = [tuple(r) for r in reports.daily_video_views(spark, base).collect()]
+    assert a == b and a

@@ -78,6 +78,24 @@ def city_report(access: DataFrame, day: str, n: int = CITY_TOP_N) -> DataFrame:
         "day", "cms_id", "city", "times", "times_rank")
 
 
+# Report 1 as SQL text over a temporary view; day and type are parameters,
+# never pasted into the text.
+VIEWS_REPORT_SQL = """
+SELECT day, cms_id, count(1) AS times
+FROM access_rows
+WHERE day = :day AND cms_type = :cms_type
+GROUP BY day, cms_id
+ORDER BY times DESC, cms_id
+"""
+
+
+def views_report_sql(access: DataFrame, day: str, cms_type: str = VIDEO) -> DataFrame:
+    """Report 1 through SQL; equal to :func:`views_report` because cms_id
+    is never NULL in the access table."""
+    access.createOrReplaceTempView("access_rows")
+    return access.sparkSession.sql(VIEWS_REPORT_SQL, args={"day": check_day(day), "cms_type": cms_type})
+
+
 # Queries over stored tables -------------------------------------------------
 
 def _access(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,3 +125,7 @@ def top_videos_of_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY
     return (daily_views(video_rows(_access(spark, base_dir), day))
             .orderBy(F.col("times").desc(), F.col("cms_id").asc()).limit(n)
             .select("day", "cms_id", "times"))
+
+
+def daily_video_views_sql(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    return views_report_sql(_access(spark, base_dir), day)

@@ -21,6 +21,12 @@ def write_json_lines(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").json(path)
 
 
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Parquet at ``path``; by default fails if it exists. A folder named
+    ``key=value`` becomes a column when its parent is read."""
+    df.write.mode(mode).parquet(path)
+
+
 def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
