@@ -124,3 +124,18 @@ def test_clean_keeps_row_count(spark, data_root):
     raw = spark.read.parquet(f"{base}/access_log.parquet")
     access, rejects = weblog.raw_lines_to_access(raw, spark.read.parquet(f"{base}/ip_ranges.parquet"))
     assert access.count() + rejects.count() == raw.count()
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_local_times_ignore_daylight_saving_of_the_session(spark, session_zone):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        raw = one_col(spark, ["[12/Mar/2017:02:30:00 +0800]", "[11/Mar/2017:18:30:00 +0000]"], "t")
+        got = [r[0] for r in raw.select(logtime.normalize_server_time(F.col("t"))).collect()]
+        assert got == ["2017-03-12 02:30:00", "2017-03-12 02:30:00"]
+        ts = one_col(spark, ["2017-03-12 02:30:59"], "s").select(
+            logtime.hour_start(logtime.local_time_to_timestamp(F.col("s"))).cast("string")).first()[0]
+        assert ts == "2017-03-12 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -37,7 +37,9 @@ def epoch_seconds_to_local_text(seconds: Column, zone: str = DEFAULT_ZONE) -> Co
     """
     utc_wall = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return F.date_format(local_wall, LOCAL_TIME_FORMAT)
+    # A whole-second TIMESTAMP_NTZ casts to exactly yyyy-MM-dd HH:mm:ss;
+    # date_format would pass through the session zone first.
+    return local_wall.cast("string")
 
 
 def normalize_server_time(raw: Column, zone: str = DEFAULT_ZONE) -> Column:
@@ -58,3 +60,11 @@ def local_time_to_timestamp(time_text: Column) -> Column:
     the session time zone."""
     well_formed = time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
     return F.when(well_formed, time_text.try_cast("timestamp_ntz"))
+
+
+def hour_start(ts: Column) -> Column:
+    """The TIMESTAMP_NTZ hour containing ``ts`` (a TIMESTAMP_NTZ), computed
+    from its fields so no session zone (and no daylight-saving gap in it)
+    plays a part, as it would with ``date_trunc``."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

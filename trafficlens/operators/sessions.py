@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.functions.logtime import hour_start
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-               block: str = "hour") -> DataFrame:
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """``[key, session_seq, session_start, session_end, requests]``.
 
     A session starts at a key's first row and at every row more than
     ``gap_seconds`` after the previous row (exactly ``gap_seconds`` continues
-    it). Rows with a NULL timestamp are left out.
+    it). Rows with a NULL timestamp are left out. ``ts`` is a
+    TIMESTAMP_NTZ column.
     """
     rows = (df.select(key, ts).where(F.col(ts).isNotNull())
-            .withColumn("_blk", F.date_trunc(block, F.col(ts))))
+            .withColumn("_blk", hour_start(F.col(ts))))
     in_blk = Window.partitionBy(key, "_blk").orderBy(ts)
     gap = F.timestamp_diff("SECOND", F.lag(ts).over(in_blk), F.col(ts))
     rows = rows.withColumn("_gap_start", gap > gap_seconds)

@@ -2,8 +2,9 @@
 
 Collection re-delivers some lines (the whole row repeats with the same log
 id) and delivers some a day or two late. Views that count collected lines
-first reduce the input to one row per log id: a shuffle on the id, which
-spreads evenly, followed by aggregations that combine map-side.
+parse each line where it lies and shuffle only the few columns they count by
+plus the log id, so copies collapse in a first aggregation (map-side where
+they share a task) and a second one counts distinct ids.
 """
 
 from __future__ import annotations
@@ -28,36 +29,42 @@ def arrival_day(source_file) -> F.Column:
     return F.regexp_extract(source_file, r"access_([0-9]{8})", 1)
 
 
-def _event_day(tokens, zone: str, fallback: bool) -> F.Column:
-    seconds = logtime.server_time_seconds(weblog.raw_time_text(tokens))
-    if fallback:
-        seconds = F.coalesce(seconds, F.lit(0))
-    return logtime.day_of_local_time(logtime.epoch_seconds_to_local_text(seconds, zone))
-
-
 def late_arrivals(raw: DataFrame, zone: str = logtime.DEFAULT_ZONE) -> DataFrame:
     """``[arrival_day, event_day, lines, late]``: distinct lines per pair of
     collection day and event day; lines too short or with an unparsable
-    time are left out."""
+    time are left out.
+
+    Copies of a log id are identical, so each line is parsed where it lies
+    and only (arrival day, event day, log id) travels: the first aggregation
+    removes copies (combining them map-side), the second counts ids.
+    """
     toks = weblog.raw_tokens(F.col("line"))
-    seconds = logtime.server_time_seconds(weblog.raw_time_text(toks))
-    rows = (distinct_lines(raw.select("log_id", "source_file", "line"))
-            .where((F.size(toks) >= weblog.RAW_MIN_TOKENS) & seconds.isNotNull())
-            .select(arrival_day(F.col("source_file")).alias("arrival_day"),
-                    _event_day(toks, zone, fallback=False).alias("event_day")))
-    return (rows.groupBy("arrival_day", "event_day").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = raw.select("log_id", arrival_day(F.col("source_file")).alias("arrival_day"),
+                        toks.alias("_toks"))
+    seconds = logtime.server_time_seconds(weblog.raw_time_text(F.col("_toks")))
+    parsed = parsed.select("log_id", "arrival_day", F.size("_toks").alias("_n"), seconds.alias("_s"))
+    parsed = computed_once(parsed, ["log_id", "arrival_day", "_n", "_s"])
+    rows = parsed.where((F.col("_n") >= weblog.RAW_MIN_TOKENS) & F.col("_s").isNotNull()).select(
+        "log_id", "arrival_day",
+        logtime.day_of_local_time(logtime.epoch_seconds_to_local_text(F.col("_s"), zone)).alias("event_day"))
+    ids = rows.select("arrival_day", "event_day", "log_id").distinct()
+    return (ids.groupBy("arrival_day", "event_day").agg(F.count(F.lit(1)).alias("lines"))
             .withColumn("late", F.col("event_day") < F.col("arrival_day")))
 
 
 def status_per_day(raw: DataFrame, zone: str = logtime.DEFAULT_ZONE) -> DataFrame:
     """``[day, status, lines]``: distinct lines per event day and HTTP status
-    (unparsable times fall back to the epoch day)."""
-    toks = weblog.raw_tokens(F.col("line"))
-    rows = (distinct_lines(raw.select("log_id", "line"))
-            .where(F.size(toks) >= weblog.RAW_MIN_TOKENS)
-            .select(_event_day(toks, zone, fallback=True).alias("day"),
-                    field(toks, weblog.RAW_STATUS).alias("status")))
-    return rows.groupBy("day", "status").agg(F.count(F.lit(1)).alias("lines"))
+    (unparsable times fall back to the epoch day); only (day, status, log
+    id) is shuffled."""
+    parsed = raw.select("log_id", weblog.raw_tokens(F.col("line")).alias("_toks"))
+    t = F.col("_toks")
+    seconds = F.coalesce(logtime.server_time_seconds(weblog.raw_time_text(t)), F.lit(0))
+    parsed = parsed.select(
+        "log_id", F.size(t).alias("_n"), field(t, weblog.RAW_STATUS).alias("status"),
+        logtime.day_of_local_time(logtime.epoch_seconds_to_local_text(seconds, zone)).alias("day"))
+    parsed = computed_once(parsed, ["log_id", "_n", "status", "day"])
+    ids = parsed.where(F.col("_n") >= weblog.RAW_MIN_TOKENS).select("day", "status", "log_id").distinct()
+    return ids.groupBy("day", "status").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # Queries over stored tables -------------------------------------------------

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import logtime, weblog
-from trafficlens.functions.logtime import local_time_to_timestamp
+from trafficlens.functions.logtime import hour_start, local_time_to_timestamp
 from trafficlens.plans.weblog import raw_lines_to_access
 from trafficlens.streaming.ingest import raw_stream
 
@@ -73,7 +73,7 @@ class HourlyWatermarkCounter:
                 fresh = fresh.where(F.col("t") >= _ntz(prev_max - self.delay))
             batch_max = rows.agg(F.max("t")).first()[0]
             new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            counts = fresh.groupBy(F.date_trunc("hour", "t").cast("timestamp_ntz").alias("window_start")) \
+            counts = fresh.groupBy(hour_start(F.col("t")).alias("window_start")) \
                 .agg(F.count(F.lit(1)).alias("views"))
             merged = windows.unionByName(counts).groupBy("window_start").agg(
                 F.sum("views").cast("bigint").alias("views"))
