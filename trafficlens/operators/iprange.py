@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.ipv4 import ipv4_to_long
 from trafficlens.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from trafficlens.session import materialize
+from trafficlens.session import discard, materialize, store
 
 BLOCK_BITS = 16
 UNKNOWN_CITY = "unknown"
@@ -125,7 +125,7 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     # range covers a whole segment exactly when it covers its first address.
     segments = _next_in_order(bounds, "p").where(F.col("next_p").isNotNull())
     covered = narrowest_city_at(segments, ranges, "p")
-    segs = materialize(segments.join(covered, "p").select(
+    segs, segs_path = store(segments.join(covered, "p").select(
         F.col("p").alias("seg_start"), (F.col("next_p") - 1).alias("seg_end"), "city"))
     # A segment starts a block unless the segment ending just before it has
     # the same city.
@@ -140,14 +140,16 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     start_pos = F.when(F.col("is_start"), F.col("seg_start"))
     in_block = (Window.partitionBy("_blk").orderBy("seg_start")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = materialize(marked.withColumn("_open", F.max(start_pos).over(in_block)))
+    marked, marked_path = store(marked.withColumn("_open", F.max(start_pos).over(in_block)))
     per_blk = marked.groupBy("_blk").agg(F.max(start_pos).alias("_last_start"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_blk = per_blk.withColumn("_carried", F.max("_last_start").over(earlier))
     marked = marked.join(per_blk.select("_blk", "_carried"), "_blk")
     owner = F.coalesce("_open", "_carried")
-    return materialize(marked.groupBy(owner.alias("ip_start"))
-                       .agg(F.max("seg_end").alias("ip_end"), F.min("city").alias("city")))
+    blocks = materialize(marked.groupBy(owner.alias("ip_start"))
+                         .agg(F.max("seg_end").alias("ip_end"), F.min("city").alias("city")))
+    discard(ranges.sparkSession, segs_path, marked_path)
+    return blocks
 
 
 def lookup_city(df: DataFrame, blocks: DataFrame, ip_col: str = "ip", city_col: str = "city",

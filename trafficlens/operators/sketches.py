@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.operators.broadcast import broadcast_if_small
-from trafficlens.session import materialize
+from trafficlens.session import discard, store
 
 
 # Heavy hitters --------------------------------------------------------------
@@ -107,20 +107,22 @@ def lower_median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
     sum over that histogram, at most 65,536 rows per key. No task ever
     holds all values of a key.
     """
-    weighted = materialize(df.where(F.col(column).isNotNull())
-                           .groupBy(key, column).agg(F.count(F.lit(1)).alias("_w")))
+    spark = df.sparkSession
+    weighted, weighted_path = store(df.where(F.col(column).isNotNull())
+                                    .groupBy(key, column).agg(F.count(F.lit(1)).alias("_w")))
     # Digits above the first one where the smallest and largest value differ
     # are shared by every value, so selection starts below them.
     lo, hi = weighted.agg(F.min(column), F.max(column)).first()
     if lo is None:
-        return weighted.select(key, F.lit(0).cast("bigint").alias("rows"),
-                               F.col(column).alias("median")).where(F.lit(False))
+        discard(spark, weighted_path)
+        return df.select(key, F.lit(0).cast("bigint").alias("rows"),
+                               F.col(column).cast("bigint").alias("median")).where(F.lit(False))
     first = next((i for i, sh in enumerate(_DIGIT_SHIFTS) if (lo >> sh) != (hi >> sh)),
                  len(_DIGIT_SHIFTS) - 1)
     shared = lo >> (_DIGIT_SHIFTS[first] + 16) if first > 0 else 0
-    state = materialize(weighted.groupBy(key).agg(F.sum("_w").cast("bigint").alias("rows"))
-                        .withColumn("_need", ((F.col("rows") + 1) / 2).cast("bigint"))
-                        .withColumn("_prefix", F.lit(shared).cast("bigint")))
+    state, state_path = store(weighted.groupBy(key).agg(F.sum("_w").cast("bigint").alias("rows"))
+                              .withColumn("_need", ((F.col("rows") + 1) / 2).cast("bigint"))
+                              .withColumn("_prefix", F.lit(shared).cast("bigint")))
     for level in range(first, len(_DIGIT_SHIFTS)):
         shift = _DIGIT_SHIFTS[level]
         cand = weighted
@@ -135,8 +137,12 @@ def lower_median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         chosen = hist.join(state, key).where(
             (F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_c") < F.col("_need")))
-        state = materialize(chosen.select(
+        state, previous = store(chosen.select(
             key, "rows",
             (F.col("_need") - (F.col("_cum") - F.col("_c"))).alias("_need"),
             (F.shiftleft(F.col("_prefix"), 16) + F.col("_d")).alias("_prefix")))
+        discard(spark, state_path)
+        state_path = previous
+    # The final state is its own stored table; the weights are no longer read.
+    discard(spark, weighted_path)
     return state.select(key, "rows", F.col("_prefix").alias("median"))

@@ -54,17 +54,41 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/trafficlens/{purpose}/{uuid.uuid4().hex}"
 
 
+# Folders this process wrote through ``store``; only these may be discarded.
+_STORED: set[str] = set()
+
+
+def store(df):
+    """Write ``df`` as Parquet below the checkpoint folder; returns
+    ``(frame reading it, path)``."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.parquet(path)
+    _STORED.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def materialize(df):
     """Store ``df`` as Parquet below the checkpoint folder and return a frame
     reading it back.
 
-    Used for small derived tables that later steps reuse: the lineage is
-    cut, so their plan is not re-expanded at each use, a lost executor does
-    not force recomputation, and the optimizer sees the stored size when it
-    chooses join strategies. (``Dataset.checkpoint`` would compute the frame
-    twice unless it was cached first.)
+    Used for derived tables that later steps reuse: the lineage is cut, so
+    their plan is not re-expanded at each use, a lost executor does not force
+    recomputation, and the optimizer sees the stored size when it chooses
+    join strategies. (``Dataset.checkpoint`` would compute the frame twice
+    unless it was cached first.)
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "stored")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return store(df)[0]
+
+
+def discard(spark, *paths: str) -> None:
+    """Remove folders written by :func:`store` in this process once nothing
+    reads them any more; any other path is left alone."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path not in _STORED:
+            continue
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        _STORED.discard(path)
