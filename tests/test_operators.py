@@ -102,7 +102,7 @@ def test_quantiles_and_distinct_within_bounds(spark):
     df = spark.createDataFrame(rows, "k long, v long, ip string")
     q = {r["k"]: r for r in sketches.approx_quantiles_per_key(df, "k", "v", [0.5, 0.9, 0.99],
                                                                ["p50", "p90", "p99"]).collect()}
-    d = {r["k"]: r for r in sketches.approx_distinct_per_key(df, ["k"], "ip", 0.02).collect()}
+    d = {r["k"]: r for r in sketches.approx_distinct_per_key(df, ["k"], "ip").collect()}
     for k in range(4):
         vs = sorted(v for kk, v, _ in rows if kk == k)
         n = len(vs)
@@ -210,3 +210,10 @@ def test_lower_median_when_values_share_high_digits(spark):
     assert got == {"a": (501, a[250]), "b": (2, 5), "c": (1, 65_536)}
     same = spark.createDataFrame([("x", 9), ("x", 9), ("y", 9)], "k string, v long")
     assert sorted(tuple(r) for r in sketches.lower_median_per_key(same, "k", "v").collect()) == [("x", 2, 9), ("y", 1, 9)]
+
+
+def test_distinct_estimates_are_exact_for_small_groups(spark):
+    rows = [(k, f"10.{k % 256}.{i}.{j}") for k in range(3000) for i in range(k % 5 + 1) for j in range(2)]
+    df = spark.createDataFrame(rows, "k long, ip string")
+    got = {r["k"]: r["distinct_est"] for r in sketches.approx_distinct_per_key(df, ["k"], "ip").collect()}
+    assert all(got[k] == 2 * (k % 5 + 1) for k in range(3000))

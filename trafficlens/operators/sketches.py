@@ -64,14 +64,21 @@ def heavy_hitters(df: DataFrame, column: str, phi: float, eps: float) -> DataFra
 
 # Distinct counts and quantiles ---------------------------------------------
 
-def approx_distinct_per_key(df: DataFrame, keys: list[str], column: str, rsd: float = 0.02,
+def approx_distinct_per_key(df: DataFrame, keys: list[str], column: str, lg_k: int = 12,
                             count_name: str = "rows", distinct_name: str = "distinct_est"
                             ) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct ``column`` values per key
-    group, with relative standard error ``rsd``."""
+    """Rows and an estimate of distinct ``column`` values per key group from
+    mergeable HLL sketches with 2^lg_k slots (relative standard error about
+    1.04/sqrt(2^lg_k): 1.6% at the default).
+
+    The sketch keeps small sets as a list of 26-bit coupons before it
+    switches to registers, so groups with few distinct values are counted
+    exactly instead of suffering register collisions.
+    """
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct(column, rsd).cast("double").alias(distinct_name))
+        F.hll_sketch_estimate(sketch).cast("double").alias(distinct_name))
 
 
 def approx_quantiles_per_key(df: DataFrame, key: str, column: str, quantiles: list[float],
