@@ -4,7 +4,7 @@ watermark rule against a step-by-step simulation."""
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from trafficlens.schemas import ACCESS
 from trafficlens.streaming import counts, hourly, ingest
@@ -93,7 +93,8 @@ def test_hourly_watermark_matches_simulation(spark, scratch):
     assert got == simulate(batches, dt.timedelta(hours=24))
 
 
-def test_ingest_is_exactly_once_across_restarts(spark, scratch):
+@pytest.mark.parametrize("horizon", [None, "3 days"])
+def test_ingest_is_exactly_once_across_restarts(spark, scratch, horizon):
     src, table, rejects, ckpt = (os.path.join(scratch, x) for x in ("src", "table", "rejects", "ckpt"))
     ranges = spark.createDataFrame([(16909060, 16909060, "Here")], "ip_start bigint, ip_end bigint, city string")
     t0 = dt.datetime(2017, 5, 10, 23, 59, 0)
@@ -101,10 +102,12 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     second = [(1, "edge-01/access_20170512.log", _raw_line(t0)),
               (3, "edge-01/access_20170512.log", _raw_line(t0 + dt.timedelta(days=1), 5))]
     _drop_file(spark, spark.createDataFrame(first, ingest.RAW_LOG), src, 0)
-    await_all(*ingest.run_access_ingest(spark, src, ranges, table, rejects, ckpt))
-    await_all(*ingest.run_access_ingest(spark, src, ranges, table, rejects, ckpt))
+    run = lambda: await_all(*ingest.run_access_ingest(spark, src, ranges, table, rejects, ckpt,
+                                                      redelivery_horizon=horizon))
+    run()
+    run()
     _drop_file(spark, spark.createDataFrame(second, ingest.RAW_LOG), src, 1)
-    await_all(*ingest.run_access_ingest(spark, src, ranges, table, rejects, ckpt))
+    run()
     got = sorted((r["log_id"], r["day"], r["city"], r["cms_id"]) for r in ingest.read_ingested(spark, table).collect())
     assert got == [(1, "20170510", "Here", 1), (3, "20170511", "Here", 5)]
     assert [r["reason"] for r in spark.read.parquet(rejects).collect()] == ["tokens"]

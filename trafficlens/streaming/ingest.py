@@ -12,6 +12,7 @@ table is partitioned by the day of its event time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlens.functions import logtime, weblog
@@ -40,15 +41,28 @@ def raw_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None
 def run_access_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, table_path: str,
                       rejects_path: str, checkpoint_dir: str, zone: str = logtime.DEFAULT_ZONE,
                       prefix: str = weblog.DEFAULT_SITE_PREFIX, files_per_batch: int | None = None,
-                      until_caught_up: bool = True):
+                      until_caught_up: bool = True, redelivery_horizon: str | None = None):
     """Start (or resume) the ingest; returns the two streaming queries.
 
     With ``until_caught_up`` both queries process what has arrived and stop
     (``availableNow``); otherwise they keep running.
+
+    By default every ingested log id stays in the de-duplication state, which
+    is exact but grows with the table. Given ``redelivery_horizon`` (for
+    example ``"3 days"``), a re-delivery is only recognised within that span
+    of collection days, and older ids leave the state.
     """
     access, rejects = raw_lines_to_access(raw_stream(spark, source_dir, files_per_batch), ranges,
-                                          zone=zone, prefix=prefix, keep=["log_id"])
-    access = access.dropDuplicates(["log_id"])
+                                          zone=zone, prefix=prefix, keep=["log_id", "source_file"])
+    if redelivery_horizon:
+        collected = F.to_timestamp(
+            F.regexp_extract("source_file", r"access_([0-9]{8})", 1), "yyyyMMdd")
+        access = (access.withColumn("_collected", F.coalesce(collected, F.current_timestamp()))
+                  .withWatermark("_collected", redelivery_horizon)
+                  .dropDuplicatesWithinWatermark(["log_id"]).drop("_collected"))
+    else:
+        access = access.dropDuplicates(["log_id"])
+    access = access.drop("source_file")
 
     def start(df, path, name, partition=None):
         w = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/{name}")
