@@ -25,7 +25,7 @@ from trafficlens.plans.reports import (CITY_TOP_N, DEFAULT_DAY, check_day, city_
                                        daily_traffic, daily_views)
 from trafficlens.schemas import ACCESS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
 from trafficlens.session import build_session, scratch_path
-from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_file_per_day, write_tsv
+from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_file_per_day
 from trafficlens.sources.files import access_table
 from trafficlens.sources.jdbc import settings_from_conf
 from trafficlens.tables import read_table, table_path
@@ -187,10 +187,6 @@ def compact_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return day_file_counts(spark, out)
 
 
-def export_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
-    write_tsv(df, path, columns)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trafficlens.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)

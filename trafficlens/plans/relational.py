@@ -85,8 +85,8 @@ def students_as_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def students_with_runtime_schema(spark: SparkSession, base_dir: str, sep: str = "|",
                                  schema: str = "id int, name string, phone string") -> DataFrame:
-    records, _ = delimited_with_schema(read_table(spark, base_dir, "students"), sep,
-                                       T._parse_datatype_string(schema))
+    struct = spark.createDataFrame([], schema).schema
+    records, _ = delimited_with_schema(read_table(spark, base_dir, "students"), sep, struct)
     return records
 
 
