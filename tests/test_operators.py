@@ -1,7 +1,9 @@
 """Operators against brute-force versions on small generated rows."""
 
 import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators import hierarchy, sketches
@@ -217,3 +219,21 @@ def test_distinct_estimates_are_exact_for_small_groups(spark):
     df = spark.createDataFrame(rows, "k long, ip string")
     got = {r["k"]: r["distinct_est"] for r in sketches.approx_distinct_per_key(df, ["k"], "ip").collect()}
     assert all(got[k] == 2 * (k % 5 + 1) for k in range(3000))
+
+
+@pytest.mark.parametrize("session_zone", ["America/New_York", "Europe/Berlin"])
+def test_sessions_ignore_daylight_saving_of_the_session(spark, session_zone):
+    import datetime as dt
+    # 2017-03-12 and 2017-03-26 are the spring changes in New York and Berlin.
+    times = ["2017-03-12 01:30:00", "2017-03-12 03:30:00", "2017-03-26 01:40:00", "2017-03-26 02:20:00",
+             "2017-11-05 01:10:00", "2017-11-05 01:50:00", "2017-10-29 02:10:00", "2017-10-29 02:50:00"]
+    rows = [("a", dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")) for t in times]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame([(k, t.isoformat(sep=" ")) for k, t in rows], "k string, s string") \
+            .selectExpr("k", "cast(s as timestamp_ntz) as t")
+        got = sorted(tuple(r) for r in sessionize(df, "k", "t", 1800).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == brute_sessions(rows, 1800)

@@ -68,3 +68,12 @@ def hour_start(ts: Column) -> Column:
     plays a part, as it would with ``date_trunc``."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                                 F.lit(0), F.lit(0))
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to the wall-clock time of a
+    TIMESTAMP_NTZ, from its date and time fields only: differences of these
+    are the wall-clock differences, whatever the session zone and its
+    daylight-saving changes."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.logtime import hour_start
+from trafficlens.functions.logtime import hour_start, wall_seconds
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
@@ -24,19 +24,20 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> Dat
     TIMESTAMP_NTZ column.
     """
     rows = (df.select(key, ts).where(F.col(ts).isNotNull())
-            .withColumn("_blk", hour_start(F.col(ts))))
+            .withColumn("_blk", hour_start(F.col(ts)))
+            .withColumn("_sec", wall_seconds(F.col(ts))))
     in_blk = Window.partitionBy(key, "_blk").orderBy(ts)
-    gap = F.timestamp_diff("SECOND", F.lag(ts).over(in_blk), F.col(ts))
+    gap = F.col("_sec") - F.lag("_sec").over(in_blk)
     rows = rows.withColumn("_gap_start", gap > gap_seconds)
     # Per-block summary; whether the block's first row starts a session
     # depends on the previous active block of the key.
     blocks = rows.groupBy(key, "_blk").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        F.min("_sec").alias("_first"), F.max("_sec").alias("_last"),
         F.count(F.when(F.col("_gap_start"), F.lit(1))).alias("_inner_starts"))
     by_blk = Window.partitionBy(key).orderBy("_blk")
     prev_last = F.lag("_last").over(by_blk)
     head_starts = (prev_last.isNull()
-                   | (F.timestamp_diff("SECOND", prev_last, F.col("_first")) > gap_seconds))
+                   | (F.col("_first") - prev_last > gap_seconds))
     blocks = blocks.withColumn("_head_start", head_starts)
     starts_here = F.col("_inner_starts") + F.col("_head_start").cast("bigint")
     before = by_blk.rowsBetween(Window.unboundedPreceding, -1)

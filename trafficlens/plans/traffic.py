@@ -59,9 +59,10 @@ def city_traffic_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     per_city = _access(spark, base_dir).groupBy("day", "city").agg(
         F.sum("traffic").cast("bigint").alias("traffic"))
-    total = F.sum("traffic").over(Window.partitionBy("day"))
-    return per_city.withColumn(
-        "share", F.when(total != 0, F.col("traffic").cast("double") / total))
+    with_total = per_city.withColumn("_total", F.sum("traffic").over(Window.partitionBy("day")))
+    return with_total.withColumn(
+        "share", F.when(F.col("_total") != 0, F.col("traffic").cast("double") / F.col("_total"))
+    ).drop("_total")
 
 
 def top_videos_overall(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
