@@ -225,7 +225,8 @@ def test_distinct_estimates_are_exact_for_small_groups(spark):
 def test_sessions_ignore_daylight_saving_of_the_session(spark, session_zone):
     import datetime as dt
     # 2017-03-12 and 2017-03-26 are the spring changes in New York and Berlin.
-    times = ["2017-03-12 01:30:00", "2017-03-12 03:30:00", "2017-03-26 01:40:00", "2017-03-26 02:20:00",
+    # 01:50 and 03:10 are 80 wall-clock minutes apart but 20 real minutes.
+    times = ["2017-03-12 01:50:00", "2017-03-12 03:10:00", "2017-03-26 01:50:00", "2017-03-26 03:10:00",
              "2017-11-05 01:10:00", "2017-11-05 01:50:00", "2017-10-29 02:10:00", "2017-10-29 02:50:00"]
     rows = [("a", dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")) for t in times]
     old = spark.conf.get("spark.sql.session.timeZone")
