@@ -10,6 +10,7 @@ QUERIES = {
     "format_access_log": weblog.format_access_log,
     "clean_access_log": weblog.clean_access_log,
     "clean_reject_counts": weblog.clean_reject_counts_query,
+    "rejected_url_hosts": weblog.rejected_url_hosts_query,
     "raw_log_to_access_table": weblog.raw_log_to_access_table,
     "raw_log_city_top_videos": rawlog.raw_log_city_top_videos,
     "dedupe_redelivered_lines": rawlog.dedupe_redelivered_lines,
@@ -29,9 +30,11 @@ QUERIES = {
     "rolling_7day_views": traffic.rolling_7day_views,
     "busiest_ips_daily": traffic.busiest_ips_daily,
     "unknown_city_rate": traffic.unknown_city_rate,
+    "content_type_mix": traffic.content_type_mix,
     "video_views_anomalies": traffic.video_views_anomalies,
     "traffic_median_per_video": analytics.traffic_median_per_video,
     "visitor_sessions": analytics.visitor_sessions,
+    "session_length_distribution": analytics.session_length_distribution,
     "employee_reporting_chain": analytics.employee_reporting_chain,
     "management_span": analytics.management_span,
     "ip_range_validation": geo.ip_range_validation,

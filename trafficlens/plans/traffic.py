@@ -195,3 +195,14 @@ def forecast_next_day(views: DataFrame, history_days: int = 14) -> DataFrame:
 
 def views_forecast_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_next_day(daily_views(video_rows(_access(spark, base_dir))))
+
+
+def content_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per day and content type exactly as stored ('' and 'Video'
+    included), with each type's share of the day: shows how much the
+    case-sensitive video filter leaves out."""
+    per_type = _access(spark, base_dir).groupBy("day", "cms_type").agg(
+        F.count(F.lit(1)).alias("rows"))
+    with_total = per_type.withColumn("_total", F.sum("rows").over(Window.partitionBy("day")))
+    return with_total.select("day", "cms_type", "rows",
+                             (F.col("rows") / F.col("_total")).alias("share"))

@@ -141,6 +141,18 @@ def clean_reject_counts(lines: DataFrame, line_col: str = "line",
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def rejected_url_hosts(lines: DataFrame, line_col: str = "line",
+                       prefix: str = weblog.DEFAULT_SITE_PREFIX) -> DataFrame:
+    """``[day, host, lines]`` for formatted lines set aside because their URL
+    lacks the site prefix: which foreign hosts (or '' for URLs without one)
+    the traffic carries, per day of the line's time."""
+    parsed = clean_rules(lines.select(F.col(line_col).alias("_tsv")), "_tsv", prefix)
+    parsed = computed_once(parsed, ["clean_reason", "url", "day"])
+    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    return (parsed.where(F.col("clean_reason") == F.lit(TSV_PREFIX))
+            .groupBy("day", host.alias("host")).agg(F.count(F.lit(1)).alias("lines")))
+
+
 # Queries over stored tables -------------------------------------------------
 
 def format_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,3 +177,7 @@ def raw_log_to_access_table(spark: SparkSession, base_dir: str) -> DataFrame:
     access, _ = raw_lines_to_access(read_table(spark, base_dir, "access_log"),
                                     read_table(spark, base_dir, "ip_ranges"))
     return access
+
+
+def rejected_url_hosts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rejected_url_hosts(read_table(spark, base_dir, "formatted_log"))
