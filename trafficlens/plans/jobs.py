@@ -24,7 +24,7 @@ from trafficlens.plans.publish import JdbcReportTarget, ParquetReportTarget
 from trafficlens.plans.reports import (CITY_TOP_N, DEFAULT_DAY, check_day, city_top, city_views,
                                        daily_traffic, daily_views)
 from trafficlens.schemas import ACCESS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
-from trafficlens.session import build_session, scratch_path
+from trafficlens.session import CLUSTER_CONF, build_session, scratch_path
 from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_file_per_day
 from trafficlens.sources.files import access_table
 from trafficlens.sources.jdbc import settings_from_conf
@@ -207,6 +207,11 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("input"); b.add_argument("--target"); b.add_argument("--progress", required=True)
     args = parser.parse_args(argv)
     spark = build_session(f"trafficlens-{args.job}")
+    for key, value in CLUSTER_CONF.items():
+        if spark.conf.get(key, None) in (None, "200") and key == "spark.sql.shuffle.partitions":
+            spark.conf.set(key, value)
+        elif spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     rejects = getattr(args, "rejects", None) or f"{getattr(args, 'output', '')}_rejects"
     if args.job == "format":
         run_format(spark, args.input, args.output, rejects, args.zone)

@@ -17,6 +17,15 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Starting points for a large cluster, applied by the command-line jobs when
+# the submitter has not set them: many shuffle partitions that adaptive
+# execution coalesces towards ~256 MB each, and scan splits of the same size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 
 def build_session(app_name: str = "trafficlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
