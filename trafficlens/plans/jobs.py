@@ -207,10 +207,9 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("input"); b.add_argument("--target"); b.add_argument("--progress", required=True)
     args = parser.parse_args(argv)
     spark = build_session(f"trafficlens-{args.job}")
+    submitted = spark.sparkContext.getConf()
     for key, value in CLUSTER_CONF.items():
-        if spark.conf.get(key, None) in (None, "200") and key == "spark.sql.shuffle.partitions":
-            spark.conf.set(key, value)
-        elif spark.conf.get(key, None) is None:
+        if not submitted.contains(key):
             spark.conf.set(key, value)
     rejects = getattr(args, "rejects", None) or f"{getattr(args, 'output', '')}_rejects"
     if args.job == "format":

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.schemas import REPORT_SCHEMAS
+from trafficlens.session import discard, track
 from trafficlens.sinks import jdbc as jdbc_sink
 from trafficlens.sources.jdbc import JdbcSettings, lowercase_columns
 from trafficlens.sources.jdbc import read_table as jdbc_read
@@ -37,9 +38,8 @@ class ParquetReportTarget:
         spark = df.sparkSession
         token = uuid.uuid4().hex
         table_root = f"{self.root}/{table}"
-        staging = f"{table_root}/_staging-{token}"
+        staging = track(f"{table_root}/_staging-{token}")
         df.write.mode("errorifexists").partitionBy("day").parquet(staging)
-        written = spark.read.schema(REPORT_SCHEMAS[table]).parquet(staging).count()
         path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for day in days:
             target, fs = self._fs(spark, f"{table_root}/day={day}")
@@ -49,7 +49,11 @@ class ParquetReportTarget:
             staged = path_cls(f"{staging}/day={day}")
             if fs.exists(staged) and not fs.rename(staged, target):
                 raise RuntimeError(f"could not move {staged} into place")
-        return written
+        discard(spark, staging)
+        # Rows now published for these days, read from the table itself
+        # (only the days' folders are listed).
+        return (spark.read.schema(REPORT_SCHEMAS[table]).parquet(table_root)
+                .where(F.col("day").isin(days)).count())
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         schema = REPORT_SCHEMAS[table]

@@ -90,6 +90,13 @@ def materialize(df):
     return store(df)[0]
 
 
+def track(path: str) -> str:
+    """Record ``path`` as a folder this process created, so that
+    :func:`discard` may remove it later."""
+    _STORED.add(path)
+    return path
+
+
 def discard(spark, *paths: str) -> None:
     """Remove folders written by :func:`store` in this process once nothing
     reads them any more; any other path is left alone."""
