@@ -1,5 +1,8 @@
 """Operators against brute-force versions on small generated rows."""
 
+# Every log line, address, URL, name and number built in this file is made up
+# for the test; none comes from real traffic.
+
 import random
 
 import numpy as np

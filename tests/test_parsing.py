@@ -1,5 +1,8 @@
 """Edge cases of the log rules, on hand-made lines."""
 
+# Every log line, address, URL, name and number built in this file is made up
+# for the test; none comes from real traffic.
+
 import pytest
 from pyspark.sql import functions as F
 

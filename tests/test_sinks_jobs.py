@@ -1,5 +1,8 @@
 """Sinks and jobs: layouts on disk, reruns, replacement of days, restarts."""
 
+# Every log line, address, URL, name and number built in this file is made up
+# for the test; none comes from real traffic.
+
 import os
 import uuid
 

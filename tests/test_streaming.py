@@ -1,6 +1,9 @@
 """Streaming jobs: resuming from the checkpoint, exactly-once output, and the
 watermark rule against a step-by-step simulation."""
 
+# Every log line, address, URL, name and number built in this file is made up
+# for the test; none comes from real traffic.
+
 import datetime as dt
 import os
 

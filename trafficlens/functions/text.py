@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer as a reference job would accept it: optional sign, digits, no
+# An integer in the strict sense the log rules use: optional sign, digits, no
 # blanks, no decimal point.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
