@@ -241,3 +241,15 @@ def test_sessions_ignore_daylight_saving_of_the_session(spark, session_zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == brute_sessions(rows, 1800)
+
+
+def test_backtest_scores_the_held_out_day(spark):
+    from trafficlens.plans.traffic import forecast_backtest
+    # Video 1 grows by 2 a day (a line forecasts it exactly); video 2 stops.
+    rows = [(f"201705{d:02d}", 1, 3 + 2 * d) for d in range(1, 15)]
+    rows += [(f"201705{d:02d}", 2, 5) for d in range(1, 14)]
+    views = spark.createDataFrame(rows, "day string, cms_id long, times long")
+    got = {r["cms_id"]: r for r in forecast_backtest(views, 7).collect()}
+    assert got[1]["day"] == "20170514" and got[1]["actual"] == 31
+    assert abs(got[1]["forecast_views"] - 31) < 1e-9 and got[1]["abs_error"] < 1e-9
+    assert got[2]["actual"] == 0 and abs(got[2]["forecast_views"] - 5) < 1e-9

@@ -32,6 +32,7 @@ QUERIES = {
     "unknown_city_rate": traffic.unknown_city_rate,
     "content_type_mix": traffic.content_type_mix,
     "video_views_anomalies": traffic.video_views_anomalies,
+    "video_views_anomalies_robust": traffic.video_views_anomalies_robust,
     "traffic_median_per_video": analytics.traffic_median_per_video,
     "visitor_sessions": analytics.visitor_sessions,
     "session_length_distribution": analytics.session_length_distribution,

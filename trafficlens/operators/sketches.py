@@ -103,9 +103,11 @@ def _digit(value: Column, shift: int) -> Column:
     return F.shiftright(value, shift).bitwiseAND(0xFFFF)
 
 
-def lower_median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
+def lower_median_per_key(df: DataFrame, key: str, column: str, weight: str | None = None
+                         ) -> DataFrame:
     """``[key, rows, median]``: the value at 1-based rank ceil(n/2) of each
-    key's sorted non-NULL ``column`` values (bigint).
+    key's sorted non-NULL ``column`` values (bigint). With ``weight``, each
+    row stands for that many copies of its value.
 
     Radix selection over four 16-bit digits. Rows are first reduced to
     (key, value, weight). Each pass builds, per key, a histogram of the next
@@ -115,8 +117,10 @@ def lower_median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
     holds all values of a key.
     """
     spark = df.sparkSession
+    copies = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
     weighted, weighted_path = store(df.where(F.col(column).isNotNull())
-                                    .groupBy(key, column).agg(F.count(F.lit(1)).alias("_w")))
+                                    .groupBy(key, column).agg(copies.alias("_w"))
+                                    .where(F.col("_w") > 0))
     # Digits above the first one where the smallest and largest value differ
     # are shared by every value, so selection starts below them.
     lo, hi = weighted.agg(F.min(column), F.max(column)).first()

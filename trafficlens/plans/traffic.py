@@ -206,3 +206,67 @@ def content_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     with_total = per_type.withColumn("_total", F.sum("rows").over(Window.partitionBy("day")))
     return with_total.select("day", "cms_type", "rows",
                              (F.col("rows") / F.col("_total")).alias("share"))
+
+
+def robust_view_anomalies(views: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """(cms_id, day) whose hits differ from the video's median day by more
+    than ``threshold`` times the median absolute deviation (both lower
+    medians over all days present, days without hits counting as 0; videos
+    whose deviation is 0 are skipped).
+
+    A video's days without hits enter the medians as one weighted row, so
+    no video-by-day grid is built; such days are listed only for videos
+    where 0 itself is anomalous.
+    """
+    from trafficlens.operators.sketches import lower_median_per_key
+    days = views.select("day").distinct()
+    n_days = days.select(F.count(F.lit(1))).scalar()
+    active = views.groupBy("cms_id").agg(F.count(F.lit(1)).alias("_active"))
+    zeros = active.select("cms_id", F.lit(0).cast("bigint").alias("v"),
+                          (n_days - F.col("_active")).alias("w"))
+    values = views.select("cms_id", F.col("times").alias("v"), F.lit(1).cast("bigint").alias("w"))
+    med = lower_median_per_key(values.unionByName(zeros), "cms_id", "v", "w").select(
+        "cms_id", F.col("median").alias("median_views"))
+    deviations = values.unionByName(zeros).join(med, "cms_id").select(
+        "cms_id", F.abs(F.col("v") - F.col("median_views")).alias("d"), "w")
+    mad = lower_median_per_key(deviations, "cms_id", "d", "w").select(
+        "cms_id", F.col("median").alias("mad_views"))
+    stats = med.join(mad, "cms_id").where(F.col("mad_views") > 0).join(active, "cms_id")
+
+    def far(v):
+        return F.abs(v - F.col("median_views")) > F.lit(threshold) * F.col("mad_views")
+
+    seen = views.join(stats, "cms_id").where(far(F.col("times"))).select(
+        "cms_id", "day", F.col("times").alias("views"), "median_views", "mad_views")
+    quiet = stats.where(far(F.lit(0)) & (F.col("_active") < n_days))
+    day_list = days.select(F.sort_array(F.collect_list("day"))).scalar()
+    missing = (quiet.withColumn("d", F.explode(day_list))
+               .join(views.select("cms_id", F.col("day").alias("d")), ["cms_id", "d"], "left_anti")
+               .select("cms_id", F.col("d").alias("day"), F.lit(0).cast("bigint").alias("views"),
+                       "median_views", "mad_views"))
+    return seen.unionByName(missing)
+
+
+def video_views_anomalies_robust(spark: SparkSession, base_dir: str) -> DataFrame:
+    return robust_view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
+
+
+def forecast_backtest(views: DataFrame, history_days: int = 14) -> DataFrame:
+    """The next-day forecast scored on the last calendar day present: fit on
+    the days before it, compare with its actual hits (0 for videos without
+    hits that day). One row per video forecast: cms_id, day, actual,
+    forecast and absolute error."""
+    dated = views.withColumn("_dn", _day_number()).where(F.col("_dn").isNotNull())
+    last = dated.select(F.max("_dn")).scalar()
+    history = dated.where(F.col("_dn") < last).drop("_dn")
+    actual = dated.where(F.col("_dn") == last).select("cms_id", F.col("times").alias("actual"))
+    fc = forecast_next_day(history, history_days)
+    return (fc.join(actual, "cms_id", "left")
+            .select("cms_id", F.col("forecast_day").alias("day"),
+                    F.coalesce("actual", F.lit(0).cast("bigint")).alias("actual"),
+                    "forecast_views",
+                    F.abs(F.coalesce("actual", F.lit(0)) - F.col("forecast_views")).alias("abs_error")))
+
+
+def views_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_backtest(daily_views(video_rows(_access(spark, base_dir))))
