@@ -158,3 +158,19 @@ def test_report_sql_equals_dataframe_version(spark, data_root):
     a = [tuple(r) for r in reports.daily_video_views_sql(spark, base).collect()]
     b = [tuple(r) for r in reports.daily_video_views(spark, base).collect()]
     assert a == b and a
+
+
+def test_schema_first_readers_match_inference(spark, scratch):
+    from pyspark.sql import types as T
+    from trafficlens.sources.files import csv_inferred, csv_with_schema, json_lines_inferred, json_lines_with_schema
+    csv_dir = os.path.join(scratch, "csv")
+    spark.createDataFrame([(1, 2.5), (3000000000, None)], "a bigint, b double").write.option("header", True).csv(csv_dir)
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType())])
+    assert sorted(map(tuple, csv_with_schema(spark, csv_dir, schema).collect())) == \
+        sorted(map(tuple, csv_inferred(spark, csv_dir).collect()))
+    js = os.path.join(scratch, "json")
+    spark.createDataFrame([('{"n": 1}',), ('{"n": 2',)], "v string").write.text(js)
+    with_schema = json_lines_with_schema(spark, js, T.StructType([
+        T.StructField("_corrupt_record", T.StringType()), T.StructField("n", T.LongType())]))
+    assert sorted(map(tuple, with_schema.fillna("-").collect())) == \
+        sorted(map(tuple, json_lines_inferred(spark, js).fillna("-").collect()))
