@@ -142,3 +142,23 @@ def test_local_times_ignore_daylight_saving_of_the_session(spark, session_zone):
         assert ts == "2017-03-12 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("10/Nov/2016:00:01:02 +0800][x", "1970-01-01 08:00:00"),
+    ("[[10/Nov/2016:00:01:02 +0800]", "1970-01-01 08:00:00"),
+    ("x[10/Nov/2016:00:01:02 +0800]]", "1970-01-01 08:00:00"),
+    ("[]", "1970-01-01 08:00:00"),
+    ("]", "1970-01-01 08:00:00"),
+])
+def test_bracket_rule_edges(spark, raw, expected):
+    got = one_col(spark, [raw], "t").select(logtime.normalize_server_time(F.col("t"))).first()[0]
+    assert got == expected
+
+
+def test_long_agent_keeps_first_tokens(spark):
+    agent = " ".join(f"w{i}" for i in range(300))
+    line = ('1.2.3.4 - - [01/May/2017:08:59:57 +0800] "GET /x HTTP/1.1" 200 512 www.learnsite.test '
+            f'"{P}video/7" "{agent}"')
+    accepted, _ = weblog.format_lines(one_col(spark, [line]))
+    assert [r["line"] for r in accepted.collect()] == [f"2017-05-01 08:59:57\t{P}video/7\t512\t1.2.3.4"]

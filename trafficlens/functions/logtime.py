@@ -14,8 +14,12 @@ DEFAULT_ZONE = "Asia/Shanghai"
 
 def bracket_text(raw: Column) -> Column:
     """Text after the first ``[`` (from the start when there is none) up to
-    the last ``]``; empty when there is no ``]``."""
-    return F.regexp_extract(raw, r"^(?:[^\[]*\[)?(.*)\]", 1)
+    the last ``]``; NULL when there is no ``]`` after that point, so the
+    time falls back to the epoch."""
+    start = F.instr(raw, "[")
+    last_close = F.length(raw) - F.length(F.substring_index(raw, "]", -1))
+    size = last_close - start - 1
+    return F.when(size >= 0, F.substring(raw, start + 1, size))
 
 
 def server_time_seconds(raw: Column) -> Column:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def split_keep_inner(text: Column, sep: str) -> Column:
+def split_keep_inner(text: Column, sep: str, limit: int = -1) -> Column:
     """Split ``text`` on the literal ``sep``, keeping inner empty fields and
     dropping trailing empty ones (the classic Java ``String.split`` rule).
 
     ``split`` in Spark keeps trailing empties, so trailing separators are
     stripped first: with ``rtrim`` for a one-character separator (no regular
-    expression per row), else with an anchored pattern.
+    expression per row), else with an anchored pattern. A positive
+    ``limit`` caps the number of pieces; the last one keeps the rest of the
+    text.
     """
     esc = re.escape(sep)
     if len(sep) == 1:
@@ -27,7 +29,7 @@ def split_keep_inner(text: Column, sep: str) -> Column:
     else:
         stripped = F.regexp_replace(text, f"(?:{esc})+$", "")
         pattern = esc
-    return F.split(stripped, pattern, -1)
+    return F.split(stripped, pattern, limit)
 
 
 def field(parts: Column, index: int) -> Column:

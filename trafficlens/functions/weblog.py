@@ -20,7 +20,10 @@ DEFAULT_SITE_PREFIX = "http://www.learnsite.test/"
 
 
 def raw_tokens(line: Column) -> Column:
-    return split_keep_inner(line, " ")
+    """Tokens of a raw line. Only tokens 0-11 and whether there are at
+    least 12 matter, so the split stops after 12 separators: the free-text
+    tail (user agent) stays one piece instead of being cut into words."""
+    return split_keep_inner(line, " ", RAW_MIN_TOKENS + 1)
 
 
 def raw_time_text(tokens: Column) -> Column:
