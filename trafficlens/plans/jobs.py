@@ -1,12 +1,12 @@
 """Runnable jobs: format, clean, ingest, daily reports, backfill, compaction
 and export. Each takes its paths and settings as arguments; ``main`` offers
-them to ``spark-submit``.
+them on the command line:
 
-    spark-submit -m trafficlens.plans.jobs format <input> <output> [--zone Z]
-    spark-submit -m trafficlens.plans.jobs clean <input> <output> --ranges <path>
-    spark-submit -m trafficlens.plans.jobs ingest <input> <output> --ranges <path>
-    spark-submit -m trafficlens.plans.jobs report <input> <day> --target <folder>
-    spark-submit -m trafficlens.plans.jobs backfill <input> --target <folder>
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py format <input> <output> [--zone Z]
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py clean <input> <output> --ranges <path>
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py ingest <input> <output> --ranges <path>
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py report <input> <day> --target <folder>
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py backfill <input> --progress <folder>
 """
 
 from __future__ import annotations
