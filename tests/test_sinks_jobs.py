@@ -174,3 +174,14 @@ def test_schema_first_readers_match_inference(spark, scratch):
         T.StructField("_corrupt_record", T.StringType()), T.StructField("n", T.LongType())]))
     assert sorted(map(tuple, with_schema.fillna("-").collect())) == \
         sorted(map(tuple, json_lines_inferred(spark, js).fillna("-").collect()))
+
+
+def test_jdbc_append_and_parallel_read(spark, derby):
+    from trafficlens.sources.jdbc import lowercase_columns, read_table_parallel
+    rows = [(i, f"d{i}", None if i % 3 else "x") for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "deptno bigint, dname string, loc string").repartition(5)
+    jdbc_sink.append(df, derby, "DEPT_COPY", batch_size=7, max_connections=2)
+    jdbc_sink.append(df.limit(0), derby, "DEPT_COPY")
+    back = lowercase_columns(read_table_parallel(spark, derby, "DEPT_COPY", "deptno", 4))
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, back.select("deptno", "dname", "loc").collect())) == sorted(rows)
