@@ -147,8 +147,9 @@ def test_sessions_match_brute_force(spark):
     rows += [("dup", base), ("dup", base), ("edge", base), ("edge", base + dt.timedelta(seconds=1800)),
              ("edge", base + dt.timedelta(seconds=3601))]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
-    got = sorted(tuple(r) for r in sessionize(df, "k", "t", 1800).collect())
-    assert got == brute_sessions(rows, 1800)
+    for block in ("minute", "hour"):
+        got = sorted(tuple(r) for r in sessionize(df, "k", "t", 1800, block).collect())
+        assert got == brute_sessions(rows, 1800)
 
 
 def test_hierarchy_with_loops_and_missing_managers(spark):

@@ -74,6 +74,12 @@ def hour_start(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def minute_start(ts: Column) -> Column:
+    """The TIMESTAMP_NTZ minute containing ``ts``, like :func:`hour_start`."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts), F.lit(0))
+
+
 def wall_seconds(ts: Column) -> Column:
     """Seconds from 1970-01-01 00:00:00 to the wall-clock time of a
     TIMESTAMP_NTZ, from its date and time fields only: differences of these

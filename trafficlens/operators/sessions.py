@@ -1,10 +1,12 @@
 """Sessions of activity split by idle gaps, computed without putting all rows
 of one client in one task.
 
-Rows are cut into (client, hour) blocks. Inside a block a window finds gaps
-and numbers session starts; a per-block summary (first time, last time,
-starts) carries the previous block's last time and the running session
-count across blocks with windows over at most one row per active hour.
+Rows are cut into (client, minute) blocks. Inside a block a window finds
+gaps and numbers session starts; a per-block summary (first time, last
+time, starts) carries the previous block's last time and the running session
+count across blocks with windows over at most one row per active minute of
+a client. A client holding a large share of all rows is thus spread over
+its minutes, and no window group grows with the data beyond the calendar.
 """
 
 from __future__ import annotations
@@ -12,19 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.logtime import hour_start, wall_seconds
+from trafficlens.functions.logtime import hour_start, minute_start, wall_seconds
 
+BLOCKS = {"minute": minute_start, "hour": hour_start}
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
+               block: str = "minute") -> DataFrame:
     """``[key, session_seq, session_start, session_end, requests]``.
 
     A session starts at a key's first row and at every row more than
     ``gap_seconds`` after the previous row (exactly ``gap_seconds`` continues
     it). Rows with a NULL timestamp are left out. ``ts`` is a
-    TIMESTAMP_NTZ column.
+    TIMESTAMP_NTZ column. ``block`` ("minute" or "hour") sets the unit the
+    rows of one key are cut into; it changes the work split, not the result.
     """
     rows = (df.select(key, ts).where(F.col(ts).isNotNull())
-            .withColumn("_blk", hour_start(F.col(ts)))
+            .withColumn("_blk", BLOCKS[block](F.col(ts)))
             .withColumn("_sec", wall_seconds(F.col(ts))))
     in_blk = Window.partitionBy(key, "_blk").orderBy(ts)
     gap = F.col("_sec") - F.lag("_sec").over(in_blk)
