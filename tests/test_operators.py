@@ -254,3 +254,20 @@ def test_backtest_scores_the_held_out_day(spark):
     assert got[1]["day"] == "20170514" and got[1]["actual"] == 31
     assert abs(got[1]["forecast_views"] - 31) < 1e-9 and got[1]["abs_error"] < 1e-9
     assert got[2]["actual"] == 0 and abs(got[2]["forecast_views"] - 5) < 1e-9
+
+
+def test_flattened_table_is_reused_only_for_unchanged_files(spark, scratch):
+    import os
+    import time
+    path = os.path.join(scratch, "ranges")
+    spark.createDataFrame([(0, 99, "A"), (10, 20, "B")], "ip_start bigint, ip_end bigint, city string") \
+        .write.parquet(path)
+    first = sorted(map(tuple, flatten_ranges(spark.read.parquet(path)).collect()))
+    again = flatten_ranges(spark.read.parquet(path))
+    assert sorted(map(tuple, again.collect())) == first == [(0, 9, "A"), (10, 20, "B"), (21, 99, "A")]
+    time.sleep(1.1)
+    spark.createDataFrame([(0, 99, "C")], "ip_start bigint, ip_end bigint, city string") \
+        .write.mode("overwrite").parquet(path)
+    assert sorted(map(tuple, flatten_ranges(spark.read.parquet(path)).collect())) == [(0, 99, "C")]
+    narrowed = spark.read.parquet(path).where("city = 'none'")
+    assert flatten_ranges(narrowed).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.ipv4 import ipv4_to_long
 from trafficlens.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from trafficlens.session import discard, materialize, store
+from trafficlens.session import discard, store
 
 BLOCK_BITS = 16
 UNKNOWN_CITY = "unknown"
@@ -114,9 +114,53 @@ def narrowest_city_at(points: DataFrame, ranges: DataFrame, point_col: str) -> D
     return hits.groupBy(point_col).agg(best["city"].alias("city"))
 
 
+# Flattened tables already stored by this application, by input signature.
+_FLATTENED: dict[tuple, str] = {}
+
+
+def _input_signature(ranges: DataFrame) -> tuple | None:
+    """What the flattened table depends on: the range frame's plan and the
+    path, size and modification time of every file it reads. None when the
+    frame does not come from files alone."""
+    files = ranges.inputFiles()
+    if not files:
+        return None
+    spark = ranges.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, ranges.semanticHash(), tuple(stats))
+
+
 def flatten_ranges(ranges: DataFrame) -> DataFrame:
     """Disjoint blocks (ip_start, ip_end, city) equivalent to the narrowest-
-    range rule, with touching neighbours of the same city merged."""
+    range rule, with touching neighbours of the same city merged.
+
+    The result is stored below the checkpoint folder. Within one
+    application, flattening the same unchanged range files again reads the
+    stored table instead of recomputing it.
+    """
+    spark = ranges.sparkSession
+    signature = _input_signature(ranges)
+    stored = _FLATTENED.get(signature) if signature else None
+    if stored:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return spark.read.schema(_BLOCKS_SCHEMA).parquet(stored)
+    blocks, path = _flatten(ranges)
+    if signature:
+        _FLATTENED[signature] = path
+    return blocks
+
+
+_BLOCKS_SCHEMA = "ip_start bigint, ip_end bigint, city string"
+
+
+def _flatten(ranges: DataFrame) -> tuple[DataFrame, str]:
     valid = valid_ranges(ranges)
     bounds = (valid.select(F.col("ip_start").alias("p"))
               .unionByName(valid.select((F.col("ip_end") + 1).alias("p")))
@@ -146,10 +190,10 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     per_blk = per_blk.withColumn("_carried", F.max("_last_start").over(earlier))
     marked = marked.join(per_blk.select("_blk", "_carried"), "_blk")
     owner = F.coalesce("_open", "_carried")
-    blocks = materialize(marked.groupBy(owner.alias("ip_start"))
+    blocks, path = store(marked.groupBy(owner.alias("ip_start"))
                          .agg(F.max("seg_end").alias("ip_end"), F.min("city").alias("city")))
     discard(ranges.sparkSession, segs_path, marked_path)
-    return blocks
+    return blocks, path
 
 
 def lookup_city(df: DataFrame, blocks: DataFrame, ip_col: str = "ip", city_col: str = "city",
