@@ -66,6 +66,7 @@ class HourlyWatermarkCounter:
         spark = batch.sparkSession
         rows = batch.select("log_id", "t").where(F.col("t").isNotNull()).persist(
             StorageLevel.MEMORY_AND_DISK)
+        merged = None
         try:
             prev_max, windows, seen = self._state(spark, batch_id - 1)
             fresh = rows.dropDuplicates(["log_id"]).join(seen.select("log_id"), "log_id", "left_anti")
@@ -75,8 +76,9 @@ class HourlyWatermarkCounter:
             new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
             counts = fresh.groupBy(hour_start(F.col("t")).alias("window_start")) \
                 .agg(F.count(F.lit(1)).alias("views"))
+            # Open hours plus this batch's counts; small, and read twice below.
             merged = windows.unionByName(counts).groupBy("window_start").agg(
-                F.sum("views").cast("bigint").alias("views"))
+                F.sum("views").cast("bigint").alias("views")).persist(StorageLevel.MEMORY_AND_DISK)
             seen_all = seen.unionByName(fresh.select("log_id", "t"))
             base = f"{self.state_dir}/batch_id={batch_id}"
             if new_max is None:
@@ -94,6 +96,8 @@ class HourlyWatermarkCounter:
             spark.createDataFrame([(new_max,)], META).coalesce(1).write.mode("overwrite") \
                 .parquet(f"{base}/meta")
         finally:
+            if merged is not None:
+                merged.unpersist()
             rows.unpersist()
 
 
