@@ -185,3 +185,24 @@ def test_jdbc_append_and_parallel_read(spark, derby):
     back = lowercase_columns(read_table_parallel(spark, derby, "DEPT_COPY", "deptno", 4))
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, back.select("deptno", "dname", "loc").collect())) == sorted(rows)
+
+
+def test_format_job_writes_lines_and_refuses_existing_output(spark, scratch, data_root):
+    src = os.path.join(data_root, "sf0.001", "access_log.parquet")
+    out, rej = os.path.join(scratch, "tsv"), os.path.join(scratch, "rejects")
+    jobs.run_format(spark, src, out, rej)
+    lines = spark.read.text(out).count() + spark.read.parquet(rej).count()
+    assert lines == spark.read.parquet(src).count()
+    with pytest.raises(FileExistsError):
+        jobs.run_format(spark, src, out, os.path.join(scratch, "other_rejects"))
+    assert not os.path.exists(os.path.join(scratch, "other_rejects"))
+
+
+def test_ingest_job_writes_days(spark, scratch, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "access")
+    jobs.run_ingest(spark, f"{base}/access_log.parquet", out, f"{base}/ip_ranges.parquet",
+                    os.path.join(scratch, "rejects"), files_per_day=2)
+    days = [d for d in os.listdir(out) if d.startswith("day=")]
+    assert days and all(len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) <= 2
+                        for d in days)

@@ -41,10 +41,21 @@ def _lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
 
 # Format, clean and ingest ---------------------------------------------------
 
+def _require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail before writing anything when an output folder already exists."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            raise FileExistsError(f"output already exists: {path}")
+
+
 def run_format(spark: SparkSession, input_path: str, output_path: str, rejects_path: str,
                zone: str = logtime.DEFAULT_ZONE) -> None:
-    """Raw server lines → headerless TSV at ``output_path`` (which must not
-    exist) and rejected lines with reasons at ``rejects_path``."""
+    """Raw server lines → headerless TSV at ``output_path`` and rejected
+    lines with reasons at ``rejects_path``; neither may exist yet."""
+    _require_absent(spark, output_path, rejects_path)
     accepted, rejects = weblog_plan.format_lines(_lines(spark, input_path), zone=zone)
     rejects.write.mode("errorifexists").parquet(rejects_path)
     accepted.write.mode("errorifexists").text(output_path)
@@ -54,7 +65,9 @@ def run_clean(spark: SparkSession, input_path: str, output_path: str, ranges_pat
               rejects_path: str, prefix: str = weblog.DEFAULT_SITE_PREFIX,
               replace_days_only: bool = False, files_per_day: int | None = None) -> None:
     """TSV lines → the day-partitioned access table. The whole table is
-    replaced unless ``replace_days_only``; rejects go to ``rejects_path``."""
+    replaced unless ``replace_days_only``; rejects go to ``rejects_path``,
+    which must not exist yet."""
+    _require_absent(spark, rejects_path)
     access, rejects = weblog_plan.clean_lines(_lines(spark, input_path),
                                               spark.read.parquet(ranges_path), prefix=prefix)
     rejects.write.mode("errorifexists").parquet(rejects_path)
@@ -65,7 +78,10 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_pa
                rejects_path: str, zone: str = logtime.DEFAULT_ZONE,
                prefix: str = weblog.DEFAULT_SITE_PREFIX, replace_days_only: bool = False,
                files_per_day: int | None = None) -> None:
-    """Raw server lines → the day-partitioned access table in one job."""
+    """Raw server lines → the day-partitioned access table in one job;
+    rejects (with stage and reason) go to ``rejects_path``, which must not
+    exist yet."""
+    _require_absent(spark, rejects_path)
     access, rejects = weblog_plan.raw_lines_to_access(
         _lines(spark, input_path), spark.read.parquet(ranges_path), zone=zone, prefix=prefix)
     rejects.write.mode("errorifexists").parquet(rejects_path)
