@@ -206,3 +206,17 @@ def test_ingest_job_writes_days(spark, scratch, data_root):
     days = [d for d in os.listdir(out) if d.startswith("day=")]
     assert days and all(len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) <= 2
                         for d in days)
+
+
+def test_catalog_registration_never_drops_a_managed_table(spark, scratch, data_root):
+    from trafficlens.sources.catalog import register_parquet_table
+    emp = os.path.join(data_root, "sf0.001", "employees.parquet")
+    first = register_parquet_table(spark, "emp_test_copy", emp).count()
+    assert register_parquet_table(spark, "emp_test_copy", emp).count() == first
+    spark.range(3).write.option("path", os.path.join(scratch, "managed")).saveAsTable("emp_managed_test")
+    spark.sql("CREATE TABLE emp_really_managed (id BIGINT) USING parquet")
+    with pytest.raises(ValueError):
+        register_parquet_table(spark, "emp_really_managed", emp)
+    spark.sql("DROP TABLE emp_really_managed")
+    spark.sql("DROP TABLE emp_managed_test")
+    spark.sql("DROP TABLE emp_test_copy")
