@@ -271,3 +271,23 @@ def test_flattened_table_is_reused_only_for_unchanged_files(spark, scratch):
     assert sorted(map(tuple, flatten_ranges(spark.read.parquet(path)).collect())) == [(0, 99, "C")]
     narrowed = spark.read.parquet(path).where("city = 'none'")
     assert flatten_ranges(narrowed).count() == 0
+
+
+def test_hierarchy_deep_chain_with_loop(spark):
+    # A 150-level chain whose top reports back into the middle, plus a tree.
+    people = [(1, None)] + [(i, i - 1) for i in range(2, 151)]
+    people[0] = (1, 75)
+    people += [(1000 + i, 100 + i % 7) for i in range(30)]
+    df = spark.createDataFrame(people, "empno long, mgr long")
+    got = sorted(tuple(r) for r in hierarchy.reachable_managers(hierarchy.manager_links(df)).collect())
+    mgr = {e: m for e, m in people if m is not None}
+    expected = []
+    for e in mgr:
+        seen, node, d = {}, e, 0
+        while node in mgr:
+            node, d = mgr[node], d + 1
+            if node == e or node in seen:
+                break
+            seen[node] = d
+        expected += [(e, m, dist) for m, dist in seen.items()]
+    assert got == sorted(expected)
