@@ -204,6 +204,8 @@ def compact_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: ``format``, ``clean``, ``ingest``, ``report`` or
+    ``backfill`` with their paths and options (see the module docstring)."""
     parser = argparse.ArgumentParser(prog="trafficlens.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
     f = sub.add_parser("format")

@@ -35,6 +35,8 @@ class ParquetReportTarget:
         return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def replace(self, table: str, df: DataFrame, days: list[str]) -> int:
+        """Make ``table`` hold exactly ``df``'s rows for ``days``; returns
+        the rows now published for those days."""
         spark = df.sparkSession
         token = uuid.uuid4().hex
         table_root = f"{self.root}/{table}"
@@ -56,6 +58,7 @@ class ParquetReportTarget:
                 .where(F.col("day").isin(days)).count())
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The whole report table (empty when nothing was published yet)."""
         schema = REPORT_SCHEMAS[table]
         table_root = f"{self.root}/{table}"
         path, fs = self._fs(spark, table_root)

@@ -13,12 +13,14 @@ CONF_PREFIX = "spark.trafficlens.jdbc"
 
 @dataclass(frozen=True)
 class JdbcSettings:
+    """Where and how to connect: JDBC URL, driver class and credentials."""
     url: str
     driver: str | None = None
     user: str | None = None
     password: str | None = None
 
     def properties(self) -> dict[str, str]:
+        """Connection properties for Spark's JDBC reader and writer."""
         props = {}
         if self.driver:
             props["driver"] = self.driver

@@ -65,6 +65,7 @@ def run_access_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, t
     access = access.drop("source_file")
 
     def start(df, path, name, partition=None):
+        """One Parquet file-sink query with its own checkpoint folder."""
         w = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/{name}")
         if partition:
             w = w.partitionBy(partition)
