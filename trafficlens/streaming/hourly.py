@@ -6,11 +6,11 @@ earlier batches minus the allowed delay; a row of batch b older than the
 watermark is dropped. Spark's built-in late-row check for window
 aggregations compares window ends rather than row times, so the rule is
 applied in ``foreachBatch`` with explicit state kept in the checkpoint
-folder, versioned by batch id:
+folder, one small table per batch id holding three kinds of rows:
 
-* ``meta``: the largest event time so far;
-* ``windows``: counts of hours that can still receive rows;
-* ``seen``: log ids already counted whose time is not yet behind the
+* ``m``: the largest event time so far;
+* ``w``: counts of hours that can still receive rows;
+* ``s``: log ids already counted whose time is not yet behind the
   watermark (older ones could only come back as late rows, which are
   dropped anyway), so each line counts once with bounded state.
 
@@ -34,7 +34,7 @@ from trafficlens.streaming.ingest import raw_stream
 
 WINDOWS = "window_start timestamp_ntz, views bigint"
 SEEN = "log_id bigint, t timestamp_ntz"
-META = "max_t timestamp_ntz"
+STATE = "kind string, window_start timestamp_ntz, views bigint, log_id bigint, t timestamp_ntz"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,11 +56,12 @@ class HourlyWatermarkCounter:
 
     def _state(self, spark: SparkSession, batch_id: int):
         base = f"{self.state_dir}/batch_id={batch_id}"
-        if batch_id < 0 or not _exists(spark, f"{base}/meta"):
+        if batch_id < 0 or not _exists(spark, f"{base}/_SUCCESS"):
             return None, spark.createDataFrame([], WINDOWS), spark.createDataFrame([], SEEN)
-        max_t = spark.read.schema(META).parquet(f"{base}/meta").first()[0]
-        return (max_t, spark.read.schema(WINDOWS).parquet(f"{base}/windows"),
-                spark.read.schema(SEEN).parquet(f"{base}/seen"))
+        state = spark.read.schema(STATE).parquet(base)
+        max_t = state.where(F.col("kind") == "m").agg(F.max("t")).first()[0]
+        return (max_t, state.where(F.col("kind") == "w").select("window_start", "views"),
+                state.where(F.col("kind") == "s").select("log_id", "t"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,7 +81,6 @@ class HourlyWatermarkCounter:
             merged = windows.unionByName(counts).groupBy("window_start").agg(
                 F.sum("views").cast("bigint").alias("views")).persist(StorageLevel.MEMORY_AND_DISK)
             seen_all = seen.unionByName(fresh.select("log_id", "t"))
-            base = f"{self.state_dir}/batch_id={batch_id}"
             if new_max is None:
                 final = merged.where(F.lit(False))
                 open_windows, keep_seen = merged, seen_all
@@ -91,10 +91,16 @@ class HourlyWatermarkCounter:
                 open_windows = merged.where(ends > next_wm)
                 keep_seen = seen_all.where(F.col("t") >= next_wm)
             final.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
-            open_windows.write.mode("overwrite").parquet(f"{base}/windows")
-            keep_seen.write.mode("overwrite").parquet(f"{base}/seen")
-            spark.createDataFrame([(new_max,)], META).coalesce(1).write.mode("overwrite") \
-                .parquet(f"{base}/meta")
+            none_ts = F.lit(None).cast("timestamp_ntz")
+            none_long = F.lit(None).cast("bigint")
+            meta = spark.createDataFrame([(new_max,)], "t timestamp_ntz")
+            state = (open_windows.select(F.lit("w").alias("kind"), "window_start", "views",
+                                         none_long.alias("log_id"), none_ts.alias("t"))
+                     .unionByName(keep_seen.select(F.lit("s").alias("kind"), none_ts.alias("window_start"),
+                                                   none_long.alias("views"), "log_id", "t"))
+                     .unionByName(meta.select(F.lit("m").alias("kind"), none_ts.alias("window_start"),
+                                              none_long.alias("views"), none_long.alias("log_id"), "t")))
+            state.write.mode("overwrite").parquet(f"{self.state_dir}/batch_id={batch_id}")
         finally:
             if merged is not None:
                 merged.unpersist()
@@ -130,7 +136,7 @@ def _latest_state_batch(spark: SparkSession, state_dir: str) -> int | None:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "meta")):
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return max(ids) if ids else None
 
@@ -144,5 +150,6 @@ def read_hourly_video_views(spark: SparkSession, out_dir: str, checkpoint_dir: s
     newest = _latest_state_batch(spark, state_dir) if _exists(spark, state_dir) else None
     if newest is None:
         return final
-    open_windows = spark.read.schema(WINDOWS).parquet(f"{state_dir}/batch_id={newest}/windows")
+    open_windows = (spark.read.schema(STATE).parquet(f"{state_dir}/batch_id={newest}")
+                    .where(F.col("kind") == "w").select("window_start", "views"))
     return final.unionByName(open_windows)
