@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.operators.broadcast import broadcast_if_small
+
 
 def write_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Tab-joined lines without header or quoting; fails if ``path`` exists.
@@ -65,7 +67,7 @@ def write_one_file_per_day(df: DataFrame, path: str, rows_per_file: int | None =
         return
     sizes = df.groupBy(day_col).agg(F.count(F.lit(1)).alias("_rows"))
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    sized = df.join(F.broadcast(sizes.select(day_col, files.alias("_files"))), day_col)
+    sized = df.join(broadcast_if_small(sizes.select(day_col, files.alias("_files"))), day_col)
     slot = F.pmod(_row_hash(df), F.col("_files"))
     (sized.repartition(F.col(day_col), slot).drop("_files")
      .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
