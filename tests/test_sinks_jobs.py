@@ -220,3 +220,12 @@ def test_catalog_registration_never_drops_a_managed_table(spark, scratch, data_r
     spark.sql("DROP TABLE emp_really_managed")
     spark.sql("DROP TABLE emp_managed_test")
     spark.sql("DROP TABLE emp_test_copy")
+
+
+def test_write_by_day_caps_rows_per_file(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = [row("20170510", i) for i in range(50)]
+    files.write_by_day(access_rows(spark, rows).coalesce(1), table, max_records_per_file=10)
+    parts = [f for f in os.listdir(os.path.join(table, "day=20170510")) if f.endswith(".parquet")]
+    assert len(parts) >= 5
+    assert access_table(spark, table).count() == 50
