@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trafficlens.llm.decontamination import find_leaks
+from trafficlens.llm.fingerprints import fingerprint_documents
 from trafficlens.llm.jaccard_join import similar_documents
 from trafficlens.llm.language import identify_languages
+from trafficlens.llm.numbering import numbered
+from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.quality import classify_quality
+from trafficlens.llm.resharding import reshard, rewrite_shards
+from trafficlens.llm.secrets import secret_report
 from trafficlens.llm.toxicity import classify_toxicity
+from trafficlens.llm.warc import archive_pages
+from trafficlens.session import discard, scratch_path, track
 from trafficlens.tables import read_table
 
 
@@ -29,3 +38,45 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of each document, learned from the labelled ones."""
     return identify_languages(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFrame:
+    """Reshard the documents from their present files into 16 shards of equal bytes.
+
+    The files of the table are the present shards, dealt over the shard
+    numbers by a hash of their names. The affected shards are written anew.
+    """
+    docs = read_table(spark, base_dir, "documents").select(
+        "*", F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int").alias("shard"))
+    placement = reshard(docs, shards)
+    folder = track(scratch_path(spark, "shards"))
+    rewrite_shards(docs, placement, folder)
+    discard(spark, folder)
+    return numbered(placement, "shard", ["doc_id", "text_hash"], "slot").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all pages in web archives, normalise these and read them back."""
+    return archive_pages(read_table(spark, base_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials found in each document."""
+    return secret_report(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents tokenized and packed into sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprint_documents(read_table(spark, base_dir, "documents"))
