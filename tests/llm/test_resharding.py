@@ -25,7 +25,7 @@ def test_flow_costs_least(seed):
 
 def made_up_docs(spark, spread):
     rng = random.Random(2)
-    rows = [(i, "é" * rng.randint(0, 400), rng.choice(spread)) for i in range(600)]
+    rows = [(i, f"{i}" + "é" * rng.randint(0, 400), rng.choice(spread)) for i in range(600)]
     rows += [(1000 + i, "the same text " * 9, i % 3) for i in range(20)] + [(2000, None, None), (2001, "", 0), (5, "again", 1), (5, "again", 1)]
     return spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, shard int, size string")
 

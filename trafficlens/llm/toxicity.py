@@ -125,12 +125,13 @@ def way_gradient(net: Network, way: str, given: np.ndarray, at: np.ndarray, trac
         to_fresh = to_h * (1 - keep) * (1 - fresh**2)
         to_keep = to_h * (before - fresh) * keep * (1 - keep)
         to_reset = to_fresh * u * reset * (1 - reset)
-        to_fed[at[:, t]] += np.concatenate([to_reset, to_keep, to_fresh]).T  # the words at one place of all windows differ
+        to_x = np.concatenate([to_reset, to_keep, to_fresh])
+        to_fed[at[:, t]] += to_x.T  # the words at one place of all windows differ
+        gradient[f"{way}_bias"] += to_x.sum(axis=1)
         to_u = np.concatenate([to_reset, to_keep, to_fresh * reset])
         gradient[f"{way}_state"] += before @ to_u.T
         to_h = to_h * keep + net[f"{way}_state"] @ to_u
     gradient[f"{way}_in"] += given.T @ to_fed
-    gradient[f"{way}_bias"] += to_fed.sum(axis=0)
     return to_fed @ net[f"{way}_in"].T
 
 
