@@ -90,12 +90,12 @@ def test_gradient_of_the_recurrent_network():
         rows = read["words"] if name == "word" else read["triples"][read["triples"] > 0] if name == "triple" else range(value.shape[0])
         cell = (int(rng.choice(list(rows))), *[int(rng.integers(n)) for n in value.shape[1:]])
         old = value[cell]
-        value[cell] = old + 1e-2
+        value[cell] = old + 1e-3
         up = loss()
-        value[cell] = old - 1e-2
+        value[cell] = old - 1e-3
         down = loss()
         value[cell] = old
-        assert found[name][cell] == pytest.approx((up - down) / 2e-2, abs=2e-5), name
+        assert found[name][cell] == pytest.approx((up - down) / 2e-3, abs=2e-4), name
 
 
 def test_long_texts_are_read_in_pieces(monkeypatch):

@@ -30,6 +30,8 @@ from trafficlens.session import discard, materialize, store
 
 #: Shingles below this share of the hash range may be demoted for being common.
 ZONE = 1 / 4
+#: Shingles are counted by the leading 31 bits of their place in that zone.
+BUCKET_SHIFT = 30
 #: At most so many common shingles are demoted (8 bytes each, sent to every
 #: task). The bound only affects the order of comparison, never the result.
 COMMON_SHINGLES = 400_000
@@ -81,7 +83,7 @@ def _prefixes(common, percent: int):
     bound = int(ZONE * 2**63)
 
     def run(batches):
-        frequent = common.value
+        frequent = common.value  # buckets of shingles, sorted
         for batch in batches:
             prefixes, keys = [], []
             flat = np.asarray(batch.column(2).values)
@@ -90,8 +92,9 @@ def _prefixes(common, percent: int):
                 low = flat[ends[i]:ends[i + 1]]
                 rank = (low >= bound) * 2
                 if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, low), len(frequent) - 1)
-                    rank = np.where((rank == 0) & (frequent[at] == low), 1, rank)
+                    bucket = low >> BUCKET_SHIFT
+                    at = np.minimum(np.searchsorted(frequent, bucket), len(frequent) - 1)
+                    rank = np.where((rank == 0) & (frequent[at] == bucket), 1, rank)
                 prefix = low[np.argsort(rank, kind="stable")][:prefix_length(size, percent)]
                 prefixes.append(prefix)
                 keys.append(_digest(prefix))
@@ -104,29 +107,40 @@ def _prefixes(common, percent: int):
 def _sets(words_per_shingle: int):
     def run(batches):
         for batch in batches:
-            found = [shingles(word_hashes(text), words_per_shingle).tobytes()
-                     for text in utf8_values(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "members"])
+            found = [shingles(word_hashes(text), words_per_shingle) for text in utf8_values(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in found], pa.int64()), _lists(found)], ["id", "size", "part"])
     return run
 
 
-def _verified(percent: int):
-    """Pairs of whole sets whose similarity reaches the threshold."""
+def _reaching(percent: int):
+    """Pairs ``(a, b, size_a, size_b, part_a, part_b)`` whose similarity can
+    still reach the threshold, judging by a part of either set: all shingles
+    up to the same hash. What is missing there is missing in the whole, so with
+    whole sets the answer is exact."""
     def run(batches):
         for batch in batches:
+            sides = [(np.asarray(c.values), np.asarray(c.offsets)) for c in (batch.column(4), batch.column(5))]
             keep = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                a = np.frombuffer(left.as_buffer(), np.int64)
-                b = np.frombuffer(right.as_buffer(), np.int64)
+            for i, (m, n) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+                a, b = (values[ends[i]:ends[i + 1]] for values, ends in sides)
                 small, large = (a, b) if len(a) < len(b) else (b, a)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                shared = int(np.count_nonzero(large[at] == small))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).filter(pa.array(keep)), batch.column(1).filter(pa.array(keep))], ["a", "b"])
+                found = int(np.count_nonzero(large[at] == small)) if len(small) else 0
+                shared = min(m - len(a), n - len(b)) + found
+                keep.append(100 * shared >= percent * (m + n - shared))
+            kept = pa.array(keep, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), batch.column(1).filter(kept)], ["a", "b"])
     return run
 
 
+def _reaching_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that pass :func:`_reaching` with ``parts(id, size, part)``."""
+    a, b = parts.toDF("a", "size_a", "part_a"), parts.toDF("b", "size_b", "part_b")
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "size_b", "part_a", "part_b")
+            .mapInArrow(_reaching(percent), "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``docs``.
@@ -145,51 +159,60 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _sketches(words_per_shingle, percent),
         "doc_id long, n_shingles long, set_a long, set_b long, low array<long>"))
 
-    # One representative per distinct set: its smallest document.
-    distinct, distinct_path = store(
-        sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.first("low").alias("low")))
-
-    common = (distinct.select(F.explode("low").alias("shingle")).where(F.col("shingle") < int(ZONE * 2**63))
-              .groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
-              .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas())
-    shipped = spark.sparkContext.broadcast(np.sort(common["shingle"].to_numpy(np.int64)))
+    # Of documents with equal sets, the smallest id stands for all.
+    keys = ["set_a", "set_b", "n_shingles"]
+    distinct, distinct_path = store(sketches.where("n_shingles > 0 and doc_id is not null")
+                                    .groupBy(*keys).agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")))
+    copies, copies_path = store(sketches.where("doc_id is not null").select("doc_id", *keys)
+                                .join(distinct.where("rows > 1"), keys).where("doc_id <> id").select("doc_id").distinct())
+    apart = sketches.where("n_shingles > 0 and doc_id is not null").join(copies, "doc_id", "left_anti")
+
+    common = (apart.select(F.explode("low").alias("shingle")).where(F.col("shingle") < int(ZONE * 2**63))
+              .select(F.shiftright("shingle", BUCKET_SHIFT).cast("int").alias("bucket")).groupBy("bucket").count()
+              .where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "bucket").limit(COMMON_SHINGLES)
+              .select("bucket").toPandas())
+    shipped = spark.sparkContext.broadcast(np.sort(common["bucket"].to_numpy(np.int64)))
     members, members_path = store(
-        distinct.select("id", F.col("n_shingles").alias("size"), "low")
+        apart.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "low")
         .mapInArrow(_prefixes(shipped, percent), "id long, size long, prefix_key long, prefix array<long>"))
 
-    groups = members.groupBy("prefix_key", "size").agg(F.min("id").alias("group"), F.first("prefix").alias("prefix"))
-    postings = (groups.select(F.explode("prefix").alias("shingle"), "group", "size")
-                .repartition(F.col("shingle")))
-    leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.count("*").alias("sharing"))
-               .where("sharing > 1").drop("sharing"))
-    shared, shared_path = store(postings.join(leaders, "shingle"))
+    # Sets with the same prefix and size form a group; its smallest id leads it.
     grouped, grouped_path = store(
-        members.select("id", "size", "prefix_key")
-        .join(groups.select("prefix_key", "size", "group"), ["prefix_key", "size"]).select("id", "size", "group"))
-
-    # Whole sets are needed only of documents that share something.
-    wanted = (shared.select(F.col("group")).distinct()
-              .unionByName(grouped.where("id <> group").select("group")).distinct())
-    wanted_ids = grouped.join(wanted, "group", "left_semi").select(F.col("id").alias("doc_id"))
-    sets, sets_path = store(texts.join(wanted_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                            .mapInArrow(_sets(words_per_shingle), "id long, members binary"))
-
-    sizes = grouped.select("id", "size")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        a, b = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-        return (pairs.select("a", "b").where("a <> b").distinct().join(a, "a").join(b, "b")
-                .select("a", "b", "set_a", "set_b").mapInArrow(_verified(percent), "a long, b long"))
+        members.select("id", "size", "prefix_key").distinct().join(
+            members.groupBy("prefix_key", "size").agg(F.min("id").alias("group")), ["prefix_key", "size"])
+        .select("id", "size", "group"))
+    led, led_path = store(grouped.where("id <> group").select("id"))
+    postings = (members.join(led, "id", "left_anti").select(F.explode("prefix").alias("shingle"), F.col("id").alias("group"), "size")
+                .repartition(F.col("shingle")))
+    leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.max("group").alias("last"))
+               .where("leader < last").drop("last"))
+    shared, shared_path = store(postings.join(leaders, "shingle").distinct())
+    discard(spark, members_path, copies_path, led_path)
+
+    # Pairs are first judged by the zone of low hashes, then by whole sets.
+    concerned, concerned_path = store(
+        grouped.join(shared.select("group").union(grouped.where("id <> group").select("group")).distinct(), "group", "left_semi")
+        .select(F.col("id").alias("doc_id")))
+    zones, zones_path = store(sketches.join(concerned, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"),
+        F.filter("low", lambda x: x < int(ZONE * 2**63)).alias("part")).dropDuplicates(["id"]))
+
+    def verified(pairs: DataFrame) -> tuple[DataFrame, str]:
+        near, near_path = store(_reaching_pairs(pairs.where("a <> b").distinct(), zones, percent))
+        wanted, wanted_path = store(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct())
+        sets, sets_path = store(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                                .mapInArrow(_sets(words_per_shingle), "id long, size long, part array<long>"))
+        found = store(_reaching_pairs(near, sets, percent))
+        discard(spark, near_path, wanted_path, sets_path)
+        return found
 
     fits = f"100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
-    leader_sizes = sizes.toDF("leader", "leader_size")
-    to_leaders = (shared.where("group <> leader").select("group", "size", "leader").distinct()
-                  .join(leader_sizes, "leader")
-                  .withColumnsRenamed({"size": "size_a", "leader_size": "size_b"}).where(fits)
+    leader_sizes = grouped.select(F.col("id").alias("leader"), F.col("size").alias("size_b"))
+    to_leaders = (shared.where("group <> leader").select("group", F.col("size").alias("size_a"), "leader").distinct()
+                  .join(leader_sizes, "leader").where(fits)
                   .select(F.col("leader").alias("a"), F.col("group").alias("b")))
     in_groups = grouped.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
-    near, near_path = store(verified(to_leaders.unionByName(in_groups)))
+    near, near_path = verified(to_leaders.unionByName(in_groups))
     first = connected_components(near)
 
     # What is left: pairs of members that are in different components.
@@ -199,12 +222,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lists = (shared.join(whole, "group")
              .join(placed.select(F.col("id").alias("leader"), F.col("component").alias("led")), "leader"))
     lists, lists_path = store(lists.select("shingle", "group", "size", "low", "high", "led"))
-    apart = (lists.where("low <> led or high <> led")
+    strays = (lists.where("low <> led or high <> led")
              .select("shingle", F.col("group").alias("group_a"), F.col("size").alias("size_a"),
                      F.col("low").alias("low_a"), F.col("high").alias("high_a")))
     others = lists.select("shingle", F.col("group").alias("group_b"), F.col("size").alias("size_b"),
                           F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-    group_pairs = (apart.join(others, "shingle")
+    group_pairs = (strays.join(others, "shingle")
                    .where(f"group_a <> group_b and (low_a <> low_b or high_a <> high_b or low_a <> high_a) and {fits}")
                    .select(F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b")))
     mixed = whole.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
@@ -212,19 +235,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     two = placed.select(F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("component").alias("part_b"))
     pairs = (group_pairs.unionByName(mixed).distinct().join(one, "group_a").join(two, "group_b")
              .where("part_a <> part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    more, more_path = store(verified(pairs))
+    more, more_path = verified(pairs)
     if more.isEmpty():
         final = first
     else:
         final = connected_components(near.unionByName(more))
 
-    labels = (distinct.select("set_a", "set_b", "n_shingles", "id").join(final, "id", "left")
-              .select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component")))
+    labels = (distinct.join(final, "id", "left")
+              .select(*keys, F.coalesce("component", "id").alias("component")))
     result = materialize(
-        sketches.drop("low").join(labels, ["set_a", "set_b", "n_shingles"], "left")
+        sketches.drop("low").join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                 .alias("component_id")))
     shipped.unpersist()
-    discard(spark, sketches_path, distinct_path, members_path, shared_path, grouped_path, sets_path,
+    discard(spark, sketches_path, distinct_path, shared_path, grouped_path, concerned_path, zones_path,
             near_path, placed_path, lists_path, more_path)
     return result
