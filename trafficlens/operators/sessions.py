@@ -1,12 +1,10 @@
 """Sessions of activity split by idle gaps, computed without putting all rows
 of one client in one task.
 
-Rows are cut into (client, minute) blocks. Inside a block a window finds
-gaps and numbers session starts; a per-block summary (first time, last
-time, starts) carries the previous block's last time and the running session
-count across blocks with windows over at most one row per active minute of
-a client. A client holding a large share of all rows is thus spread over
-its minutes, and no window group grows with the data beyond the calendar.
+Rows are first aggregated to one summary per client and short block of time
+(a minute, or the gap if that is shorter), inside which no session can end. A
+window over a client's summaries then finds the gaps. It sees at most one row
+per active block, however many requests a client sends.
 """
 
 from __future__ import annotations
@@ -14,49 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.logtime import hour_start, minute_start, wall_seconds
+from trafficlens.functions.logtime import wall_seconds
 
-BLOCKS = {"minute": minute_start, "hour": hour_start}
 
-
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-               block: str = "minute") -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800) -> DataFrame:
     """``[key, session_seq, session_start, session_end, requests]``.
 
     A session starts at a key's first row and at every row more than
     ``gap_seconds`` after the previous row (exactly ``gap_seconds`` continues
     it). Rows with a NULL timestamp are left out. ``ts`` is a
-    TIMESTAMP_NTZ column. ``block`` ("minute" or "hour") sets the unit the
-    rows of one key are cut into; it changes the work split, not the result.
+    TIMESTAMP_NTZ column.
     """
-    rows = (df.select(key, ts).where(F.col(ts).isNotNull())
-            .withColumn("_blk", BLOCKS[block](F.col(ts)))
-            .withColumn("_sec", wall_seconds(F.col(ts))))
-    in_blk = Window.partitionBy(key, "_blk").orderBy(ts)
-    gap = F.col("_sec") - F.lag("_sec").over(in_blk)
-    rows = rows.withColumn("_gap_start", gap > gap_seconds)
-    # Per-block summary; whether the block's first row starts a session
-    # depends on the previous active block of the key.
-    blocks = rows.groupBy(key, "_blk").agg(
-        F.min("_sec").alias("_first"), F.max("_sec").alias("_last"),
-        F.count(F.when(F.col("_gap_start"), F.lit(1))).alias("_inner_starts"))
-    by_blk = Window.partitionBy(key).orderBy("_blk")
-    prev_last = F.lag("_last").over(by_blk)
-    head_starts = (prev_last.isNull()
-                   | (F.col("_first") - prev_last > gap_seconds))
-    blocks = blocks.withColumn("_head_start", head_starts)
-    starts_here = F.col("_inner_starts") + F.col("_head_start").cast("bigint")
-    before = by_blk.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum(starts_here).over(before), F.lit(0)))
-    rows = rows.join(blocks.select(key, "_blk", "_head_start", "_offset"), [key, "_blk"])
-    # Session number = starts before the block + the block's own head start
-    # + gap starts up to this row. The default RANGE frame treats rows at
-    # the same instant as peers, so duplicates always share a session
-    # whatever order ties are visited in.
-    running = Window.partitionBy(key, "_blk").orderBy(ts)
-    gap_starts = F.sum(F.coalesce(F.col("_gap_start"), F.lit(False)).cast("bigint")).over(running)
-    rows = rows.withColumn(
-        "_seq", F.col("_offset") + F.col("_head_start").cast("bigint") + gap_starts)
-    return rows.groupBy(key, F.col("_seq").cast("int").alias("session_seq")).agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("requests"))
+    seconds = wall_seconds(F.col(ts))
+    block = F.floor(seconds / min(60, gap_seconds)) if gap_seconds > 0 else seconds
+    blocks = (df.where(F.col(ts).isNotNull()).groupBy(key, block.alias("_block")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_rows")))
+    by_time = Window.partitionBy(key).orderBy("_block")
+    idle = wall_seconds(F.col("_first")) - F.lag(wall_seconds(F.col("_last"))).over(by_time)
+    starts = F.coalesce(idle > gap_seconds, F.lit(True)).cast("int")
+    numbered = (blocks.withColumn("_starts", starts)
+                .withColumn("session_seq", F.sum("_starts").over(by_time).cast("int")))
+    return numbered.groupBy(key, "session_seq").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_rows").alias("requests"))

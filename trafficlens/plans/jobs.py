@@ -137,7 +137,7 @@ def run_backfill(spark: SparkSession, input_path: str, target, progress_dir: str
     are returned.
     """
     access = access_table(spark, input_path)
-    days = sorted(r[0] for r in access.select("day").distinct().collect())
+    days = sorted((r[0] for r in access.select("day").distinct().collect()), key=str)
     valid = [d for d in days if d is not None and re.fullmatch(r"[0-9]{8}", d)]
     skipped = [d for d in days if d not in valid]
     done = _finished_days(spark, progress_dir)
@@ -152,6 +152,11 @@ def run_backfill(spark: SparkSession, input_path: str, target, progress_dir: str
     return skipped
 
 
+def _all_published(skipped: list[str | None]) -> None:
+    if skipped:
+        raise ValueError(f"all other days are published, but these are no yyyyMMdd dates: {skipped}")
+
+
 def report_target(spark: SparkSession, folder: str | None):
     """Parquet folders under ``folder``, else the database named in the
     session configuration."""
@@ -172,7 +177,7 @@ def backfill_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     traffic reports back as one table."""
     root = scratch_path(spark, "backfill")
     target = ParquetReportTarget(f"{root}/reports")
-    run_backfill(spark, table_path(base_dir, "access_facts"), target, f"{root}/progress")
+    _all_published(run_backfill(spark, table_path(base_dir, "access_facts"), target, f"{root}/progress"))
     views = target.read(spark, VIEWS_TABLE)
     traffic = target.read(spark, TRAFFIC_TABLE)
     return views.join(traffic, ["day", "cms_id"], "full").select(
@@ -241,7 +246,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "report":
         run_daily_reports(spark, args.input, args.day, report_target(spark, args.target)).show()
     elif args.job == "backfill":
-        run_backfill(spark, args.input, report_target(spark, args.target), args.progress)
+        _all_published(run_backfill(spark, args.input, report_target(spark, args.target), args.progress))
 
 
 if __name__ == "__main__":

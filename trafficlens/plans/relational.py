@@ -65,9 +65,23 @@ def bind_to_record(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"columns missing for {schema.simpleString()}: {missing}")
+    lossy = [f"{f.name}: {df.schema[f.name].dataType.simpleString()} as {f.dataType.simpleString()}"
+             for f in schema.fields if not _widens(df.schema[f.name].dataType, f.dataType)]
+    if lossy:
+        raise ValueError(f"columns that cannot be read without loss: {lossy}")
     return df.to(schema)
 
 
+def _widens(given: T.DataType, wanted: T.DataType) -> bool:
+    """Whether every value of one type is a value of the other."""
+    whole = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    if given == wanted or isinstance(given, T.NullType):
+        return True
+    if given in whole:
+        return wanted in whole[whole.index(given):] or (wanted == T.DoubleType() and given != T.LongType())
+    return given == T.FloatType() and wanted == T.DoubleType()
+
+
 # Queries over stored tables -------------------------------------------------
 
 def _students(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.ranking import top_k, top_n_per_group
 from trafficlens.plans.reports import daily_views, video_rows
+from trafficlens.session import materialize
 from trafficlens.tables import read_table
 
 
@@ -165,28 +166,36 @@ def video_views_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
 
 
-def forecast_next_day(views: DataFrame, history_days: int = 14) -> DataFrame:
-    """Next-day hits per video from a least-squares line over its last
-    ``history_days`` calendar days (days without hits count as 0).
+def _dated(views: DataFrame) -> DataFrame:
+    """``views`` with the day's number; rows whose day is no date are left out,
+    and so is 19700101, which stands for a time that could not be read."""
+    return views.withColumn("_dn", _day_number()).where(F.col("_dn").isNotNull() & (F.col("_dn") != 0))
 
-    Only per-video sums travel: with x = 0..W-1 the day offsets, the line
-    needs sum(y) and sum(x*y) per video, while sum(x) and sum(x^2) are
-    constants. The forecast is clipped at 0. Days that are not calendar
-    dates, and videos without hits in the window, get no forecast.
+
+def forecast_next_day(views: DataFrame, history_days: int | None = None) -> DataFrame:
+    """Next-day hits per video from a least-squares line over the last
+    ``history_days`` calendar days, by default all since the first date
+    (days without hits count as 0).
+
+    Every video with a dated row gets a forecast; one without hits in those
+    days is forecast at 0. Only per-video sums travel: with x = 0..W-1 the day
+    offsets, the line needs sum(y) and sum(x*y) per video, while sum(x) and
+    sum(x^2) are constants. The forecast is clipped at 0.
     """
-    w = history_days
-    dated = views.withColumn("_dn", _day_number()).where(F.col("_dn").isNotNull())
-    last = dated.select(F.max("_dn")).scalar()
-    recent = dated.where(F.col("_dn") > last - w).withColumn("_x", F.col("_dn") - (last - w + 1))
-    sums = recent.groupBy("cms_id").agg(
-        F.sum("times").cast("double").alias("_sy"),
-        F.sum(F.col("_x") * F.col("times")).cast("double").alias("_sxy"))
+    dated = _dated(views)
+    first, last = dated.agg(F.min("_dn"), F.max("_dn")).first()
+    w = history_days or (last - first + 1 if last is not None else 1)
+    last = last or 0
+    x = F.col("_dn") - (last - w + 1)
+    hits = F.when(x >= 0, F.col("times")).otherwise(0)
+    sums = dated.groupBy("cms_id").agg(F.sum(hits).cast("double").alias("_sy"),
+                                       F.sum(x * hits).cast("double").alias("_sxy"))
     sx, sxx = w * (w - 1) / 2.0, (w - 1) * w * (2 * w - 1) / 6.0
-    slope = (F.lit(w) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(w * sxx - sx * sx)
+    slope = (F.lit(w) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit((w * sxx - sx * sx) or 1.0)
     intercept = (F.col("_sy") - slope * F.lit(sx)) / F.lit(w)
     return sums.select(
         "cms_id",
-        F.date_format(F.date_from_unix_date(last + 1), "yyyyMMdd").alias("forecast_day"),
+        F.date_format(F.date_from_unix_date(F.lit(last + 1)), "yyyyMMdd").alias("forecast_day"),
         F.greatest(F.lit(0.0), intercept + slope * F.lit(w)).alias("forecast_views"),
         (F.col("_sy") / F.lit(w)).alias("recent_mean"),
         slope.alias("trend"),
@@ -194,7 +203,7 @@ def forecast_next_day(views: DataFrame, history_days: int = 14) -> DataFrame:
 
 
 def views_forecast_next_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_next_day(daily_views(video_rows(_access(spark, base_dir))))
+    return forecast_next_day(materialize(daily_views(video_rows(_access(spark, base_dir)))))
 
 
 def content_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,22 +260,22 @@ def video_views_anomalies_robust(spark: SparkSession, base_dir: str) -> DataFram
     return robust_view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
 
 
-def forecast_backtest(views: DataFrame, history_days: int = 14) -> DataFrame:
+def forecast_backtest(views: DataFrame, history_days: int | None = None) -> DataFrame:
     """The next-day forecast scored on the last calendar day present: fit on
     the days before it, compare with its actual hits (0 for videos without
-    hits that day). One row per video forecast: cms_id, day, actual,
-    forecast and absolute error."""
-    dated = views.withColumn("_dn", _day_number()).where(F.col("_dn").isNotNull())
-    last = dated.select(F.max("_dn")).scalar()
+    hits that day). One row per video: cms_id, day, actual, forecast and
+    absolute error; a video first seen on that day was forecast at 0."""
+    dated = _dated(views)
+    last = dated.agg(F.max("_dn")).first()[0] or 0
     history = dated.where(F.col("_dn") < last).drop("_dn")
     actual = dated.where(F.col("_dn") == last).select("cms_id", F.col("times").alias("actual"))
-    fc = forecast_next_day(history, history_days)
-    return (fc.join(actual, "cms_id", "left")
-            .select("cms_id", F.col("forecast_day").alias("day"),
-                    F.coalesce("actual", F.lit(0).cast("bigint")).alias("actual"),
-                    "forecast_views",
-                    F.abs(F.coalesce("actual", F.lit(0)) - F.col("forecast_views")).alias("abs_error")))
+    found = forecast_next_day(history, history_days).select("cms_id", "forecast_views")
+    none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
+    return (found.join(actual, "cms_id", "full")
+            .select("cms_id", F.date_format(F.date_from_unix_date(F.lit(last)), "yyyyMMdd").alias("day"),
+                    F.coalesce("actual", none).alias("actual"), F.coalesce("forecast_views", zero).alias("forecast_views"),
+                    F.abs(F.coalesce("actual", none) - F.coalesce("forecast_views", zero)).alias("abs_error")))
 
 
 def views_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_backtest(daily_views(video_rows(_access(spark, base_dir))))
+    return forecast_backtest(materialize(daily_views(video_rows(_access(spark, base_dir)))))

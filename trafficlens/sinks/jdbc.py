@@ -41,15 +41,25 @@ def _connection(spark: SparkSession, settings: JdbcSettings):
     return jvm.java.sql.DriverManager.getConnection(settings.url, props)
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _dialect(spark: SparkSession, url: str):
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+
+def replace_statements(spark: SparkSession, url: str, table: str, staging: str, columns: list[str],
+                       day_col: str, days: int) -> tuple[str, str]:
+    """The DELETE (with a mark for each day) and INSERT that replace days,
+    with column names quoted as the URL's database wants them."""
+    quote = _dialect(spark, url).quoteIdentifier
+    cols = ", ".join(quote(c) for c in columns)
+    return (f"DELETE FROM {table} WHERE {quote(day_col)} IN ({', '.join('?' * days)})",
+            f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
 
 
 def _table_exists(conn, table: str) -> bool:
+    """Whether the connection's own schema has the table."""
     meta = conn.getMetaData()
     for candidate in (table, table.upper(), table.lower()):
-        rs = meta.getTables(None, None, candidate, None)
-        if rs.next():
+        if meta.getTables(conn.getCatalog(), conn.getSchema(), candidate, None).next():
             return True
     return False
 
@@ -71,15 +81,14 @@ def replace_days(df: DataFrame, settings: JdbcSettings, table: str, days: list[s
             (df.limit(0).write.mode("append").option("createTableColumnTypes", key_types)
              .jdbc(settings.url, table, properties=settings.properties()))
         conn.setAutoCommit(False)
-        cols = ", ".join(_quoted(f.name) for f in df.schema.fields)
-        marks = ", ".join("?" for _ in days)
-        delete = conn.prepareStatement(f"DELETE FROM {table} WHERE {_quoted(day_col)} IN ({marks})")
+        delete_days, insert = replace_statements(spark, settings.url, table, staging, df.columns, day_col, len(days))
+        delete = conn.prepareStatement(delete_days)
         for i, d in enumerate(days, start=1):
             delete.setString(i, d)
         delete.executeUpdate()
         delete.close()
         stmt = conn.createStatement()
-        inserted = stmt.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+        inserted = stmt.executeUpdate(insert)
         stmt.close()
         conn.commit()
     except Exception:

@@ -56,8 +56,10 @@ class HourlyWatermarkCounter:
 
     def _state(self, spark: SparkSession, batch_id: int):
         base = f"{self.state_dir}/batch_id={batch_id}"
-        if batch_id < 0 or not _exists(spark, f"{base}/_SUCCESS"):
+        if batch_id < 0:
             return None, spark.createDataFrame([], WINDOWS), spark.createDataFrame([], SEEN)
+        if not _exists(spark, f"{base}/_SUCCESS"):
+            raise FileNotFoundError(f"the counts up to batch {batch_id} are missing: no complete state in {base}")
         state = spark.read.schema(STATE).parquet(base)
         max_t = state.where(F.col("kind") == "m").agg(F.max("t")).first()[0]
         return (max_t, state.where(F.col("kind") == "w").select("window_start", "views"),
