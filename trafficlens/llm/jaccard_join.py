@@ -185,7 +185,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     postings = (members.join(led, "id", "left_anti").select(F.explode("prefix").alias("shingle"), F.col("id").alias("group"), "size")
                 .repartition(F.col("shingle")))
     leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.max("group").alias("last"))
-               .where("leader < last").drop("last"))
+               .where("leader < last"))
     shared, shared_path = store(postings.join(leaders, "shingle").distinct())
     discard(spark, members_path, copies_path, led_path)
 
@@ -208,9 +208,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     fits = f"100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
     leader_sizes = grouped.select(F.col("id").alias("leader"), F.col("size").alias("size_b"))
-    to_leaders = (shared.where("group <> leader").select("group", F.col("size").alias("size_a"), "leader").distinct()
-                  .join(leader_sizes, "leader").where(fits)
-                  .select(F.col("leader").alias("a"), F.col("group").alias("b")))
+    # The last of a list leads too: fewer near copies are then far from both.
+    to_leaders = (shared.select("group", F.col("size").alias("size_a"), F.explode(F.array("leader", "last")).alias("leader"))
+                  .where("group <> leader").distinct().join(leader_sizes, "leader").where(fits)
+                  .select(F.least("leader", "group").alias("a"), F.greatest("leader", "group").alias("b")))
     in_groups = grouped.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
     near, near_path = verified(to_leaders.unionByName(in_groups))
     first = connected_components(near)

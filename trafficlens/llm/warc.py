@@ -140,7 +140,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
         path, records = f"{folder}/whole-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with _Replacing(path) as out:
-            engine = zlib.compressobj(6, zlib.DEFLATED, 31)
+            engine = zlib.compressobj(1, zlib.DEFLATED, 31)  # read only once
             for batch in batches:
                 for page_id, url, payload, digest, refers_to in zip(*batch.columns, strict=True):
                     body = payload.as_py()
