@@ -10,8 +10,9 @@ prefix) meet. The join therefore
    of groups sharing a prefix shingle short;
 3. compares every group with one leader per shared shingle, which is linear in
    the lists and already connects groups of many near copies;
-4. expands the remaining pairs of groups between different components to
-   their members and verifies them on the whole sets.
+4. expands the lists that still hold different components to the groups'
+   members, compares these by a parity sketch inside the join, and verifies
+   what is left on the whole sets.
 
 Nothing is capped: a pair is left out only when both sides are already known
 to be connected, so the components are exactly those of the full join.
@@ -39,6 +40,11 @@ COMMON_SHINGLES = 400_000
 COMMON_FROM = 4
 
 
+#: 64-bit words of a parity sketch: each shingle flips one bit, so two sets
+#: differ in at least as many shingles as their sketches do in bits.
+PARITY_WORDS = 8
+
+
 def prefix_length(size, percent: int):
     return size - (size * percent + 99) // 100 + 1
 
@@ -63,18 +69,20 @@ def _sketches(words_per_shingle: int, percent: int):
 
     def run(batches):
         for batch in batches:
-            sizes, first, second, low = [], [], [], []
+            sizes, first, second, low, parity = [], [], [], [], []
             for text in utf8_values(batch.column(1)):
                 found = shingles(word_hashes(text), words_per_shingle) if text is not None else np.zeros(0, np.int64)
                 sizes.append(len(found))
                 first.append(int(np.bitwise_xor.reduce(found)) if len(found) else 0)
                 second.append(_digest(found) if len(found) else 0)
+                flips = np.bincount(found & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+                parity.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
                 keep = max(int(np.searchsorted(found, bound)), prefix_length(len(found), percent))
                 low.append(found[:keep] if len(found) else found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
-                 pa.array(second, pa.int64()), _lists(low)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "low"])
+                 pa.array(second, pa.int64()), _lists(low), _lists(parity)],
+                ["doc_id", "n_shingles", "set_a", "set_b", "low", "parity"])
     return run
 
 
@@ -157,7 +165,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches, sketches_path = store(texts.mapInArrow(
         _sketches(words_per_shingle, percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, low array<long>"))
+        "doc_id long, n_shingles long, set_a long, set_b long, low array<long>, parity array<long>"))
 
     # Of documents with equal sets, the smallest id stands for all.
     keys = ["set_a", "set_b", "n_shingles"]
@@ -195,10 +203,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(F.col("id").alias("doc_id")))
     zones, zones_path = store(sketches.join(concerned, "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"),
-        F.filter("low", lambda x: x < int(ZONE * 2**63)).alias("part")).dropDuplicates(["id"]))
+        F.filter("low", lambda x: x < int(ZONE * 2**63)).alias("part"), "parity").dropDuplicates(["id"]))
 
     def verified(pairs: DataFrame) -> tuple[DataFrame, str]:
-        near, near_path = store(_reaching_pairs(pairs.where("a <> b").distinct(), zones, percent))
+        near, near_path = store(_reaching_pairs(pairs.where("a <> b").distinct(), zones.drop("parity"), percent))
         wanted, wanted_path = store(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct())
         sets, sets_path = store(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                                 .mapInArrow(_sets(words_per_shingle), "id long, size long, part array<long>"))
@@ -219,23 +227,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # What is left: pairs of members that are in different components.
     placed, placed_path = store(grouped.join(first, "id", "left")
                                 .select("id", "size", "group", F.coalesce("component", "id").alias("component")))
-    whole = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    lists = (shared.join(whole, "group")
-             .join(placed.select(F.col("id").alias("leader"), F.col("component").alias("led")), "leader"))
-    lists, lists_path = store(lists.select("shingle", "group", "size", "low", "high", "led"))
-    strays = (lists.where("low <> led or high <> led")
-             .select("shingle", F.col("group").alias("group_a"), F.col("size").alias("size_a"),
-                     F.col("low").alias("low_a"), F.col("high").alias("high_a")))
-    others = lists.select("shingle", F.col("group").alias("group_b"), F.col("size").alias("size_b"),
-                          F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-    group_pairs = (strays.join(others, "shingle")
-                   .where(f"group_a <> group_b and (low_a <> low_b or high_a <> high_b or low_a <> high_a) and {fits}")
-                   .select(F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b")))
-    mixed = whole.where("low <> high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
-    one = placed.select(F.col("group").alias("group_a"), F.col("id").alias("a"), F.col("component").alias("part_a"))
-    two = placed.select(F.col("group").alias("group_b"), F.col("id").alias("b"), F.col("component").alias("part_b"))
-    pairs = (group_pairs.unionByName(mixed).distinct().join(one, "group_a").join(two, "group_b")
-             .where("part_a <> part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    of_leader = lambda name: placed.select(F.col("id").alias(name), F.col("component").alias("led"))
+    by_shingle, by_shingle_path = store(
+        shared.select("shingle", "group", "leader").join(placed, "group").join(of_leader("leader"), "leader")
+        .select(F.col("shingle").alias("key"), "id", "size", "component", "led"))
+    by_group = placed.join(of_leader("group"), "group").select(F.col("group").alias("key"), "id", "size", "component", "led")
+
+    def crossing(lists: DataFrame) -> DataFrame:
+        """Pairs of a list's members that are in different components and may
+        be similar; one of them isn't in the leader's component."""
+        open_lists = lists.join(lists.where("component <> led").select("key").distinct(), "key", "left_semi")
+        rows = open_lists.join(zones.select("id", "parity"), "id")
+        a = rows.where("component <> led").select(
+            "key", *[F.col(c).alias(f"{c}_a") for c in ("id", "size", "component", "parity")])
+        b = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "component", "parity")])
+        differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+        may = f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)"
+        return (a.join(b, (a["key"] == b["key"]) & F.expr(f"component_a <> component_b and {fits} and {may}"))
+                .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
+
+    pairs = crossing(by_shingle).unionByName(crossing(by_group))
     more, more_path = verified(pairs)
     if more.isEmpty():
         final = first
@@ -245,10 +256,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     labels = (distinct.join(final, "id", "left")
               .select(*keys, F.coalesce("component", "id").alias("component")))
     result = materialize(
-        sketches.drop("low").join(labels, keys, "left")
+        sketches.drop("low", "parity").join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                 .alias("component_id")))
     shipped.unpersist()
     discard(spark, sketches_path, distinct_path, shared_path, grouped_path, concerned_path, zones_path,
-            near_path, placed_path, lists_path, more_path)
+            near_path, placed_path, by_shingle_path, more_path)
     return result
