@@ -77,3 +77,59 @@ def test_names_are_quoted_for_the_database(spark):
     assert delete == "DELETE FROM views WHERE `day` IN (?, ?)"
     assert insert == "INSERT INTO views (`day`, `times`) SELECT `day`, `times` FROM views_new"
     assert '"day"' in replace_statements(spark, "jdbc:derby:memory:x", "v", "s", ["day"], "day", 1)[0]
+
+
+def test_only_lines_that_are_one_json_object_are_read(spark, scratch):
+    from trafficlens.plans.relational import parse_people
+    from trafficlens.sources.files import json_lines_inferred
+    good = ['{"name": "a", "age": 1}', ' {"name": "]}", "age": 2} ', '{"name": null}', "{}"]
+    # Made-up lines that begin well but hold something else too.
+    bad = ['{"age": 3} junk', '[{"age": 4}]', '{"age": 5}, {"age": 6}', '{"age": 7}] [{}', '{"age": 8}} {"b": {}',
+           '{"age": 9},"b":{}', '{"age": 1', "7", "null"]
+    lines = spark.createDataFrame([(x,) for x in [*good, *bad, "", "  "]], "line string")
+    assert sorted(map(str, (tuple(r) for r in parse_people(lines).collect()))) == sorted(
+        map(str, [("a", 1), ("]}", 2), (None, None), (None, None)]))
+    lines.write.text(f"{scratch}/json")
+    rows = json_lines_inferred(spark, f"{scratch}/json").collect()
+    assert len(rows) == len(good) + len(bad)
+    assert sorted(r["_corrupt_record"] for r in rows if r["_corrupt_record"] is not None) == sorted(bad)
+    assert {r["age"] for r in rows if r["_corrupt_record"] is not None} == {None}
+
+
+def test_clean_job_can_run_again(spark, scratch, data_root):
+    base = f"{data_root}/sf0.001"
+    run = lambda: jobs.run_clean(spark, f"{base}/formatted_log.parquet", f"{scratch}/access",
+                                 f"{base}/ip_ranges.parquet", f"{scratch}/access_rejects")
+    run()
+    first = spark.read.parquet(f"{scratch}/access").count()
+    run()
+    assert spark.read.parquet(f"{scratch}/access").count() == first
+    sizes = {r["count"] for r in spark.read.parquet(f"{scratch}/access_rejects").groupBy("run").count().collect()}
+    assert len(sizes) == 1 and spark.read.parquet(f"{scratch}/access_rejects").select("run").distinct().count() == 2
+
+
+@pytest.mark.parametrize("step", ["_fs", "_publish"])
+def test_interrupted_publication_leaves_the_old_day(spark, scratch, monkeypatch, step):
+    target = ParquetReportTarget(f"{scratch}/reports")
+    table, columns = "day_video_access_topn_stat", "day string, cms_id bigint, times bigint"
+    report = lambda rows: spark.createDataFrame(rows, columns)
+    content = lambda: sorted(tuple(r) for r in ParquetReportTarget(f"{scratch}/reports").read(spark, table).collect())
+    assert target.replace(table, report([("20170510", 1, 5), ("20170511", 1, 6)]), ["20170510", "20170511"]) == 2
+    before = content()
+
+    real = getattr(target, step)
+
+    def breaks(spark, path, *rest):
+        if step == "_publish" or "/data/" in path or path.endswith(".json"):
+            raise OSError("made-up failure")
+        return real(spark, path, *rest)
+
+    monkeypatch.setattr(target, step, breaks)
+    with pytest.raises(OSError):
+        target.replace(table, report([("20170511", 2, 7)]), ["20170511"])
+    assert content() == before
+    monkeypatch.undo()
+    target.replace(table, report([("20170511", 2, 7)]), ["20170511"])
+    assert content() == [("20170510", 1, 5), ("20170511", 2, 7)]
+    target.replace(table, report([]), ["20170511"])
+    assert content() == [("20170510", 1, 5)]

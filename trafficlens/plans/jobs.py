@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import re
 import uuid
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ def _require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output already exists: {path}")
 
 
+def _run_name() -> str:
+    """Names that sort by time and never repeat."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def run_format(spark: SparkSession, input_path: str, output_path: str, rejects_path: str,
                zone: str = logtime.DEFAULT_ZONE) -> None:
     """Raw server lines → headerless TSV at ``output_path`` and rejected
@@ -65,12 +71,11 @@ def run_clean(spark: SparkSession, input_path: str, output_path: str, ranges_pat
               rejects_path: str, prefix: str = weblog.DEFAULT_SITE_PREFIX,
               replace_days_only: bool = False, files_per_day: int | None = None) -> None:
     """TSV lines → the day-partitioned access table. The whole table is
-    replaced unless ``replace_days_only``; rejects go to ``rejects_path``,
-    which must not exist yet."""
-    _require_absent(spark, rejects_path)
+    replaced unless ``replace_days_only``; each run adds its rejects to
+    ``rejects_path`` as a folder of its own, read back as column ``run``."""
     access, rejects = weblog_plan.clean_lines(_lines(spark, input_path),
                                               spark.read.parquet(ranges_path), prefix=prefix)
-    rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(f"{rejects_path}/run={_run_name()}")
     write_by_day(access, output_path, replace_days_only, files_per_day)
 
 
@@ -79,12 +84,11 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_pa
                prefix: str = weblog.DEFAULT_SITE_PREFIX, replace_days_only: bool = False,
                files_per_day: int | None = None) -> None:
     """Raw server lines → the day-partitioned access table in one job;
-    rejects (with stage and reason) go to ``rejects_path``, which must not
-    exist yet."""
-    _require_absent(spark, rejects_path)
+    each run adds its rejects (with stage and reason) to ``rejects_path`` as a
+    folder of its own, read back as column ``run``."""
     access, rejects = weblog_plan.raw_lines_to_access(
         _lines(spark, input_path), spark.read.parquet(ranges_path), zone=zone, prefix=prefix)
-    rejects.write.mode("errorifexists").parquet(rejects_path)
+    rejects.write.mode("errorifexists").parquet(f"{rejects_path}/run={_run_name()}")
     write_by_day(access, output_path, replace_days_only, files_per_day)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from trafficlens.operators.broadcast import broadcast_if_small
 from trafficlens.sources import catalog
 from trafficlens.sources.delimited import delimited_to_records, delimited_with_schema
-from trafficlens.sources.files import CORRUPT_COLUMN
+from trafficlens.sources.files import CORRUPT_COLUMN, is_json_object
 from trafficlens.tables import read_table, table_path
 
 
@@ -52,7 +52,7 @@ def parse_students(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame,
 def parse_people(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``[name, age]`` for each line that is one JSON object; empty and
     malformed lines are left out."""
-    parsed = lines.select(F.from_json(
+    parsed = lines.where(is_json_object(F.col(line_col))).select(F.from_json(
         F.col(line_col), PERSON,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("p"))
     return parsed.where(F.col("p").isNotNull() & F.col(f"p.{CORRUPT_COLUMN}").isNull()).select(

@@ -80,9 +80,12 @@ def replace_day_folder(df: DataFrame, table_root: str, day: str, day_col: str =
 
     The new rows are written to a staging folder inside the table (names
     starting with ``_`` are ignored by readers), then swapped in with two
-    renames, so readers see either the old day or the new one. The previous
-    folder is kept beside the table as ``_retired-…`` for rollback; its path
-    is returned. An empty ``df`` leaves the day with no rows.
+    renames. The previous folder is kept beside the table as ``_retired-…``
+    for rollback; its path is returned. If the second rename fails, the old
+    day is put back. Between the two, a reader finds no rows for the day; where
+    that matters, publish through a table with manifests, as
+    ``plans.publish.ParquetReportTarget`` does. An empty ``df`` leaves the day
+    with no rows.
     """
     from trafficlens.plans.reports import check_day
     check_day(day)
@@ -103,5 +106,7 @@ def replace_day_folder(df: DataFrame, table_root: str, day: str, day_col: str =
         if not fs.rename(target, path_cls(retired)):
             raise RuntimeError(f"could not move aside {target}")
     if not fs.rename(path_cls(staging), target):
+        if retired:
+            fs.rename(path_cls(retired), target)
         raise RuntimeError(f"could not move {staging} into place")
     return retired
