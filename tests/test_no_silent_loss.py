@@ -10,6 +10,7 @@ from trafficlens.functions.ipv4 import ipv4_to_long
 from trafficlens.operators.sessions import sessionize
 from trafficlens.plans import jobs
 from trafficlens.plans.publish import ParquetReportTarget
+from trafficlens.sinks.versioned import VersionedTable
 from trafficlens.plans.relational import bind_to_record
 from trafficlens.plans.traffic import forecast_backtest, forecast_next_day
 from trafficlens.sinks.jdbc import replace_statements
@@ -110,21 +111,21 @@ def test_clean_job_can_run_again(spark, scratch, data_root):
 
 @pytest.mark.parametrize("step", ["_fs", "_publish"])
 def test_interrupted_publication_leaves_the_old_day(spark, scratch, monkeypatch, step):
-    target = ParquetReportTarget(f"{scratch}/reports")
     table, columns = "day_video_access_topn_stat", "day string, cms_id bigint, times bigint"
+    target = ParquetReportTarget(f"{scratch}/reports")
     report = lambda rows: spark.createDataFrame(rows, columns)
     content = lambda: sorted(tuple(r) for r in ParquetReportTarget(f"{scratch}/reports").read(spark, table).collect())
     assert target.replace(table, report([("20170510", 1, 5), ("20170511", 1, 6)]), ["20170510", "20170511"]) == 2
     before = content()
 
-    real = getattr(target, step)
+    real = getattr(VersionedTable, step)
 
-    def breaks(spark, path, *rest):
+    def breaks(self, spark, path, *rest):
         if step == "_publish" or "/data/" in path or path.endswith(".json"):
             raise OSError("made-up failure")
-        return real(spark, path, *rest)
+        return real(self, spark, path, *rest)
 
-    monkeypatch.setattr(target, step, breaks)
+    monkeypatch.setattr(VersionedTable, step, breaks)
     with pytest.raises(OSError):
         target.replace(table, report([("20170511", 2, 7)]), ["20170511"])
     assert content() == before

@@ -4,7 +4,8 @@ small tables and on the odd tables (NULLs, repeated rows and keys)."""
 import pytest
 
 import oracle
-from trafficlens.plans import analytics, geo, jobs, rawlog, relational, reports, traffic, weblog
+from trafficlens.plans import (analytics, audience, geo, jobs, nightly, purchases, rawlog, relational, reports,
+                               traffic, weblog)
 
 QUERIES = {
     "format_access_log": weblog.format_access_log,
@@ -60,6 +61,13 @@ QUERIES = {
     "compact_day_partitions": jobs.compact_day_partitions,
     "daily_report_run": jobs.daily_report_run,
     "backfill_daily_reports": jobs.backfill_daily_reports,
+    "nightly_log_run": nightly.nightly_log_run,
+    "automated_video_views": rawlog.automated_video_views,
+    "server_bandwidth_daily": rawlog.server_bandwidth_daily,
+    "city_distinctive_videos": audience.city_distinctive_videos,
+    "visitor_retention": audience.visitor_retention,
+    "forecast_rule_comparison": audience.forecast_rule_comparison,
+    "items_bought_together": purchases.items_bought_together,
 }
 
 

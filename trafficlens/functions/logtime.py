@@ -10,6 +10,8 @@ SERVER_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # Layout of normalised times in the formatted log and the access table.
 LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DEFAULT_ZONE = "Asia/Shanghai"
+# The day of rows whose time could not be read.
+UNKNOWN_DAY = "19700101"
 
 
 def bracket_text(raw: Column) -> Column:

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions import logtime, weblog
 from trafficlens.plans.publish import JdbcReportTarget, ParquetReportTarget
-from trafficlens.plans.reports import (CITY_TOP_N, DEFAULT_DAY, check_day, city_top, city_views,
-                                       daily_traffic, daily_views)
+from trafficlens.plans.reports import CITY_TOP_N, DEFAULT_DAY, check_day, city_top, video_rows
 from trafficlens.schemas import ACCESS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
 from trafficlens.session import CLUSTER_CONF, build_session, scratch_path
 from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_file_per_day
@@ -94,29 +93,29 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_pa
 
 # Daily reports --------------------------------------------------------------
 
-def _publish_days(access: DataFrame, days: list[str], target, city_top_n: int = CITY_TOP_N
-                  ) -> dict[str, int]:
-    """Compute the three reports for ``days`` from one shared, projected
-    copy of their video rows and replace those days in ``target``."""
-    rows = (access.where(F.col("day").isin(days) & (F.col("cms_type") == F.lit("video")))
-            .select("day", "cms_id", "city", "traffic")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+def publish_days(access: DataFrame, days: list[str], target, city_top_n: int = CITY_TOP_N) -> dict[str, int]:
+    """Compute the three reports for ``days`` and replace those days in ``target``;
+    returns the rows written per table. The days' rows are read once, to hits and
+    bytes per city and video, from which all three follow."""
+    counts = (video_rows(access.where(F.col("day").isin(days))).groupBy("day", "city", "cms_id")
+              .agg(F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        views = daily_views(rows)
-        city = city_top(city_views(rows), city_top_n).select(
-            "day", "cms_id", "city", "times", "times_rank")
-        traffic = daily_traffic(rows)
+        per_video = counts.groupBy("day", "cms_id")
+        views = per_video.agg(F.sum("times").alias("times"))
+        city = city_top(counts.drop("traffics"), city_top_n).select("day", "cms_id", "city", "times", "times_rank")
+        traffic = per_video.agg(F.sum("traffics").alias("traffics"))
         return {VIEWS_TABLE: target.replace(VIEWS_TABLE, views, days),
                 CITY_TABLE: target.replace(CITY_TABLE, city, days),
                 TRAFFIC_TABLE: target.replace(TRAFFIC_TABLE, traffic, days)}
     finally:
-        rows.unpersist()
+        counts.unpersist()
 
 
 def run_daily_reports(spark: SparkSession, input_path: str, day: str, target) -> DataFrame:
     """Publish the three reports of ``day``; returns rows written per table."""
     check_day(day)
-    written = _publish_days(access_table(spark, input_path), [day], target)
+    written = publish_days(access_table(spark, input_path), [day], target)
     return spark.createDataFrame([(t, day, n) for t, n in written.items()],
                                  "table_name string, day string, rows_written bigint")
 
@@ -150,7 +149,7 @@ def run_backfill(spark: SparkSession, input_path: str, target, progress_dir: str
         if stop_after_batches is not None and n >= stop_after_batches:
             raise RuntimeError(f"stopped after {n} batches")
         batch = pending[start:start + days_per_batch]
-        _publish_days(access, batch, target)
+        publish_days(access, batch, target)
         (spark.createDataFrame([(d,) for d in batch], "day string").coalesce(1)
          .write.mode("errorifexists").parquet(f"{progress_dir}/batch-{uuid.uuid4().hex}"))
     return skipped

@@ -6,85 +6,35 @@ exactly the new rows for those days and its earlier rows for all others.
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.schemas import REPORT_SCHEMAS
 from trafficlens.sinks import jdbc as jdbc_sink
+from trafficlens.sinks.versioned import VersionedTable
 from trafficlens.sources.jdbc import JdbcSettings, lowercase_columns
 from trafficlens.sources.jdbc import read_table as jdbc_read
 
 
 class ParquetReportTarget:
-    """Each report is a versioned Parquet table below ``<root>/<table>``.
-
-    A batch of days is written to a folder of its own,
-    ``data/version=<token>/day=<day>``. A numbered manifest names the version
-    that holds each day, and the highest number counts. A new manifest appears
-    by one rename, so readers see all days of a batch as they were or all of
-    them replaced, wherever a run breaks off. Earlier versions and manifests stay,
-    for rollback and for readers that began with them.
-    """
+    """Each report is a versioned Parquet table below ``<root>/<table>``, whose
+    days are swapped in one step."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _fs(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _current(self, spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
-        """Number of the last manifest (0 if there is none) and the version of each day."""
-        folder, fs = self._fs(spark, f"{self.root}/{table}/manifests")
-        if not fs.exists(folder):
-            return 0, {}
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        last = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        if not last:
-            return 0, {}
-        text = spark.read.text(f"{self.root}/{table}/manifests/{last}.json", wholetext=True).first()[0]
-        return last, json.loads(text)
-
-    def _publish(self, spark: SparkSession, table: str, number: int, versions: dict[str, str]) -> None:
-        """Make ``versions`` the manifest with this number."""
-        draft, fs = self._fs(spark, f"{self.root}/{table}/manifests/_draft-{uuid.uuid4().hex}")
-        out = fs.create(draft)
-        out.write(bytearray(json.dumps(versions, sort_keys=True).encode()))
-        out.close()
-        manifest, _ = self._fs(spark, f"{self.root}/{table}/manifests/{number}.json")
-        if fs.exists(manifest) or not fs.rename(draft, manifest):
-            raise RuntimeError(f"another run published {manifest} meanwhile; publish again")
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(f"{self.root}/{name}", REPORT_SCHEMAS[name])
 
     def replace(self, table: str, df: DataFrame, days: list[str]) -> int:
         """Make ``table`` hold exactly ``df``'s rows for ``days``; returns
         the rows now published for those days."""
-        spark = df.sparkSession
-        number, versions = self._current(spark, table)
-        token = uuid.uuid4().hex
-        written = f"{self.root}/{table}/data/version={token}"
-        df.where(F.col("day").isin(days)).write.mode("errorifexists").partitionBy("day").parquet(written)
-        versions = {day: version for day, version in versions.items() if day not in days}
-        for day in days:
-            folder, fs = self._fs(spark, f"{written}/day={day}")
-            if fs.exists(folder):
-                versions[day] = token
-        self._publish(spark, table, number + 1, versions)
-        return self.read(spark, table).where(F.col("day").isin(days)).count()
+        self._table(table).replace(df, days)
+        return self.read(df.sparkSession, table).where(F.col("day").isin(days)).count()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The whole report table (empty when nothing was published yet)."""
-        schema = REPORT_SCHEMAS[table]
-        _, versions = self._current(spark, table)
-        if not versions:
-            return spark.createDataFrame([], schema)
-        data = f"{self.root}/{table}/data"
-        return (spark.read.schema(schema).option("basePath", data)
-                .parquet(*[f"{data}/version={version}/day={day}" for day, version in sorted(versions.items())])
-                .select(*schema.fieldNames()))
+        return self._table(table).read(spark)
 
 
 class JdbcReportTarget:

@@ -109,6 +109,34 @@ def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
     return access, rejects
 
 
+def parse_raw_lines(lines: DataFrame, line_col: str = "line", zone: str = logtime.DEFAULT_ZONE,
+                    prefix: str = weblog.DEFAULT_SITE_PREFIX, keep: list[str] | None = None) -> DataFrame:
+    """One row per raw server line, taken through both stages: the columns in
+    ``keep``, the formatted line, the access columns without the city, and for
+    rejected lines the stage, the reason and the raw line (else NULL)."""
+    keep = keep or []
+    fmt = format_rules(lines.select(F.col(line_col).alias("_raw"), *keep), "_raw", zone)
+    reason = F.coalesce("format_reason", "clean_reason")
+    parsed = clean_rules(fmt, "formatted", prefix).withColumns({
+        "reject_stage": F.when(F.col("format_reason").isNotNull(), F.lit("format"))
+                         .when(F.col("clean_reason").isNotNull(), F.lit("clean")),
+        "reject_reason": reason,
+        "rejected_line": F.when(reason.isNotNull(), F.col("_raw"))})
+    return computed_once(parsed, [*keep, "formatted", *_PARSED, "reject_stage", "reject_reason", "rejected_line"])
+
+
+def split_parsed(parsed: DataFrame, blocks: DataFrame, keep: list[str] | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Rows of :func:`parse_raw_lines` → (access rows with their city from the
+    flattened ranges ``blocks``, rejects)."""
+    good = parsed.where(F.col("reject_reason").isNull()).select(*(keep or []), *_PARSED)
+    access = lookup_city(good, blocks).select(*(keep or []), *ACCESS_COLUMNS)
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
+        F.col("reject_stage").alias("stage"), F.col("reject_reason").alias("reason"),
+        F.col("rejected_line").alias("line"))
+    return access, rejects
+
+
 def raw_lines_to_access(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
                         zone: str = logtime.DEFAULT_ZONE,
                         prefix: str = weblog.DEFAULT_SITE_PREFIX,
@@ -118,17 +146,7 @@ def raw_lines_to_access(lines: DataFrame, ranges: DataFrame, line_col: str = "li
     The formatted line is built and re-read exactly as the two separate jobs
     would exchange it, but inside one projection: no intermediate files.
     """
-    keep = keep or []
-    fmt = format_rules(lines.select(F.col(line_col).alias("_raw"), *keep), "_raw", zone)
-    parsed = clean_rules(fmt, "formatted", prefix)
-    parsed = computed_once(parsed, ["_raw", *keep, *_PARSED, "format_reason", "clean_reason"])
-    good = parsed.where(F.col("format_reason").isNull() & F.col("clean_reason").isNull())
-    access = lookup_city(good, flatten_ranges(ranges)).select(*keep, *ACCESS_COLUMNS)
-    rejects = parsed.where(F.col("format_reason").isNotNull() | F.col("clean_reason").isNotNull()).select(
-        F.when(F.col("format_reason").isNotNull(), F.lit("format")).otherwise(F.lit("clean")).alias("stage"),
-        F.coalesce("format_reason", "clean_reason").alias("reason"),
-        F.col("_raw").alias("line"))
-    return access, rejects
+    return split_parsed(parse_raw_lines(lines, line_col, zone, prefix, keep), flatten_ranges(ranges), keep)
 
 
 def clean_reject_counts(lines: DataFrame, line_col: str = "line",
