@@ -50,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a sequence."""
+    """Tokenize the documents and give every piece, with its token ids, its place in a sequence."""
     return pack_documents(docs)
 
 

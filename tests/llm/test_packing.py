@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trafficlens.llm import numbering, packing
+from trafficlens.llm.queries import packed_documents
 
 
 def best_sum(counts, room):
@@ -63,8 +65,20 @@ def test_packing_keeps_every_token(spark, monkeypatch):
     assert len(fills) <= -(-sum(map(len, expected)) // 64) + 2
     whole = {r["sequence_id"]: bytes(r["ids"]) for r in packing.sequences(packed).collect()}
     assert whole == {k: b"".join(x for _, _, x in sorted(v)) for k, v in fills.items()}
-    digest = packing.pack_documents(docs, 64).where("doc_id = 91").first()
-    assert (digest["length"], digest["ids_crc32"]) == (1, zlib.crc32(bytes(4)))
+
+
+def test_packed_documents_hold_their_tokens(spark, scratch):
+    """The last stage of the pipeline returns the texts' ids, the query their checksums."""
+    docs = spark.createDataFrame([(1, "some text " * 3000), (2, "other"), (3, None)], "doc_id long, text string")
+    encode = packing.encoder(packing.vocabulary()).encode_ordinary
+    expected = {r["doc_id"]: np.array([*encode(r["text"] or ""), 0], "<u4").tobytes() for r in docs.collect()}
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, scratch)
+    pieces = sorted(packed.collect(), key=lambda r: (r["doc_id"], r["piece"]))
+    assert {i: b"".join(bytes(r["ids"]) for r in pieces if r["doc_id"] == i) for i in expected} == expected
+    assert sum(len(r["ids"]) for r in packing.sequences(packed).collect()) == sum(map(len, expected.values()))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    sums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packed_documents(spark, scratch).collect()}
+    assert sums == {(r["doc_id"], r["piece"]): zlib.crc32(bytes(r["ids"])) for r in pieces}
 
 
 def test_empty_table(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.session import materialize
 
 #: Rows of a group that are numbered together, roughly, and the most parts of a group.
-ROWS_PER_PART, MOST_PARTS = 20_000, 1000
+ROWS_PER_PART, MOST_PARTS = 20_000, 100_000
 
 
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

@@ -188,10 +188,11 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
+    """Tokenize and pack ``docs``: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+
+    :func:`sequences` joins the result to whole sequences."""
     spark: SparkSession = docs.sparkSession
-    pieces, path = store(tokenized_pieces(docs, vocabulary(tokenizer_dir), capacity)
-                         .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces, path = store(tokenized_pieces(docs, vocabulary(tokenizer_dir), capacity))
     packed = pack(pieces, capacity)
     discard(spark, path)
     return packed

@@ -73,8 +73,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents tokenized and packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, base_dir, "documents"))
+    """The places of all documents' pieces in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return pack_documents(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
