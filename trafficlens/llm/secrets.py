@@ -7,7 +7,8 @@ compressor: zstandard, primed with a dictionary of identifiers, packs the
 surrounding text with and without the candidate, and the difference tells how
 many bytes the candidate adds. Names, paths and words repeat what the
 dictionary or the surroundings hold and add little; random strings cost nearly
-their length.
+their length. In ``name=value`` the name belongs to the surroundings. The body
+of a private key between its BEGIN and END marks is always a secret, as a whole.
 """
 
 from __future__ import annotations
@@ -29,6 +30,15 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = re.compile(r"auth|bearer|cert|credential|key|passphrase|passw|private|pwd|secret|session|signature|token", re.I | re.A)
 #: A candidate: one long string with letters and digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: A part of a candidate between equals signs, with its padding, and the fewest characters of a value.
+PART, SHORTEST_VALUE = re.compile(r"[^=]+(?:=+\Z)?"), 12
+#: What may stand between the lines of a key: white space, also escaped, quotes, marks of quoted or commented lines.
+_GAP = r"(?:\\[nrt]|\s\+\s|-(?!-)|[^A-Za-z0-9+/\\=-])"
+#: A private key; group 1 is its body, the short last line included.
+PRIVATE_KEY = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:{_GAP}{{0,40}}[A-Za-z-]+: [^\n\\]*)*{_GAP}{{0,40}}"
+    rf"([A-Za-z0-9+/]{{16,}}={{0,2}}(?:{_GAP}{{1,40}}[A-Za-z0-9+/]{{16,}}={{0,2}})*"
+    rf"(?:{_GAP}{{1,40}}=?[A-Za-z0-9+/]{{1,15}}={{0,2}}(?={_GAP}{{0,40}}(?:-----END|=|\Z)))?)")
 #: Characters on each side that count as surroundings.
 NEARBY = 48
 #: Bytes added for each character from which a candidate is incompressible.
@@ -65,6 +75,17 @@ class Novelty:
         return (len(self.pack(around + string.encode())) - len(self.pack(around))) / len(string)
 
 
+def values(candidate: re.Match) -> list[tuple[int, int]]:
+    """The spans to measure: of ``name=value`` the parts that are long enough and
+    have letters and digits, or else the whole candidate."""
+    string, at = candidate[0], candidate.start()
+    if "=" not in string.rstrip("="):
+        return [candidate.span()]
+    parts = [(at + m.start(), at + m.end()) for m in PART.finditer(string)
+             if len(m[0]) >= SHORTEST_VALUE and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    return parts or [candidate.span()]
+
+
 def find_spans(text: str, novelty: Novelty) -> Iterator[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in a text, kinds as in ``KINDS``."""
     known = []
@@ -74,14 +95,16 @@ def find_spans(text: str, novelty: Novelty) -> Iterator[tuple[int, int, int]]:
     if "AKIA" in text:
         known += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    if "PRIVATE KEY" in text:
+        known += [(m.start(1), 3, m.end(1)) for m in PRIVATE_KEY.finditer(text)]
     yield from known
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if any(a < end and start < b for a, _, b in known):
-            continue
-        before, after = text[max(0, start - NEARBY):start], text[end:end + NEARBY]
-        if (SENSITIVE.search(before) or SENSITIVE.search(after)) and novelty.added(before, m[0], after) >= NOVELTY:
-            yield start, 3, end
+        for start, end in values(m):
+            if any(a < end and start < b for a, _, b in known):
+                continue
+            before, after = text[max(0, m.start() - NEARBY):start], text[end:end + NEARBY]
+            if (SENSITIVE.search(before) or SENSITIVE.search(after)) and novelty.added(before, text[start:end], after) >= NOVELTY:
+                yield start, 3, end
 
 
 def scan(docs: DataFrame) -> DataFrame:
