@@ -47,3 +47,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert fingerprints.fingerprint_documents(spark.createDataFrame([], schema)).count() == 0
     rows = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, None)], schema)
     assert fingerprints.fingerprint_documents(rows).where(F.col("n_chars") == 5).count() == 2
+
+
+def test_likeness_of_very_long_texts(spark):
+    """Two unrelated made-up texts of 80,000 runs each, in lines of ten words."""
+    rng = random.Random(5)
+    text = lambda: "\n".join(" ".join(str(rng.randrange(10**6)) for _ in range(10)) for _ in range(10_000))
+    docs = spark.createDataFrame([(1, text()), (2, text())], "doc_id long, text string")
+    for r in fingerprints.fingerprint_documents(docs).collect():
+        assert r["near_next"] < 0.6 and 0.3 < r["near_edited"] < 0.95

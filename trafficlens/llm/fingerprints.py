@@ -8,7 +8,7 @@ the rest of the document.
 
 A vector has three parts: ``EXACT`` 62-bit hashes of the whole paragraph, which
 decide equality; the number of its sampled runs of ``RUN`` words; and
-``SKETCH`` numbers made of four 15-bit fields, each counting the sampled runs
+``SKETCH`` numbers made of two 31-bit fields, each counting the sampled runs
 for which one bit of their hash is set. These counts point in similar
 directions for documents that share text, so their correlation estimates the
 share. A run is sampled if two other bits of its hash are 0, or if its
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT, SKETCH, FIELDS, WIDTH, RUN, SHORT = 4, 8, 4, 15, 3, 16
+EXACT, SKETCH, FIELDS, WIDTH, RUN, SHORT = 4, 16, 2, 31, 3, 16
 EXACT_MASK = (1 << 62) - 1
 SKETCH_MASK = (1 << (FIELDS * WIDTH)) - 1
 #: The lowest bit of each field.
