@@ -56,3 +56,9 @@ def test_likeness_of_very_long_texts(spark):
     docs = spark.createDataFrame([(1, text()), (2, text())], "doc_id long, text string")
     for r in fingerprints.fingerprint_documents(docs).collect():
         assert r["near_next"] < 0.6 and 0.3 < r["near_edited"] < 0.95
+
+
+def test_every_run_counts(spark):
+    text = "\n".join(" ".join(f"w{i}" for i in range(words)) for words in (2, 15, 16, 40))
+    lanes = spark.createDataFrame([(text,)], "a string").select(fingerprints.paragraphs("a").alias("a")).select(fingerprints.paragraph_sum("a")).first()[0]
+    assert lanes[fingerprints.EXACT] == 1 + 13 + 14 + 38

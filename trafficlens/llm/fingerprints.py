@@ -7,12 +7,11 @@ adding or removing a paragraph adds or subtracts its vector without reading
 the rest of the document.
 
 A vector has three parts: ``EXACT`` 62-bit hashes of the whole paragraph, which
-decide equality; the number of its sampled runs of ``RUN`` words; and
-``SKETCH`` numbers made of two 31-bit fields, each counting the sampled runs
+decide equality; the number of its runs of ``RUN`` words; and
+``SKETCH`` numbers made of two 31-bit fields, each counting the runs
 for which one bit of their hash is set. These counts point in similar
 directions for documents that share text, so their correlation estimates the
-share. A run is sampled if two other bits of its hash are 0, or if its
-paragraph has under ``SHORT`` words, so equal runs are treated alike.
+share.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT, SKETCH, FIELDS, WIDTH, RUN, SHORT = 4, 16, 2, 31, 3, 16
+EXACT, SKETCH, FIELDS, WIDTH, RUN = 4, 16, 2, 31, 3
 EXACT_MASK = (1 << 62) - 1
 SKETCH_MASK = (1 << (FIELDS * WIDTH)) - 1
 #: The lowest bit of each field.
@@ -42,9 +41,8 @@ def paragraph_sum(parts: str) -> Column:
     whole = [f"aggregate({parts}, 0L, (t, p) -> (t + shiftrightunsigned(xxhash64(p, {i}), 2)) & {EXACT_MASK}L)"
              for i in range(EXACT)]
     words = ", ".join(f"get(w, i + {k})" for k in range(RUN))
-    runs = (f"flatten(transform(transform({parts}, p -> split(p, ' ')), w -> filter("
-            f"transform(sequence(0, greatest(size(w) - {RUN}, 0)), i -> xxhash64({words})),"
-            f" r -> (r & 3) = 0 or size(w) < {SHORT})))")
+    runs = (f"flatten(transform(transform({parts}, p -> split(p, ' ')), w -> "
+            f"transform(sequence(0, greatest(size(w) - {RUN}, 0)), i -> xxhash64({words}))))")
     counts = [f"aggregate(runs, 0L, (t, r) -> (t + (shiftright(r, {i + 2}) & {FIELD_BITS}L)) & {SKETCH_MASK}L)"
               for i in range(SKETCH)]
     # As a lambda's variable, the runs are computed once for all the sums.
