@@ -22,26 +22,34 @@ from trafficlens.tables import read_table
 LEAST_PROBABLE = 0.35
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, row)``: every row of ``docs`` as a document of its own.
+    Ids may be null or stand for several texts; these numbers are unique, and
+    are stored so that they stay the same."""
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), "*"))
+    return rows.select(F.col("_row").alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+
+
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no learned language."""
-    found = predict_language(docs, train_language_model(docs))
-    rejected, path = store(found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_PROBABLE))
-                           .select("doc_id").distinct())
-    kept = materialize(docs.join(rejected, "doc_id", "left_anti").select(*docs.columns))
-    discard(spark, path)
-    return kept
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = predict_language(rows, train_language_model(docs), id_col="row")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_PROBABLE)).select("doc_id.*")
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies,
-    and of rows that repeat an id, one."""
-    extra = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    and of rows that repeat an id and its text, one."""
+    rows = with_own_ids(docs)
+    groups = similar_documents(rows).join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return without_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    return without_leaks(with_own_ids(docs), read_table(spark, base_dir, "benchmark")).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

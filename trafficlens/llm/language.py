@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficlens.llm.labelled import fold, sample_texts
 from trafficlens.llm.words import mix, utf8_values
@@ -139,7 +140,7 @@ def predict_language(docs: DataFrame, model: KernelModel | None, id_col: str = "
                 ["doc_id", "lang_pred", "score"])
 
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), has_letter.alias("has_letter"))
-            .mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double"))
+            .mapInArrow(run, StructType().add("doc_id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double")))
 
 
 def train_language_model(docs: DataFrame, folds: int = 4, held_out: int = 2, rows_per_language: int = 300,
