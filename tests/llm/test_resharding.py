@@ -49,6 +49,18 @@ def test_shards_get_equal_bytes_and_few_bytes_move(spark, scratch):
     assert dict(map(tuple, written)) == dict(enumerate(sizes))
 
 
+def test_only_a_text_too_large_by_itself_is_split(spark, monkeypatch):
+    monkeypatch.setattr("trafficlens.llm.resharding.BLOCKS", 1)
+    rows = [(i, "a very common text", i % 4) for i in range(1000)] + [(1000 + i, f"text number {i // 3:06d}", i % 4) for i in range(1800)]
+    placed = reshard(spark.createDataFrame(rows, "doc_id long, text string, shard int"), 4).collect()
+    shards, sizes = {}, [0] * 4
+    for r in placed:
+        shards.setdefault(r["text_hash"], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(placed) == len(rows) and sum(len(s) > 1 for s in shards.values()) <= 1
+    assert max(sizes) - min(sizes) < 0.02 * sum(sizes)
+
+
 def test_untouched_shards_are_not_written(spark, scratch):
     docs = spark.createDataFrame([(i, chr(97 + i), i % 2) for i in range(8)], "doc_id long, text string, shard int")
     assert rewrite_shards(docs, reshard(docs, 2), f"{scratch}/none") == []

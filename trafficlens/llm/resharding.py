@@ -7,8 +7,9 @@ other. Whole blocks of documents then fill these transfers, and only files of
 shards that gain or lose something are rewritten.
 
 A block holds the documents of one shard whose texts fall into one part of the
-hash range, so equal texts move together; only a block larger than a fraction
-of a shard's capacity is cut into smaller ones. The network and the blocks are
+hash range, so equal texts move together. A block larger than a fraction of a
+shard's capacity is cut into smaller parts of the hash range, and only a text
+whose copies exceed that size by themselves is dealt out by id. The network and the blocks are
 summaries whose size depends on the number of shards, not on that of documents.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.session import discard, materialize, store
 
-#: Parts of the hash range for each shard's blocks, and for each block that is cut.
+#: Parts of the hash range for each shard's blocks, and for each block that is cut (powers of two).
 BLOCKS, CUTS = 2048, 1024
 #: A block larger than this share of a shard's capacity is cut.
 LARGEST_BLOCK = 1 / 4
@@ -127,8 +128,13 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
         *rows.columns, F.coalesce("home", "old_shard").alias("home"), F.pmod("text_hash", F.lit(BLOCKS)).cast("int").alias("block"))
     homed, homed_path = store(homed)
     large = homed.groupBy("home", "block").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
-    cut = (homed.join(F.broadcast(large.select("home", "block", F.lit(True).alias("large"))), ["home", "block"], "left")
-           .withColumn("block", F.when(F.col("large"), BLOCKS + F.col("block") * CUTS + F.pmod(F.xxhash64("doc_id"), F.lit(CUTS)))
+    marked = homed.join(F.broadcast(large.select("home", "block", F.lit(True).alias("large"))), ["home", "block"], "left")
+    hot = (marked.where("large").groupBy("home", "text_hash").agg(F.sum("size").alias("bytes"))
+           .where(F.col("bytes") > limit).select("home", "text_hash", F.lit(True).alias("hot")))
+    inner = BLOCKS + F.col("block") * CUTS
+    cut = (marked.join(F.broadcast(hot), ["home", "text_hash"], "left")
+           .withColumn("block", F.when(F.col("hot"), inner + BLOCKS * CUTS + F.pmod(F.xxhash64("doc_id"), F.lit(CUTS)))
+                       .when(F.col("large"), inner + F.pmod(F.shiftright("text_hash", BLOCKS.bit_length() - 1), F.lit(CUTS)))
                        .otherwise(F.col("block")).cast("int")))
     sizes = cut.groupBy("home", "block").agg(F.sum("size").alias("bytes")).collect()
     placed = assign_blocks([tuple(r) for r in sizes], capacities)
