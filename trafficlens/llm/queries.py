@@ -15,10 +15,27 @@ from trafficlens.llm.quality import classify_quality
 from trafficlens.llm.resharding import reshard, rewrite_shards
 from trafficlens.llm.secrets import secret_report
 from trafficlens.llm.toxicity import classify_toxicity
+from trafficlens.llm.urls import judge_urls
 from trafficlens.llm.warc import archive_pages
 from trafficlens.session import discard, scratch_path, track
 from trafficlens.tables import read_table
 
+#: Which pages to keep by their URL; the longest rule that fits decides.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('com', '/', 'allow'),
+        ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'),
+        ('net', '/fr/', 'block')
+    AS rules(host, path, verdict)
+"""
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the URL rules allow, with the rule that decided."""
+    return judge_urls(read_table(spark, base_dir, "pages"), spark.sql(URL_RULES))
+
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labelled ones."""
