@@ -108,3 +108,13 @@ def discard(spark, *paths: str) -> None:
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(conf).delete(p, True)
         _STORED.discard(path)
+
+
+def store_alone(spark, compute):
+    """Store the frame that ``compute()`` returns and remove everything else
+    stored on the way to it, by this thread or others; returns
+    ``(frame, path)``."""
+    before = set(_STORED)
+    df, path = store(compute())
+    discard(spark, *(_STORED - before - {path}))
+    return df, path
