@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from trafficlens.llm import numbering, packing
+from trafficlens.llm import packing
 from trafficlens.llm.queries import packed_documents
+from trafficlens.session import materialize
 
 
 def best_sum(counts, room):
@@ -39,7 +40,7 @@ def test_packing_keeps_every_token(spark, monkeypatch):
     """Made-up texts, odd ones included, against the JSON form of the vocabulary."""
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(numbering, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(packing, "TASKS_AT_ONCE", 1)
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["ab", "naïve", "\n", "x1", "  ", "don't", "日本", "!!"]) for _ in range(rng.randint(0, 90))))
             for i in range(80)] + [(90, None), (91, ""), (92, "<|endoftext|>"), (5, "twice"), (5, "twice")]
@@ -47,7 +48,7 @@ def test_packing_keeps_every_token(spark, monkeypatch):
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode.encode_special_tokens = True
     expected = sorted([*encode.encode(t or "", add_special_tokens=False).ids, 0] for _, t in rows)
-    packed = packing.pack(packing.tokenized_pieces(docs, packing.vocabulary(), 64), 64)
+    packed = packing.pack(materialize(packing.tokenized_pieces(docs, packing.vocabulary(), 64)), 64)
     got, documents, fills = packed.collect(), {}, {}
     for r in sorted(got, key=lambda r: (r["doc_id"], r["piece"])):
         ids = np.frombuffer(bytes(r["ids"]), "<u4")
@@ -70,7 +71,7 @@ def test_packing_keeps_every_token(spark, monkeypatch):
 def test_packed_documents_hold_their_tokens(spark, scratch):
     """The last stage of the pipeline returns the texts' ids, the query their checksums."""
     docs = spark.createDataFrame([(1, "some text " * 3000), (2, "other"), (3, None)], "doc_id long, text string")
-    encode = packing.encoder(packing.vocabulary()).encode_ordinary
+    encode = packing.encoder(packing.vocabulary())
     expected = {r["doc_id"]: np.array([*encode(r["text"] or ""), 0], "<u4").tobytes() for r in docs.collect()}
     packed = corpus_pipeline.pack_into_sequences(spark, docs, scratch)
     pieces = sorted(packed.collect(), key=lambda r: (r["doc_id"], r["piece"]))
@@ -81,6 +82,15 @@ def test_packed_documents_hold_their_tokens(spark, scratch):
     assert sums == {(r["doc_id"], r["piece"]): zlib.crc32(bytes(r["ids"])) for r in pieces}
 
 
+def test_any_text_is_tokenized():
+    """Two million blanks in a row, as the JSON form of the vocabulary cuts them."""
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 2_000_000 + "b"
+    assert packing.encoder(packing.vocabulary())(text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs).count() == 0
