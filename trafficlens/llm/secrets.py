@@ -14,7 +14,9 @@ of a private key between its BEGIN and END marks is always a secret, as a whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -34,13 +36,15 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=
 PART, SHORTEST_VALUE = re.compile(r"[^=]+(?:=+\Z)?"), 12
 #: What may stand between the lines of a key: white space, also escaped, quotes, marks of quoted or commented lines.
 _GAP = r"(?:\\[nrt]|\s\+\s|-(?!-)|[^A-Za-z0-9+/\\=-])"
+#: A header line between the mark and the key. It ends with its line, at the next mark or where a key begins.
+_HEADER = rf"{_GAP}{{0,40}}+[A-Za-z-]++:\x20(?:(?!-----|[A-Za-z0-9+/]{{48}})[^\n\\])*+"
 #: A private key; group 1 is its body, the short last line included.
 PRIVATE_KEY = re.compile(
-    rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:{_GAP}{{0,40}}[A-Za-z-]+: [^\n\\]*)*{_GAP}{{0,40}}"
+    rf"-----BEGIN (?=[A-Z0-9 ]*PRIVATE KEY)[A-Z0-9 ]*+-----(?:{_HEADER})*+{_GAP}{{0,40}}"
     rf"([A-Za-z0-9+/]{{16,}}={{0,2}}(?:{_GAP}{{1,40}}[A-Za-z0-9+/]{{16,}}={{0,2}})*"
     rf"(?:{_GAP}{{1,40}}=?[A-Za-z0-9+/]{{1,15}}={{0,2}}(?={_GAP}{{0,40}}(?:-----END|=|\Z)))?)")
-#: Characters on each side that count as surroundings.
-NEARBY = 48
+#: Characters on each side that count as surroundings, and of a name joined to its value.
+NEARBY, LONGEST_NAME = 48, 256
 #: Bytes added for each character from which a candidate is incompressible.
 NOVELTY = 0.7
 
@@ -98,11 +102,14 @@ def find_spans(text: str, novelty: Novelty) -> Iterator[tuple[int, int, int]]:
     if "PRIVATE KEY" in text:
         known += [(m.start(1), 3, m.end(1)) for m in PRIVATE_KEY.finditer(text)]
     yield from known
+    starts = sorted(a for a, _, _ in known)
+    reach = list(accumulate((b for _, _, b in sorted(known)), max))  # how far the first spans extend
     for m in CANDIDATE.finditer(text):
         for start, end in values(m):
-            if any(a < end and start < b for a, _, b in known):
+            earlier = bisect_left(starts, end)
+            if earlier and reach[earlier - 1] > start:
                 continue
-            before, after = text[max(0, m.start() - NEARBY):start], text[end:end + NEARBY]
+            before, after = text[max(0, m.start() - NEARBY, start - LONGEST_NAME):start], text[end:end + NEARBY]
             if (SENSITIVE.search(before) or SENSITIVE.search(after)) and novelty.added(before, text[start:end], after) >= NOVELTY:
                 yield start, 3, end
 
