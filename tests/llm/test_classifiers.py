@@ -68,9 +68,20 @@ def test_without_labels_or_rows(spark, tables):
 def test_sample_is_bounded_and_repeatable(spark, tables):
     docs, labels, _, _ = tables
     known = labels.selectExpr("doc_id", "toxic as label")
-    sample = sample_texts(docs, known, 20, 50)
-    assert sample["label"].value_counts().to_dict() == {0: 20, 1: 20} and sample["text"].str.len().max() <= 50
-    assert sample.equals(sample_texts(docs.repartition(5), known, 20, 50))
+    sample = sample_texts(docs, known, 20)
+    assert sample["label"].value_counts().to_dict() == {0: 20, 1: 20}
+    assert sample.equals(sample_texts(docs.repartition(5), known, 20))
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(whole[i] == text for i, text in zip(sample["doc_id"], sample["text"], strict=True))
+    assert sample_texts(docs, known, 20, most_chars=300)["text"].str.len().max() <= 300
+
+
+def test_small_languages_keep_their_own_ngrams():
+    """Invented words of two languages, one with a hundred times the texts."""
+    texts = [(f"alo mira {chr(97 + i % 26)}{chr(97 + i // 26)} lomi", "aa") for i in range(400)] + [("dur stunk ich", "bb")] * 4
+    model = fit_kernel(pd.DataFrame(texts, columns=["text", "label"]), grams_per_language=20)
+    found = model.scores([np.frombuffer(t, np.uint8) for t in (b"ich dur", b"mira alo")]).argmax(axis=1)
+    assert [model.languages[i] for i in found] == ["bb", "aa"]
 
 
 def test_gradient_of_the_recurrent_network():

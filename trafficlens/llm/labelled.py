@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,24 +13,22 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int, max_chars: int) -> pd.DataFrame:
-    """``(doc_id, text, label)`` of at most ``rows_per_label`` documents for
-    each label value, chosen by a hash of the id.
+def sample_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int, most_chars: int = 1_000_000) -> pd.DataFrame:
+    """``(doc_id, text, label)`` of at most ``rows_per_label`` documents (up to
+    1000) for each label value, chosen by a hash of the id.
 
-    The sample is bounded so that it fits on one machine: the ids are chosen
-    on the narrow ``labels(doc_id, label)`` table, and of each chosen text one
-    window of ``max_chars`` characters, at a place that the id's hash decides,
-    is kept. Null labels and documents with null text are left out; an id with
-    several labels counts with the smallest.
+    The number of rows is bounded so that the sample fits on one machine; the texts
+    are whole. Null labels, documents with null text and those of over
+    ``most_chars`` characters are left out; an id with several labels counts with
+    the smallest. The narrow ``labels(doc_id, label)`` are read once, and each
+    task passes on only the first rows of every label.
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-    picked = [part for value in sorted(r[0] for r in known.select("label").distinct().collect())
-              for part in known.where(F.col("label") == F.lit(value))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label).collect()]
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_label).drop("place").collect()
     if not picked:
         return pd.DataFrame({"doc_id": [], "text": [], "label": []})
     chosen = docs.sparkSession.createDataFrame([tuple(r) for r in picked], known.schema)
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
-    found = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", F.substring("text", start, F.lit(max_chars)).alias("text"), "label").toPandas())
+    found = (docs.select("doc_id", "text").where(F.length("text") <= most_chars)
+             .join(F.broadcast(chosen), "doc_id").toPandas())
     return found.sort_values(["doc_id", "text"]).drop_duplicates("doc_id").reset_index(drop=True)

@@ -1,7 +1,7 @@
 """Language identification with a string kernel.
 
 The kernel of two texts is the share of character n-grams (as UTF-8 bytes, all
-lengths from 1 to ``max_gram``) present in both: ``|A & B| / sqrt(|A| |B|)``
+lengths from 1 to ``max_gram``, the most widespread of each language) present in both: ``|A & B| / sqrt(|A| |B|)``
 over the presence of n-grams, whatever their counts. The Nystroem method maps
 every text to its kernel values with a few landmark texts, whitened by the
 landmarks' own kernel matrix; one ridge regression per language on those
@@ -69,16 +69,22 @@ class KernelModel:
 
 
 def fit_kernel(sample: pd.DataFrame, max_gram: int = 3, landmarks_per_language: int = 24,
-               grams: int = 6000, ridge: float = 1e-2) -> KernelModel | None:
-    """Fit on ``(text, label)`` rows; None without any."""
+               grams_per_language: int = 3000, ridge: float = 1e-2) -> KernelModel | None:
+    """Fit on ``(text, label)`` rows; None without any.
+
+    The kernel compares the n-grams found in most texts of each language, so
+    that every language has as many of its own as any other."""
     if not len(sample):
         return None
     texts = [np.frombuffer(t.encode(), np.uint8) for t in sample["text"]]
     languages = sorted(set(sample["label"]))
     sets = [np.unique(gram_codes(t, max_gram)) for t in texts]
-    spread = np.bincount(np.concatenate(sets), minlength=BUCKETS)
-    kept = np.argsort(-spread, kind="stable")[:grams]
-    kept = np.sort(kept[spread[kept] > 0])
+    kept = np.zeros(0, np.int64)
+    for language in languages:
+        own = [s for s, label in zip(sets, sample["label"], strict=True) if label == language]
+        spread = np.bincount(np.concatenate(own), minlength=BUCKETS)
+        most = np.argsort(-spread, kind="stable")[:grams_per_language]
+        kept = np.union1d(kept, most[spread[most] > 0])
     slot = np.full(BUCKETS, -1, np.int64)
     slot[kept] = np.arange(len(kept))
     target = np.array([[label == x for x in languages] for label in sample["label"]], np.float32)
@@ -143,11 +149,10 @@ def predict_language(docs: DataFrame, model: KernelModel | None, id_col: str = "
             .mapInArrow(run, StructType().add("doc_id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double")))
 
 
-def train_language_model(docs: DataFrame, folds: int = 4, held_out: int = 2, rows_per_language: int = 300,
-                         max_chars: int = 4000, **fit) -> KernelModel | None:
+def train_language_model(docs: DataFrame, folds: int = 4, held_out: int = 2, rows_per_language: int = 300, **fit) -> KernelModel | None:
     """Fit on a bounded sample of ``docs(doc_id, text, lang)`` outside the held-out part."""
     labels = docs.where(fold("doc_id", folds) != held_out).select("doc_id", F.col("lang").alias("label"))
-    return fit_kernel(sample_texts(docs, labels, rows_per_language, max_chars), **fit)
+    return fit_kernel(sample_texts(docs, labels, rows_per_language), **fit)
 
 
 def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:

@@ -159,11 +159,11 @@ def score_quality(docs: DataFrame, network: ByteNetwork | None, id_col: str = "d
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
-                     threshold: float = 0.3, rows_per_label: int = 1000, max_chars: int = 4000) -> DataFrame:
+                     threshold: float = 0.3, rows_per_label: int = 1000) -> DataFrame:
     """Learn from labels outside the held-out part, score every document:
     ``(doc_id, held_out, score, predicted)``."""
     known = labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col("quality").alias("label"))
-    network = fit_network(sample_texts(docs, known, rows_per_label, max_chars))
+    network = fit_network(sample_texts(docs, known, rows_per_label))
     return score_quality(docs, network).select(
         "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -267,11 +267,11 @@ def score_toxicity(docs: DataFrame, net: Network | None, id_col: str = "doc_id",
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
-                      threshold: float = 0.7, rows_per_label: int = 1200, max_chars: int = 2000) -> DataFrame:
+                      threshold: float = 0.7, rows_per_label: int = 1000) -> DataFrame:
     """Learn from labels outside the held-out part, score every document:
     ``(doc_id, held_out, score, predicted)``."""
     known = labels.where(fold("doc_id", folds) != held_out).select("doc_id", F.col("toxic").alias("label"))
-    net = fit_network(sample_texts(docs, known, rows_per_label, max_chars))
+    net = fit_network(sample_texts(docs, known, rows_per_label))
     return score_toxicity(docs, net).select(
         "doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
