@@ -7,6 +7,8 @@ stages but the last keep the columns of the documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from trafficlens.llm.jaccard_join import similar_documents
 from trafficlens.llm.language import UNDETERMINED, predict_language, train_language_model
 from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.secrets import redact
-from trafficlens.session import discard, materialize, store
+from trafficlens.session import discard, materialize, store_alone
 from trafficlens.tables import read_table
 
 #: Documents whose best language is less probable than this have none.
@@ -26,14 +28,20 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, row)``: every row of ``docs`` as a document of its own.
     Ids may be null or stand for several texts; these numbers are unique, and
     are stored so that they stay the same."""
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), "*"))
-    return rows.select(F.col("_row").alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+    number = "_row"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias(number), "*"))
+    return rows.select(F.col(number).alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
 
 
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no learned language."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = predict_language(rows, train_language_model(docs), id_col="row")
+    """Drop documents without letters and those that resemble no learned language.
+    Where no document names its language, nothing can be learned and all are kept."""
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, id_col="row")
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_PROBABLE)).select("doc_id.*")
 
 
@@ -72,10 +80,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``base_dir``."""
+    """Apply all stages to the table ``documents`` in ``base_dir``. Of what they
+    store below the checkpoint folder, only the result stays."""
     docs, before = read_table(spark, base_dir, "documents"), None
     for _, stage in STAGES:
-        docs, path = store(stage(spark, docs, base_dir))
+        docs, path = store_alone(spark, partial(stage, spark, docs, base_dir))
         if before is not None:
             discard(spark, before)
         before = path
