@@ -1,4 +1,9 @@
+import os
+
+import pytest
+
 import corpus_pipeline
+from trafficlens.session import checkpoint_root
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and runs through the green field towards the old river bank"
 OTHER = "several engineers measured how warm water moves between two large tanks while pumps were switched off at night"
@@ -26,3 +31,22 @@ def test_rows_are_judged_by_themselves(spark, scratch):
     spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([(1, OTHER, "en"), (1, THIRD, "en"), (None, OTHER, "en"), (None, ENGLISH, "en")], schema)
     assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)) == rows_of(docs.where(docs.text != OTHER))
+
+
+def stored_folders(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    return {os.path.join(a, x) for a, folders, _ in os.walk(f"{root}/trafficlens") for x in folders}
+
+
+@pytest.mark.parametrize("rows,lang", [(24, None), (24, "en"), (0, None)])
+def test_a_run_keeps_clean_documents_and_only_its_result(spark, scratch, rows, lang):
+    """Made-up texts with and without languages, an empty table, and columns named like inner ones."""
+    texts = [" ".join(w[i % len(w):] + w[:i % len(w)] for w in (ENGLISH + " " + THIRD).split()) for i in range(rows)]
+    schema = "doc_id long, text string, lang string, _row long, _ROW_ string, rank int, n_chars long"
+    docs = spark.createDataFrame([(i, t, lang, 1, "x", 2, len(t)) for i, t in enumerate(texts)], schema)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    before = stored_folders(spark)
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {r["doc_id"] for r in packed.collect()} == set(range(rows))
+    assert len([f for f in stored_folders(spark) - before if "/stored/" in f]) == 1
