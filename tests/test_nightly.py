@@ -2,7 +2,7 @@
 
 import pytest
 
-from trafficlens.plans import nightly
+from trafficlens.plans import nightly, upkeep
 from trafficlens.schemas import ACCESS
 from trafficlens.sinks.versioned import VersionedTable
 
@@ -49,6 +49,8 @@ def test_a_stopped_run_is_resumed_without_losing_or_doubling_rows(spark, scratch
         columns = ["run_day", "day", "new_rows", "day_rows", "videos", "times", "traffics"]
         assert sorted(map(tuple, again.runs.read(spark).select(columns).collect())) == EXPECTED
     assert again.access.read(spark).count() == again.formatted.read(spark).count() == 3
+    assert {r.run_day: r.times for r in again.counts.read(spark).groupBy("run_day").agg({"times": "sum"})
+            .withColumnRenamed("sum(times)", "times").collect()} == {"20170501": 1, "20170502": 2}
     assert [(r.stage, r.line) for r in again.rejects.read(spark).collect()] == [("format", "cut short")]
     views = again.reports.read(spark, "day_video_access_topn_stat").collect()
     assert sorted(map(tuple, views)) == [("20170501", 7, 1), ("20170501", 8, 1), ("20170502", 7, 1)]
@@ -60,7 +62,17 @@ def test_refreshing_cities_rewrites_only_days_that_change(spark, scratch):
             ("u", "video", 1, 1, "10.0.0.1", "Lund", "2017-05-02 00:00:00", "20170502"),
             ("u", "video", 1, 1, "nowhere", "Lund", "2017-05-03 00:00:00", "20170503")]
     table.replace(spark.createDataFrame(rows, ACCESS), ["20170501", "20170502", "20170503"])
-    assert nightly.refresh_cities(spark, table, _ranges(spark)) == ["20170501", "20170503"]
+    assert upkeep.refresh_cities(spark, table, _ranges(spark)) == ["20170501", "20170503"]
     assert sorted((r.day, r.city) for r in table.read(spark).collect()) == [
         ("20170501", "Lund"), ("20170502", "Lund"), ("20170503", "unknown")]
-    assert nightly.refresh_cities(spark, table, _ranges(spark)) == []
+    assert upkeep.refresh_cities(spark, table, _ranges(spark)) == []
+
+
+def test_weeks_grow_with_each_run_and_a_repeated_run_replaces_its_own(spark, scratch):
+    figures = VersionedTable(scratch, nightly.WEEKLY, "run_day")
+    raw = _raw(spark)
+    first, second = (raw.where(raw.source_file.contains(day)) for day in ("20170501", "20170502"))
+    for lines, run_day in ((first, "20170501"), (second, "20170502"), (second, "20170502")):
+        nightly.add_to_weeks(lines, run_day, figures)
+    expected = [("20170501", 7, 2, 12, 2), ("20170501", 8, 1, 6, 1)]
+    assert sorted(map(tuple, nightly.weekly_report(figures.read(spark)).collect())) == expected

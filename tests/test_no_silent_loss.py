@@ -121,7 +121,7 @@ def test_interrupted_publication_leaves_the_old_day(spark, scratch, monkeypatch,
     real = getattr(VersionedTable, step)
 
     def breaks(self, spark, path, *rest):
-        if step == "_publish" or "/data/" in path or path.endswith(".json"):
+        if step == "_publish" or "/data/" in path:
             raise OSError("made-up failure")
         return real(self, spark, path, *rest)
 

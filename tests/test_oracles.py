@@ -4,8 +4,8 @@ small tables and on the odd tables (NULLs, repeated rows and keys)."""
 import pytest
 
 import oracle
-from trafficlens.plans import (analytics, audience, geo, jobs, nightly, purchases, rawlog, relational, reports,
-                               traffic, weblog)
+from trafficlens.plans import (analytics, audience, geo, intake, jobs, nightly, purchases, rawlog, relational, reports,
+                               traffic, visits, weblog)
 
 QUERIES = {
     "format_access_log": weblog.format_access_log,
@@ -68,6 +68,11 @@ QUERIES = {
     "visitor_retention": audience.visitor_retention,
     "forecast_rule_comparison": audience.forecast_rule_comparison,
     "items_bought_together": purchases.items_bought_together,
+    "weekly_video_reports": nightly.weekly_video_reports,
+    "log_file_receipts": intake.log_file_receipts,
+    "traffic_breakdown": visits.traffic_breakdown,
+    "peak_active_visitors": visits.peak_active_visitors,
+    "next_videos": visits.next_videos,
 }
 
 

@@ -3,6 +3,7 @@ the hot path."""
 
 import os
 
+from trafficlens.operators import iprange
 from trafficlens.operators.iprange import flatten_ranges, lookup_city
 from trafficlens.plans import rawlog, reports, traffic, weblog
 from trafficlens.schemas import ACCESS
@@ -36,19 +37,21 @@ def test_parsing_stays_in_the_jvm(spark, data_root):
         assert "EvalPython" not in p and "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
-def test_lookup_is_a_broadcast_hash_join_when_small(spark, data_root):
+def test_lookup_is_a_broadcast_hash_join_when_small(spark, data_root, monkeypatch):
     base = os.path.join(data_root, "sf0.001")
     ips = spark.read.parquet(os.path.join(base, "access_facts.parquet")).select("ip")
     blocks = flatten_ranges(spark.read.parquet(os.path.join(base, "ip_ranges.parquet")))
     p = plan(lookup_city(ips, blocks))
-    assert "BroadcastHashJoin" in p
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+    monkeypatch.setattr(iprange, "BROADCAST_BYTES", 0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        p = plan(lookup_city(ips, blocks, max_broadcast_rows=10))
+        p = plan(lookup_city(ips, blocks))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p
+    # Only the list of busy blocks, one for millions of rows, still goes to every task.
+    assert "SortMergeJoin" in p and p.count("BroadcastHashJoin") == 2
 
 
 def test_distinct_visitors_is_two_plain_aggregations(spark, data_root):

@@ -13,12 +13,13 @@ addresses) or over per-block summaries (at most 65,537 rows).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.ipv4 import ipv4_to_long
-from trafficlens.operators.broadcast import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from trafficlens.session import discard, store
+from trafficlens.session import discard, materialize, store
 
 BLOCK_BITS = 16
 UNKNOWN_CITY = "unknown"
@@ -161,20 +162,27 @@ _BLOCKS_SCHEMA = "ip_start bigint, ip_end bigint, city string"
 
 
 def _flatten(ranges: DataFrame) -> tuple[DataFrame, str]:
-    valid = valid_ranges(ranges)
-    bounds = (valid.select(F.col("ip_start").alias("p"))
-              .unionByName(valid.select((F.col("ip_end") + 1).alias("p")))
-              .dropDuplicates())
-    # Elementary segments [p, next_p - 1] between consecutive boundaries; a
-    # range covers a whole segment exactly when it covers its first address.
-    segments = _next_in_order(bounds, "p").where(F.col("next_p").isNotNull())
+    segments = _segments(valid_ranges(ranges))
     covered = narrowest_city_at(segments, ranges, "p")
-    segs, segs_path = store(segments.join(covered, "p").select(
-        F.col("p").alias("seg_start"), (F.col("next_p") - 1).alias("seg_end"), "city"))
+    return _merge_touching(segments.join(covered, "p"), ["city"])
+
+
+def _segments(*tables: DataFrame) -> DataFrame:
+    """Elementary segments ``[p, next_p - 1]`` between consecutive boundaries of the
+    ranges in ``tables``; a range covers a whole segment exactly when it
+    covers its first address."""
+    ends = [t.select(edge.alias("p")) for t in tables for edge in (F.col("ip_start"), F.col("ip_end") + 1)]
+    return _next_in_order(reduce(DataFrame.unionByName, ends).dropDuplicates(), "p").where(F.col("next_p").isNotNull())
+
+
+def _merge_touching(segments: DataFrame, labels: list[str]) -> tuple[DataFrame, str]:
+    """``(ip_start, ip_end, *labels)``: runs of touching segments with equal labels
+    (never null) as one range, stored; returns it with its path."""
+    segs, segs_path = store(segments.select(F.col("p").alias("seg_start"), (F.col("next_p") - 1).alias("seg_end"), *labels))
     # A segment starts a block unless the segment ending just before it has
-    # the same city.
-    prev = segs.select((F.col("seg_end") + 1).alias("seg_start"), "city")
-    starts = segs.join(prev, ["seg_start", "city"], "left_anti").select(
+    # the same labels.
+    prev = segs.select((F.col("seg_end") + 1).alias("seg_start"), *labels)
+    starts = segs.join(prev, ["seg_start", *labels], "left_anti").select(
         "seg_start", F.lit(True).alias("is_start"))
     marked = segs.join(starts, "seg_start", "left")
     # Each segment belongs to the block opened by the latest start at or
@@ -191,32 +199,66 @@ def _flatten(ranges: DataFrame) -> tuple[DataFrame, str]:
     marked = marked.join(per_blk.select("_blk", "_carried"), "_blk")
     owner = F.coalesce("_open", "_carried")
     blocks, path = store(marked.groupBy(owner.alias("ip_start"))
-                         .agg(F.max("seg_end").alias("ip_end"), F.min("city").alias("city")))
-    discard(ranges.sparkSession, segs_path, marked_path)
+                         .agg(F.max("seg_end").alias("ip_end"), *[F.min(c).alias(c) for c in labels]))
+    discard(segments.sparkSession, segs_path, marked_path)
     return blocks, path
 
 
-def lookup_city(df: DataFrame, blocks: DataFrame, ip_col: str = "ip", city_col: str = "city",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def range_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(ip_start, ip_end, old_city, new_city)``: the longest runs of addresses whose
+    city differs between two range tables, addresses in no range being 'unknown'."""
+    before, after = flatten_ranges(old), flatten_ranges(new)
+    segments, path = store(_segments(before, after))
+    for name, blocks in (("old_city", before), ("new_city", after)):
+        found = narrowest_city_at(segments, blocks, "p").withColumnRenamed("city", name)
+        segments = segments.join(found, "p", "left").fillna(UNKNOWN_CITY, [name])
+    changed, _ = _merge_touching(segments.where("old_city <> new_city"), ["old_city", "new_city"])
+    discard(old.sparkSession, path)
+    return changed
+
+
+#: Bytes of ranges that may be sent to every task, and the rows with addresses in one
+#: /16 block above which a shuffle join deals them over several tasks.
+BROADCAST_BYTES, BUSY_ROWS = 128 << 20, 5_000_000
+
+
+def in_range(df: DataFrame, blocks: DataFrame, value: str, ip_col: str = "ip") -> DataFrame:
+    """Add the column ``value`` of the disjoint ranges ``blocks(ip_start, ip_end, value)``
+    to every row of ``df`` whose address lies in one; NULL in all others.
+
+    The join is on the /16 block of the address with a ``BETWEEN`` check. The
+    ranges are broadcast if their measured size allows. Otherwise both sides are
+    shuffled: rows without a valid address are spread over many keys, and the rows
+    of busy blocks over several parts, to each of which the block's ranges are copied.
+    """
+    keyed = _explode_blocks(blocks.select("ip_start", "ip_end", F.col(value).alias("_value"))).select(
+        F.col("block").alias("_blk"), F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"), "_value")
+    size = keyed.agg(F.sum(F.octet_length(F.col("_value").cast("string")) + 48)).first()[0] or 0
+    spread = -1 - F.pmod(F.xxhash64(F.col(ip_col)), F.lit(4096))
+    left = df.withColumn("_num", ipv4_to_long(F.col(ip_col))).withColumn(
+        "_key", F.coalesce(F.shiftright("_num", BLOCK_BITS), spread))
+    on = (F.col("_key") == F.col("_blk")) & F.col("_num").between(F.col("_lo"), F.col("_hi"))
+    if size <= BROADCAST_BYTES:
+        keyed = F.broadcast(keyed)
+    elif not df.isStreaming:  # the rows of a stream cannot be counted beforehand
+        # One row per BUSY_ROWS input rows at most, so these may be broadcast.
+        busy = materialize(left.groupBy("_key").count().where(F.col("count") > BUSY_ROWS)
+                           .select(F.col("_key").alias("_busy"), F.ceil(F.col("count") / BUSY_ROWS).alias("_parts")))
+        parts = F.coalesce("_parts", F.lit(1))
+        left = (left.join(F.broadcast(busy), F.col("_key") == F.col("_busy"), "left")
+                .withColumn("_part", F.pmod(F.xxhash64(*df.columns), parts)).drop("_busy", "_parts"))
+        keyed = (keyed.join(F.broadcast(busy), F.col("_blk") == F.col("_busy"), "left")
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_busy", "_parts"))
+        on = on & (F.col("_part") == F.col("_copy"))
+    return left.join(keyed, on, "left").select(*df.columns, F.col("_value").alias(value))
+
+
+def lookup_city(df: DataFrame, blocks: DataFrame, ip_col: str = "ip", city_col: str = "city") -> DataFrame:
     """Add ``city_col`` to ``df`` from flattened ``blocks``.
 
     Each row keeps its place (a left join with at most one match per
     address); an address in no block, or text that is not an IPv4 address,
-    gets 'unknown'. The block table is broadcast when its measured size
-    allows; otherwise it is a shuffle join in which rows without a valid
-    address are spread over many partitions instead of one.
+    gets 'unknown'. See :func:`in_range` for how the join is planned.
     """
-    keyed = blocks.select(F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"),
-                          F.col("city").alias("_city"))
-    keyed = _explode_blocks(keyed.withColumnsRenamed({"_lo": "ip_start", "_hi": "ip_end"}))
-    keyed = keyed.select(F.col("block").alias("_blk"), F.col("ip_start").alias("_lo"),
-                         F.col("ip_end").alias("_hi"), "_city")
-    keyed = broadcast_if_small(keyed, max_broadcast_rows)
-    num = ipv4_to_long(F.col(ip_col))
-    spread = -1 - F.pmod(F.xxhash64(F.col(ip_col)), F.lit(4096))
-    left = df.withColumn("_num", num).withColumn(
-        "_key", F.coalesce(F.shiftright("_num", BLOCK_BITS), spread))
-    joined = left.join(keyed, (left["_key"] == keyed["_blk"])
-                       & (left["_num"] >= keyed["_lo"]) & (left["_num"] <= keyed["_hi"]), "left")
-    return (joined.withColumn(city_col, F.coalesce(F.col("_city"), F.lit(UNKNOWN_CITY)))
-            .drop("_num", "_key", "_blk", "_lo", "_hi", "_city"))
+    found = in_range(df, blocks.withColumnRenamed("city", city_col), city_col, ip_col)
+    return found.withColumn(city_col, F.coalesce(city_col, F.lit(UNKNOWN_CITY)))

@@ -5,6 +5,7 @@ them on the command line:
     spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py format <input> <output> [--zone Z]
     spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py clean <input> <output> --ranges <path>
     spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py ingest <input> <output> --ranges <path>
+    spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py intake <input> <folder> --ranges <path>
     spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py report <input> <day> --target <folder>
     spark-submit --py-files trafficlens.zip trafficlens/plans/jobs.py backfill <input> --progress <folder>
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -29,6 +31,7 @@ from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_fi
 from trafficlens.sources.files import access_table
 from trafficlens.sources.jdbc import settings_from_conf
 from trafficlens.tables import read_table, table_path
+from trafficlens.plans import intake
 from trafficlens.plans import weblog as weblog_plan
 
 
@@ -101,17 +104,23 @@ def publish_days(access: DataFrame, days: list[str], target, city_top_n: int = C
               .agg(F.count(F.lit(1)).alias("times"), F.sum("traffic").cast("bigint").alias("traffics"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        per_video = counts.groupBy("day", "cms_id")
-        views = per_video.agg(F.sum("times").alias("times"))
-        city = city_top(counts.drop("traffics"), city_top_n).select("day", "cms_id", "city", "times", "times_rank")
-        traffic = per_video.agg(F.sum("traffics").alias("traffics"))
-        return {VIEWS_TABLE: target.replace(VIEWS_TABLE, views, days),
-                CITY_TABLE: target.replace(CITY_TABLE, city, days),
-                TRAFFIC_TABLE: target.replace(TRAFFIC_TABLE, traffic, days)}
+        return publish_counts(counts, days, target, city_top_n)
     finally:
         counts.unpersist()
 
 
+def publish_counts(counts: DataFrame, days: list[str], target, city_top_n: int = CITY_TOP_N) -> dict[str, int]:
+    """Replace ``days`` in the three reports of ``target`` from ``counts(day, city, cms_id,
+    times, traffics)``, one row per day, city and video; returns the rows written per table."""
+    per_video = counts.groupBy("day", "cms_id")
+    reports = {VIEWS_TABLE: per_video.agg(F.sum("times").alias("times")),
+               CITY_TABLE: city_top(counts.drop("traffics"), city_top_n).select("day", "cms_id", "city", "times", "times_rank"),
+               TRAFFIC_TABLE: per_video.agg(F.sum("traffics").alias("traffics"))}
+    with ThreadPoolExecutor(target.writers) as writers:
+        written = writers.map(lambda name: target.replace(name, reports[name], days), reports)
+        return dict(zip(reports, written, strict=True))
+
+
 def run_daily_reports(spark: SparkSession, input_path: str, day: str, target) -> DataFrame:
     """Publish the three reports of ``day``; returns rows written per table."""
     check_day(day)
@@ -227,6 +236,8 @@ def main(argv: list[str] | None = None) -> None:
         c.add_argument("--zone", default=logtime.DEFAULT_ZONE)
         c.add_argument("--replace-days-only", action="store_true")
         c.add_argument("--files-per-day", type=int)
+    i = sub.add_parser("intake")
+    i.add_argument("input"); i.add_argument("folder"); i.add_argument("--ranges", required=True)
     r = sub.add_parser("report")
     r.add_argument("input"); r.add_argument("day"); r.add_argument("--target")
     b = sub.add_parser("backfill")
@@ -246,6 +257,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         run_ingest(spark, args.input, args.output, args.ranges, rejects, args.zone, args.prefix,
                    args.replace_days_only, args.files_per_day)
+    elif args.job == "intake":
+        taken = intake.taken_lines(args.folder)
+        intake.take_in(spark, spark.read.parquet(args.input), spark.read.parquet(args.ranges), taken)
+        intake.receipts(taken.read(spark)).orderBy("source_file").show(1000, truncate=False)
     elif args.job == "report":
         run_daily_reports(spark, args.input, args.day, report_target(spark, args.target)).show()
     elif args.job == "backfill":

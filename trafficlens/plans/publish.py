@@ -20,6 +20,8 @@ class ParquetReportTarget:
     """Each report is a versioned Parquet table below ``<root>/<table>``, whose
     days are swapped in one step."""
 
+    writers = 3  # reports that may be written at the same time
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
@@ -41,6 +43,8 @@ class JdbcReportTarget:
     """Each report is a database table; a batch of days is swapped in one
     transaction."""
 
+    writers = 1
+
     def __init__(self, settings: JdbcSettings):
         self.settings = settings
 

@@ -63,8 +63,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/trafficlens/{purpose}/{uuid.uuid4().hex}"
 
 
-# Folders this process wrote through ``store``; only these may be discarded.
+# Folders this process wrote: intermediate results, and versions of lasting
+# tables. Only these may be discarded.
 _STORED: set[str] = set()
+_PUBLISHED: set[str] = set()
 
 
 def store(df):
@@ -90,24 +92,29 @@ def materialize(df):
     return store(df)[0]
 
 
-def track(path: str) -> str:
+def track(path: str, lasting: bool = False) -> str:
     """Record ``path`` as a folder this process created, so that
-    :func:`discard` may remove it later."""
-    _STORED.add(path)
+    :func:`discard` may remove it later; ``lasting`` for parts of tables that
+    outlive the step which wrote them."""
+    (_PUBLISHED if lasting else _STORED).add(path)
     return path
 
 
-def discard(spark, *paths: str) -> None:
-    """Remove folders written by :func:`store` in this process once nothing
-    reads them any more; any other path is left alone."""
+def discard(spark, *paths: str) -> list[str]:
+    """Remove folders that this process wrote once nothing reads them any more.
+    Any other path is left alone; these are returned."""
+    left = []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:
-        if path not in _STORED:
+        if path not in _STORED and path not in _PUBLISHED:
+            left.append(path)
             continue
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(conf).delete(p, True)
         _STORED.discard(path)
+        _PUBLISHED.discard(path)
+    return left
 
 
 def store_alone(spark, compute):
