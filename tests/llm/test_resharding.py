@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.llm.numbering import numbered
+from trafficlens.llm.queries import document_shards
 from trafficlens.llm.resharding import cheapest_flow, reshard, rewrite_shards
 
 
@@ -61,6 +62,29 @@ def test_only_a_text_too_large_by_itself_is_split(spark, monkeypatch):
     assert max(sizes) - min(sizes) < 0.02 * sum(sizes)
 
 
+def test_large_texts_that_fit_into_a_shard_stay_whole(spark):
+    """Copies of three texts with 60, 50 and 45 % of a shard's bytes, spread over all present shards."""
+    rows = [(i, f"{i:09d}", i % 4) for i in range(2450)]
+    rows += [(5000 + 1000 * k + i, "abc"[k] * 9, i % 4) for k, copies in enumerate((600, 500, 450)) for i in range(copies)]
+    placed = reshard(spark.createDataFrame(rows, "doc_id long, text string, shard int"), 4).collect()
+    shards, sizes = {}, [0] * 4
+    for r in placed:
+        shards.setdefault(r["text_hash"], set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(placed) == len(rows) and all(len(s) == 1 for s in shards.values())
+    assert max(sizes) - min(sizes) < 0.02 * sum(sizes)
+
+
+def test_documents_are_reported_from_their_new_shards(spark, scratch):
+    docs = made_up_docs(spark, [0]).drop("shard", "size")
+    docs.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    got = document_shards(spark, scratch, 4).collect()
+    assert sorted((r["doc_id"], r["size"]) for r in got) == sorted((r["doc_id"], len((r["text"] or "").encode()) + 1) for r in docs.collect())
+    for shard in range(4):
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert slots == list(range(len(slots))) != []
+
+
 def test_untouched_shards_are_not_written(spark, scratch):
     docs = spark.createDataFrame([(i, chr(97 + i), i % 2) for i in range(8)], "doc_id long, text string, shard int")
     assert rewrite_shards(docs, reshard(docs, 2), f"{scratch}/none") == []

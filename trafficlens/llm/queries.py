@@ -12,12 +12,12 @@ from trafficlens.llm.language import identify_languages
 from trafficlens.llm.numbering import numbered
 from trafficlens.llm.packing import pack_documents
 from trafficlens.llm.quality import classify_quality
-from trafficlens.llm.resharding import reshard, rewrite_shards
+from trafficlens.llm.resharding import reshard, rewrite_shards, with_sizes
 from trafficlens.llm.secrets import secret_report
 from trafficlens.llm.toxicity import classify_toxicity
 from trafficlens.llm.urls import judge_urls
 from trafficlens.llm.warc import archive_pages
-from trafficlens.session import discard, scratch_path, track
+from trafficlens.session import discard, materialize, scratch_path, track
 from trafficlens.tables import read_table
 
 #: Which pages to keep by their URL; the longest rule that fits decides.
@@ -66,15 +66,22 @@ def document_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> Dat
     """Reshard the documents from their present files into 16 shards of equal bytes.
 
     The files of the table are the present shards, dealt over the shard
-    numbers by a hash of their names. The affected shards are written anew.
+    numbers by a hash of their names. The affected shards are written anew, and
+    their documents reported as read back from there.
     """
     docs = read_table(spark, base_dir, "documents").select(
         "*", F.pmod(F.xxhash64("_metadata.file_name"), F.lit(shards)).cast("int").alias("shard"))
     placement = reshard(docs, shards)
     folder = track(scratch_path(spark, "shards"))
-    rewrite_shards(docs, placement, folder)
+    affected = rewrite_shards(docs, placement, folder)
+    columns = ["doc_id", "text_hash", "size", "text_crc32", "shard"]
+    held = placement.select(columns)
+    if affected:
+        written = with_sizes(spark.read.schema(docs.schema).parquet(folder))
+        held = held.where(~F.col("shard").isin(affected)).unionByName(written.select(columns))
+    held = materialize(held)
     discard(spark, folder)
-    return numbered(placement, "shard", ["doc_id", "text_hash"], "slot").select(
+    return numbered(held, "shard", ["doc_id", "text_hash"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

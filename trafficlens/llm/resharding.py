@@ -8,9 +8,10 @@ shards that gain or lose something are rewritten.
 
 A block holds the documents of one shard whose texts fall into one part of the
 hash range, so equal texts move together. A block larger than a fraction of a
-shard's capacity is cut into smaller parts of the hash range, and only a text
-whose copies exceed that size by themselves is dealt out by id. The network and the blocks are
-summaries whose size depends on the number of shards, not on that of documents.
+shard's capacity is cut into smaller parts of the hash range. Texts whose copies
+exceed that size by themselves are placed whole before all others, and the flow is solved
+for what room they leave; only copies too many for any shard are dealt out by id. The
+network and the blocks are summaries whose size depends on the number of shards, not on that of documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from trafficlens.session import discard, materialize, store
 BLOCKS, CUTS = 2048, 1024
 #: A block larger than this share of a shard's capacity is cut.
 LARGEST_BLOCK = 1 / 4
+#: Numbers from here on stand for single texts that are placed whole.
+WHOLE = 4 * BLOCKS * CUTS
 
 
 def cheapest_flow(supply: list[int], demand: list[int], cost) -> dict[tuple[int, int], int]:
@@ -97,25 +100,45 @@ def assign_blocks(blocks: list[tuple[int, int, int]], capacities: list[int]) ->
     return placed
 
 
+def place_whole(texts: list[tuple[int, int]], capacities: list[int]) -> tuple[list[int], list[int]]:
+    """A shard for each large text ``(present shard, bytes)``, and the room left in all shards.
+
+    The largest come first. A text stays where it is if it fits, or else goes
+    where most room is left.
+    """
+    room, placed = list(capacities), [0] * len(texts)
+    for k in sorted(range(len(texts)), key=lambda k: (-texts[k][1], k)):
+        home, size = texts[k]
+        fits = home < len(room) and room[home] >= size
+        placed[k] = home if fits else max(range(len(room)), key=lambda j: (room[j], -j))
+        room[placed[k]] -= size
+    return placed, [max(0, r) for r in room]
+
+
 def byte_size(text: str) -> Column:
     """UTF-8 bytes of a text plus one for its end; a null text has only the latter."""
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, size, text_crc32, shard`` of ``docs(doc_id, text, shard)``."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), byte_size("text").alias("size"),
+                       F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), "shard")
+
+
 def reshard(docs: DataFrame, shards: int) -> DataFrame:
     """New shards of equal bytes for ``docs(doc_id, text, shard)``, where
     ``shard`` (0 or more) is the present one.
 
     Returns ``doc_id, text_hash, size, text_crc32, old_shard, shard``, a row
-    per document. Equal texts end in one shard, unless together they are
-    larger than ``LARGEST_BLOCK`` of it. A null shard counts as shard 0; old
-    shards beyond the new number are emptied. Other columns are not read.
+    per document. Equal texts end in one shard, unless together they are larger
+    than a whole one. A null text counts as one byte, a null shard as shard 0; old
+    shards beyond the new number are emptied, and an empty table gives an empty
+    result. Other columns are not read.
     """
     spark = docs.sparkSession
-    rows, rows_path = store(docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), byte_size("text").alias("size"),
-        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
-        F.coalesce("shard", F.lit(0)).cast("int").alias("old_shard")))
+    rows, rows_path = store(with_sizes(docs).select(
+        "doc_id", "text_hash", "size", "text_crc32", F.coalesce("shard", F.lit(0)).cast("int").alias("old_shard")))
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacities = [total // shards + (i < total % shards) for i in range(shards)]
     limit = max(1, int(capacities[0] * LARGEST_BLOCK))
@@ -123,21 +146,29 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     # Copies in several shards count with the first of these.
     spread = (rows.groupBy(F.col("text_hash").alias("copied")).agg(
         F.min("old_shard").alias("home"), F.max("old_shard").alias("last"), F.sum("size").alias("bytes"))
-        .where((F.col("home") < F.col("last")) & (F.col("bytes") <= limit)).select("copied", "home"))
+        .where((F.col("home") < F.col("last")) & (F.col("bytes") <= capacities[-1])).select("copied", "home"))
     homed = rows.join(spread, F.col("text_hash") == F.col("copied"), "left").select(
         *rows.columns, F.coalesce("home", "old_shard").alias("home"), F.pmod("text_hash", F.lit(BLOCKS)).cast("int").alias("block"))
     homed, homed_path = store(homed)
     large = homed.groupBy("home", "block").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
     marked = homed.join(F.broadcast(large.select("home", "block", F.lit(True).alias("large"))), ["home", "block"], "left")
+    # At most 1 / LARGEST_BLOCK texts for each shard.
     hot = (marked.where("large").groupBy("home", "text_hash").agg(F.sum("size").alias("bytes"))
-           .where(F.col("bytes") > limit).select("home", "text_hash", F.lit(True).alias("hot")))
+           .where(F.col("bytes") > limit).orderBy("home", "text_hash").collect())
+    whole = [r for r in hot if r["bytes"] <= capacities[-1]]
+    own = {(r["home"], r["text_hash"]): WHOLE + k for k, r in enumerate(whole)}
+    numbered = spark.createDataFrame([(r["home"], r["text_hash"], own.get((r["home"], r["text_hash"]), 0)) for r in hot],
+                                     "home int, text_hash long, own int")
     inner = BLOCKS + F.col("block") * CUTS
-    cut = (marked.join(F.broadcast(hot), ["home", "text_hash"], "left")
-           .withColumn("block", F.when(F.col("hot"), inner + BLOCKS * CUTS + F.pmod(F.xxhash64("doc_id"), F.lit(CUTS)))
+    cut = (marked.join(F.broadcast(numbered), ["home", "text_hash"], "left")
+           .withColumn("block", F.when(F.col("own") > 0, F.col("own"))
+                       .when(F.col("own") == 0, inner + BLOCKS * CUTS + F.pmod(F.xxhash64("doc_id"), F.lit(CUTS)))
                        .when(F.col("large"), inner + F.pmod(F.shiftright("text_hash", BLOCKS.bit_length() - 1), F.lit(CUTS)))
                        .otherwise(F.col("block")).cast("int")))
-    sizes = cut.groupBy("home", "block").agg(F.sum("size").alias("bytes")).collect()
-    placed = assign_blocks([tuple(r) for r in sizes], capacities)
+    sizes = cut.where(F.col("block") < WHOLE).groupBy("home", "block").agg(F.sum("size").alias("bytes")).collect()
+    shard_of, room = place_whole([(r["home"], r["bytes"]) for r in whole], capacities)
+    placed = assign_blocks([tuple(r) for r in sizes], room)
+    placed |= {(r["home"], WHOLE + k): shard for k, (r, shard) in enumerate(zip(whole, shard_of, strict=True))}
     table = spark.createDataFrame([(a, b, to) for (a, b), to in placed.items()], "home int, block int, shard int")
     result = materialize(cut.join(F.broadcast(table), ["home", "block"])
                          .select("doc_id", "text_hash", "size", "text_crc32", "old_shard", "shard"))
