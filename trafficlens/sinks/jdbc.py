@@ -81,19 +81,20 @@ def replace_days(df: DataFrame, settings: JdbcSettings, table: str, days: list[s
             (df.limit(0).write.mode("append").option("createTableColumnTypes", key_types)
              .jdbc(settings.url, table, properties=settings.properties()))
         conn.setAutoCommit(False)
-        delete_days, insert = replace_statements(spark, settings.url, table, staging, df.columns, day_col, len(days))
-        delete = conn.prepareStatement(delete_days)
-        for i, d in enumerate(days, start=1):
-            delete.setString(i, d)
-        delete.executeUpdate()
-        delete.close()
-        stmt = conn.createStatement()
-        inserted = stmt.executeUpdate(insert)
-        stmt.close()
-        conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
+        try:
+            delete_days, insert = replace_statements(spark, settings.url, table, staging, df.columns, day_col, len(days))
+            delete = conn.prepareStatement(delete_days)
+            for i, d in enumerate(days, start=1):
+                delete.setString(i, d)
+            delete.executeUpdate()
+            delete.close()
+            stmt = conn.createStatement()
+            inserted = stmt.executeUpdate(insert)
+            stmt.close()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
     finally:
         try:
             conn.setAutoCommit(True)
