@@ -66,7 +66,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, words_per_shingle: int = 5, pe
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are not read. Null and blank texts contain nothing
-    and are contained in nothing. Items with the same words share one search
+    and are contained in nothing. An item shorter than one shingle is found only
+    in documents that hold nothing else. Items with the same words share one search
     and are each reported; repeated rows are reported once.
     """
     spark = docs.sparkSession

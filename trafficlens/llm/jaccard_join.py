@@ -159,7 +159,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     own included. A text shorter than one shingle counts as a single shingle;
     null and blank texts have none and are linked with nothing. Rows repeating
     an id or a text each get their row; ids must be integers, and a row whose
-    id is null has a null component. Other columns are not read.
+    id is null has a null component. An id is expected to stand for one text:
+    where it has several, which of their links count is open. Other columns are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
