@@ -10,8 +10,9 @@ import os
 import pytest
 
 from trafficlens.schemas import ACCESS
-from trafficlens.streaming import counts, hourly, ingest
+from trafficlens.streaming import alerts, counts, hourly, ingest
 from trafficlens.streaming.runs import await_all
+from trafficlens.streaming.totals import RunningTotals
 
 P = "http://www.learnsite.test/"
 
@@ -114,3 +115,58 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch, horizon):
     got = sorted((r["log_id"], r["day"], r["city"], r["cms_id"]) for r in ingest.read_ingested(spark, table).collect())
     assert got == [(1, "20170510", "Here", 1), (3, "20170511", "Here", 5)]
     assert [r["reason"] for r in spark.read.parquet(rejects).collect()] == ["tokens"]
+
+
+def test_running_totals_keep_few_folders(spark, scratch):
+    changes = lambda n: spark.createDataFrame([(n % 3, n), (None, n)], "key int, total bigint")
+    totals = RunningTotals(spark, scratch, ["key"], "key int, total bigint", merge_after=3)
+    for n in range(20):
+        totals.write(changes(n), n)
+        totals.write(changes(n), n)  # a batch that is run again
+        expected = {key: max(i for i in range(n + 1) if i % 3 == key) for key in range(min(n + 1, 3))} | {None: n}
+        assert dict(map(tuple, totals.read().collect())) == expected
+        assert len(os.listdir(scratch)) <= 8
+    before = {key: max(i for i in range(19) if i % 3 == key) for key in range(3)} | {None: 18}
+    assert dict(map(tuple, totals.read(before=19).collect())) == before
+
+
+def test_running_totals_leave_folders_of_earlier_runs(spark, scratch):
+    schema = "key int, total bigint"
+    spark.createDataFrame([(1, 5)], schema).write.parquet(f"{scratch}/batch_id=0")
+    totals = RunningTotals(spark, scratch, ["key"], schema, merge_after=2)
+    for n in range(1, 8):
+        totals.write(spark.createDataFrame([(2, n)], schema), n)
+    assert dict(map(tuple, totals.read().collect())) == {1: 5, 2: 7}
+    assert f"{scratch}/batch_id=0" in totals.outdated()
+
+
+def test_error_alerts_are_raised_once(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    start = dt.datetime(2017, 5, 10, 23, 55)
+
+    def lines(first_id, ok, errors, server="edge-01", at=start):
+        """Lines of one server, some of them errors."""
+        made = [_raw_line(at + dt.timedelta(minutes=4, seconds=59)).replace('" 200 ', f'" {status} ')
+                for status in ["200"] * ok + ["503"] * errors]
+        return [(first_id + i, f"{server}/access_20170510.log", line) for i, line in enumerate(made)]
+
+    calm = lines(100, 9, 3, "edge-02")
+    later = start + dt.timedelta(minutes=5)
+    arriving = [
+        lines(0, 6, 3) + calm + lines(200, 0, 9, at=later),  # nine lines are too few, a quarter is no alert
+        lines(0, 6, 3) + lines(9, 0, 1) + [(900, "edge-01/x.log", "cut short"), (901, None, _raw_line(start))],
+        lines(10, 20, 0) + lines(300, 1, 0, at=later),  # the first alert no longer holds
+        lines(30, 0, 20) + calm,  # it holds again, but was raised before
+    ]
+    run = lambda: await_all(alerts.run_error_alerts(spark, src, out, ckpt, files_per_batch=1))
+    for i, rows in enumerate(arriving):
+        _drop_file(spark, spark.createDataFrame(rows, ingest.RAW_LOG), src, i)
+        if i != 1:
+            run()
+    run()
+    got = {(r["server"], r["interval_start"]): (r["lines"], r["errors"], r["alert"])
+           for r in alerts.read_error_rates(spark, out).collect()}
+    assert got == {("edge-01", start): (50, 24, True), ("edge-01", later): (10, 9, True),
+                   ("edge-02", start): (12, 3, False), (None, start): (1, 0, False)}
+    raised = sorted(map(tuple, alerts.read_alerts(spark, out).drop("batch_id").collect()))
+    assert raised == [("edge-01", start, 10, 4), ("edge-01", later, 10, 9)]

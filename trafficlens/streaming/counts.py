@@ -2,18 +2,17 @@
 access rows.
 
 The counts live in Spark's streaming state (in the checkpoint). Every
-micro-batch's changed counts are written to ``<sink>/batch_id=<n>``,
-replacing that folder if the batch is re-run after a failure, so the sink is
-idempotent. The current value of a key is its row from the latest batch.
+micro-batch writes out the counts it changed (see :mod:`trafficlens.streaming.totals`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.plans.reports import city_top
 from trafficlens.schemas import ACCESS
+from trafficlens.streaming.totals import RunningTotals
 
 
 def access_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,14 +24,12 @@ def access_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     return reader.parquet(source_dir)
 
 
-def _write_changes(sink_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
-    return write
+VIEWS = (["day", "cms_id"], "day string, cms_id bigint, times bigint")
+CITY_VIEWS = (["day", "city", "cms_id"], "day string, city string, cms_id bigint, times bigint")
 
 
-def _start(counts: DataFrame, sink_dir: str, checkpoint_dir: str, until_caught_up: bool):
-    w = (counts.writeStream.outputMode("update").foreachBatch(_write_changes(sink_dir))
+def _start(counts: DataFrame, totals: RunningTotals, checkpoint_dir: str, until_caught_up: bool):
+    w = (counts.writeStream.outputMode("update").foreachBatch(totals.write)
          .option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if until_caught_up else w.trigger(processingTime="1 minute")
     return w.start()
@@ -45,7 +42,7 @@ def run_daily_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
     rows = access_stream(spark, source_dir, files_per_batch)
     counts = (rows.where(F.col("cms_type") == F.lit("video"))
               .groupBy("day", "cms_id").agg(F.count(F.lit(1)).alias("times")))
-    return _start(counts, sink_dir, checkpoint_dir, until_caught_up)
+    return _start(counts, RunningTotals(spark, sink_dir, *VIEWS), checkpoint_dir, until_caught_up)
 
 
 def run_city_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
@@ -55,23 +52,13 @@ def run_city_video_views(spark: SparkSession, source_dir: str, sink_dir: str,
     rows = access_stream(spark, source_dir, files_per_batch)
     counts = (rows.where(F.col("cms_type") == F.lit("video"))
               .groupBy("day", "city", "cms_id").agg(F.count(F.lit(1)).alias("times")))
-    return _start(counts, sink_dir, checkpoint_dir, until_caught_up)
-
-
-def latest_values(spark: SparkSession, sink_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row of each key across the per-batch change folders."""
-    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink_dir)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (changes.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-            .drop("_r", "batch_id"))
+    return _start(counts, RunningTotals(spark, sink_dir, *CITY_VIEWS), checkpoint_dir, until_caught_up)
 
 
 def read_daily_video_views(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_values(spark, sink_dir, ["day", "cms_id"],
-                         "day string, cms_id bigint, times bigint")
+    return RunningTotals(spark, sink_dir, *VIEWS).read()
 
 
 def read_city_top_videos(spark: SparkSession, sink_dir: str, n: int = 3) -> DataFrame:
-    counts = latest_values(spark, sink_dir, ["day", "city", "cms_id"],
-                           "day string, city string, cms_id bigint, times bigint")
+    counts = RunningTotals(spark, sink_dir, *CITY_VIEWS).read()
     return city_top(counts, n).select("day", "city", "cms_id", "times", "times_rank")

@@ -15,8 +15,9 @@ folder, one small table per batch id holding three kinds of rows:
   dropped anyway), so each line counts once with bounded state.
 
 Hours that end at or before the next watermark are final: they are written
-to ``<out>/batch_id=<n>`` and leave the state. Every write replaces its
-batch's folder, so a batch re-run after a failure gives the same result.
+out (see :mod:`trafficlens.streaming.totals`) and leave the state. Every write
+replaces its batch's folder, so a batch re-run after a failure gives the same
+result. Of the states, the last few stay.
 """
 
 from __future__ import annotations
@@ -30,35 +31,40 @@ from pyspark.sql import functions as F
 from trafficlens.functions import logtime, weblog
 from trafficlens.functions.logtime import hour_start, local_time_to_timestamp
 from trafficlens.plans.weblog import raw_lines_to_access
+from trafficlens.session import discard, track
 from trafficlens.streaming.ingest import raw_stream
+from trafficlens.streaming.totals import CHANGES, RunningTotals, complete_folders
 
 WINDOWS = "window_start timestamp_ntz, views bigint"
 SEEN = "log_id bigint, t timestamp_ntz"
 STATE = "kind string, window_start timestamp_ntz, views bigint, log_id bigint, t timestamp_ntz"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+#: A batch starts from the state before it; older ones stay a little for readers.
+KEPT_STATES = 3
 
 
 def _ntz(value: dt.datetime) -> F.Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def _final_hours(spark: SparkSession, out_dir: str) -> RunningTotals:
+    return RunningTotals(spark, out_dir, ["window_start"], WINDOWS)
+
+
 class HourlyWatermarkCounter:
     """``foreachBatch`` function holding the watermark rule (see module doc)."""
 
     def __init__(self, state_dir: str, out_dir: str, delay: dt.timedelta = dt.timedelta(hours=24)):
         self.state_dir = state_dir.rstrip("/")
-        self.out_dir = out_dir.rstrip("/")
+        self.out_dir = out_dir
         self.delay = delay
 
     def _state(self, spark: SparkSession, batch_id: int):
         base = f"{self.state_dir}/batch_id={batch_id}"
         if batch_id < 0:
             return None, spark.createDataFrame([], WINDOWS), spark.createDataFrame([], SEEN)
-        if not _exists(spark, f"{base}/_SUCCESS"):
+        if batch_id not in complete_folders(spark, self.state_dir, CHANGES):
             raise FileNotFoundError(f"the counts up to batch {batch_id} are missing: no complete state in {base}")
         state = spark.read.schema(STATE).parquet(base)
         max_t = state.where(F.col("kind") == "m").agg(F.max("t")).first()[0]
@@ -92,7 +98,7 @@ class HourlyWatermarkCounter:
                 final = merged.where(ends <= next_wm)
                 open_windows = merged.where(ends > next_wm)
                 keep_seen = seen_all.where(F.col("t") >= next_wm)
-            final.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+            _final_hours(spark, self.out_dir).write(final, batch_id)
             none_ts = F.lit(None).cast("timestamp_ntz")
             none_long = F.lit(None).cast("bigint")
             meta = spark.createDataFrame([(new_max,)], "t timestamp_ntz")
@@ -102,7 +108,8 @@ class HourlyWatermarkCounter:
                                                    none_long.alias("views"), "log_id", "t"))
                      .unionByName(meta.select(F.lit("m").alias("kind"), none_ts.alias("window_start"),
                                               none_long.alias("views"), none_long.alias("log_id"), "t")))
-            state.write.mode("overwrite").parquet(f"{self.state_dir}/batch_id={batch_id}")
+            state.write.mode("overwrite").parquet(track(f"{self.state_dir}/batch_id={batch_id}", lasting=True))
+            discard(spark, f"{self.state_dir}/batch_id={batch_id - KEPT_STATES}")
         finally:
             if merged is not None:
                 merged.unpersist()
@@ -130,28 +137,13 @@ def run_hourly_video_views(spark: SparkSession, source_dir: str, ranges: DataFra
     return w.start()
 
 
-def _latest_state_batch(spark: SparkSession, state_dir: str) -> int | None:
-    """Id of the newest complete state folder ``batch_id=<n>``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
-
-
 def read_hourly_video_views(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Final hours written so far plus the hours still open in the newest
     state."""
-    state_dir = f"{checkpoint_dir}/state"
-    final = (spark.read.schema(f"{WINDOWS}, batch_id bigint").parquet(out_dir).drop("batch_id")
-             if _exists(spark, out_dir) else spark.createDataFrame([], WINDOWS))
-    newest = _latest_state_batch(spark, state_dir) if _exists(spark, state_dir) else None
-    if newest is None:
+    final = _final_hours(spark, out_dir).read()
+    states = complete_folders(spark, f"{checkpoint_dir}/state", CHANGES)
+    if not states:
         return final
-    open_windows = (spark.read.schema(STATE).parquet(f"{state_dir}/batch_id={newest}")
+    open_windows = (spark.read.schema(STATE).parquet(f"{checkpoint_dir}/state/batch_id={states[-1]}")
                     .where(F.col("kind") == "w").select("window_start", "views"))
     return final.unionByName(open_windows)

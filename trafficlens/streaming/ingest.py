@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from trafficlens.functions import logtime, weblog
 from trafficlens.plans.weblog import raw_lines_to_access
 from trafficlens.schemas import ACCESS
+from trafficlens.streaming.runs import state_on_disk
 
 RAW_LOG = T.StructType([
     T.StructField("log_id", T.LongType()),
@@ -48,7 +49,7 @@ def run_access_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, t
     (``availableNow``); otherwise they keep running.
 
     By default every ingested log id stays in the de-duplication state, which
-    is exact but grows with the table. Given ``redelivery_horizon`` (for
+    is exact but grows with the table (on the executors' disks). Given ``redelivery_horizon`` (for
     example ``"3 days"``), a re-delivery is only recognised within that span
     of collection days, and older ids leave the state.
     """
@@ -72,7 +73,8 @@ def run_access_ingest(spark: SparkSession, source_dir: str, ranges: DataFrame, t
         w = w.trigger(availableNow=True) if until_caught_up else w.trigger(processingTime="1 minute")
         return w.start(path)
 
-    return start(access, table_path, "access", "day"), start(rejects, rejects_path, "rejects")
+    with state_on_disk(spark):
+        return start(access, table_path, "access", "day"), start(rejects, rejects_path, "rejects")
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
