@@ -8,11 +8,11 @@ from trafficlens.plans import (analytics, audience, geo, intake, jobs, nightly,
                                traffic, visits, weblog)
 
 QUERIES = {
-    "format_access_log": weblog.format_access_log,
-    "clean_access_log": weblog.clean_access_log,
+    "format_access_log": jobs.format_access_log,
+    "clean_access_log": jobs.clean_access_log,
     "clean_reject_counts": weblog.clean_reject_counts_query,
     "rejected_url_hosts": weblog.rejected_url_hosts_query,
-    "raw_log_to_access_table": weblog.raw_log_to_access_table,
+    "raw_log_to_access_table": jobs.raw_log_to_access_table,
     "raw_log_city_top_videos": rawlog.raw_log_city_top_videos,
     "dedupe_redelivered_lines": rawlog.dedupe_redelivered_lines,
     "late_arrival_days": rawlog.late_arrival_days,

@@ -31,7 +31,9 @@ def test_city_top_limits_groups_before_the_shuffle(spark, data_root):
 
 def test_parsing_stays_in_the_jvm(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
-    for df in (weblog.raw_log_to_access_table(spark, base), rawlog.raw_log_city_top_videos(spark, base),
+    access, _ = weblog.raw_lines_to_access(spark.read.parquet(f"{base}/access_log.parquet"),
+                                           spark.read.parquet(f"{base}/ip_ranges.parquet"))
+    for df in (access, rawlog.raw_log_city_top_videos(spark, base),
                traffic.daily_unique_visitors(spark, base)):
         p = plan(df)
         assert "EvalPython" not in p and "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p

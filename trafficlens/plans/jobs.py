@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions import logtime, weblog
 from trafficlens.plans.publish import JdbcReportTarget, ParquetReportTarget
 from trafficlens.plans.reports import CITY_TOP_N, DEFAULT_DAY, check_day, city_top, video_rows
-from trafficlens.schemas import ACCESS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
+from trafficlens.schemas import ACCESS, ACCESS_COLUMNS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
 from trafficlens.session import CLUSTER_CONF, build_session, scratch_path
 from trafficlens.sinks.files import write_by_day, write_json_lines, write_one_file_per_day
 from trafficlens.sources.files import access_table
@@ -94,6 +94,27 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_pa
     write_by_day(access, output_path, replace_days_only, files_per_day)
 
 
+def format_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the format job over ``access_log``; the lines in the text files it wrote."""
+    out = scratch_path(spark, "formatted")
+    run_format(spark, table_path(base_dir, "access_log"), f"{out}/lines", f"{out}/rejects")
+    return spark.read.option("lineSep", "\n").text(f"{out}/lines").select(F.col("value").alias("line"))
+
+
+def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the clean job over ``formatted_log``; the access table it wrote."""
+    out = scratch_path(spark, "cleaned")
+    run_clean(spark, table_path(base_dir, "formatted_log"), f"{out}/access", table_path(base_dir, "ip_ranges"), f"{out}/rejects")
+    return access_table(spark, f"{out}/access").select(*ACCESS_COLUMNS)
+
+
+def raw_log_to_access_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the ingest job over ``access_log``; the access table it wrote."""
+    out = scratch_path(spark, "ingested")
+    run_ingest(spark, table_path(base_dir, "access_log"), f"{out}/access", table_path(base_dir, "ip_ranges"), f"{out}/rejects")
+    return access_table(spark, f"{out}/access").select(*ACCESS_COLUMNS)
+
+
 # Daily reports --------------------------------------------------------------
 
 def publish_days(access: DataFrame, days: list[str], target, city_top_n: int = CITY_TOP_N) -> dict[str, int]:

@@ -173,29 +173,9 @@ def rejected_url_hosts(lines: DataFrame, line_col: str = "line",
 
 # Queries over stored tables -------------------------------------------------
 
-def format_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Formatted lines for every usable raw line of ``access_log``."""
-    accepted, _ = format_lines(read_table(spark, base_dir, "access_log"))
-    return accepted
-
-
-def clean_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Access rows for every accepted line of ``formatted_log``."""
-    access, _ = clean_lines(read_table(spark, base_dir, "formatted_log"),
-                            read_table(spark, base_dir, "ip_ranges"))
-    return access
-
-
 def clean_reject_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_reject_counts(read_table(spark, base_dir, "formatted_log"))
 
 
-def raw_log_to_access_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Access rows for every raw line of ``access_log`` passing both stages."""
-    access, _ = raw_lines_to_access(read_table(spark, base_dir, "access_log"),
-                                    read_table(spark, base_dir, "ip_ranges"))
-    return access
-
-
 def rejected_url_hosts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_url_hosts(read_table(spark, base_dir, "formatted_log"))

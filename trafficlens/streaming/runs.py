@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A micro-batch then stores only what it changed in the state, not all its files.
+CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @contextmanager
@@ -21,10 +23,12 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
         return
     spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(CHANGES_ONLY, "true")
     try:
         yield
     finally:
         spark.conf.unset(STATE_STORE)
+        spark.conf.unset(CHANGES_ONLY)
 
 
 def await_all(*queries) -> None:
