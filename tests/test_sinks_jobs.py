@@ -198,6 +198,30 @@ def test_format_job_writes_lines_and_refuses_existing_output(spark, scratch, dat
     assert not os.path.exists(os.path.join(scratch, "other_rejects"))
 
 
+def bytes_read(spark):
+    """What this process has read through the local file system so far."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(s.getBytesRead() for s in found if s.getScheme() == "file")
+
+
+@pytest.mark.parametrize("job", ["format", "ingest"])
+def test_log_jobs_read_their_input_once(spark, scratch, data_root, job):
+    base = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(f"{base}/access_log.parquet").select("line")
+    lines.crossJoin(spark.range(30)).select("line").write.text(f"{scratch}/raw")
+    size = sum(os.path.getsize(f"{scratch}/raw/{f}") for f in os.listdir(f"{scratch}/raw") if f.endswith(".txt"))
+    ranges = f"{base}/ip_ranges.parquet"
+    jobs.run_ingest(spark, f"{base}/access_log.parquet", f"{scratch}/first", ranges, f"{scratch}/first_rejects")
+    before = bytes_read(spark)
+    if job == "format":
+        jobs.run_format(spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/rejects")
+    else:
+        jobs.run_ingest(spark, f"{scratch}/raw", f"{scratch}/out", ranges, f"{scratch}/rejects")
+    assert size > 5_000_000 and size <= bytes_read(spark) - before < 1.6 * size
+    written = spark.read.text(f"{scratch}/out") if job == "format" else access_table(spark, f"{scratch}/out")
+    assert written.count() + spark.read.parquet(f"{scratch}/rejects").count() == lines.count() * 30
+
+
 def test_ingest_job_writes_days(spark, scratch, data_root):
     base = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "access")

@@ -16,6 +16,7 @@ import argparse
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import logtime, weblog
+from trafficlens.operators.iprange import flatten_ranges
 from trafficlens.plans.publish import JdbcReportTarget, ParquetReportTarget
 from trafficlens.plans.reports import CITY_TOP_N, DEFAULT_DAY, check_day, city_top, video_rows
 from trafficlens.schemas import ACCESS, ACCESS_COLUMNS, CITY_TABLE, TRAFFIC_TABLE, VIEWS_TABLE
@@ -59,14 +61,35 @@ def _run_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def parsed_once(parsed: DataFrame):
+    """``parsed`` kept on the executors' disks while its outputs are written, so that the
+    input is read and parsed once for all of them. What a lost executor held is parsed again."""
+    parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
+
+
 def run_format(spark: SparkSession, input_path: str, output_path: str, rejects_path: str,
                zone: str = logtime.DEFAULT_ZONE) -> None:
     """Raw server lines → headerless TSV at ``output_path`` and rejected
     lines with reasons at ``rejects_path``; neither may exist yet."""
     _require_absent(spark, output_path, rejects_path)
-    accepted, rejects = weblog_plan.format_lines(_lines(spark, input_path), zone=zone)
-    rejects.write.mode("errorifexists").parquet(rejects_path)
-    accepted.write.mode("errorifexists").text(output_path)
+    with parsed_once(weblog_plan.parse_for_format(_lines(spark, input_path), zone=zone)) as parsed:
+        weblog_plan.set_aside(parsed).write.mode("errorifexists").parquet(rejects_path)
+        weblog_plan.formatted_lines(parsed).write.mode("errorifexists").text(output_path)
+
+
+def _write_access(parsed: DataFrame, ranges_path: str, output_path: str, rejects_path: str,
+                  replace_days_only: bool, files_per_day: int | None) -> None:
+    """Write parsed lines to the access table, and those set aside to a new folder below ``rejects_path``."""
+    blocks = flatten_ranges(parsed.sparkSession.read.parquet(ranges_path))
+    with parsed_once(parsed):
+        access, rejects = weblog_plan.split_parsed(parsed, blocks)
+        rejects.write.mode("errorifexists").parquet(f"{rejects_path}/run={_run_name()}")
+        write_by_day(access, output_path, replace_days_only, files_per_day)
 
 
 def run_clean(spark: SparkSession, input_path: str, output_path: str, ranges_path: str,
@@ -75,10 +98,8 @@ def run_clean(spark: SparkSession, input_path: str, output_path: str, ranges_pat
     """TSV lines → the day-partitioned access table. The whole table is
     replaced unless ``replace_days_only``; each run adds its rejects to
     ``rejects_path`` as a folder of its own, read back as column ``run``."""
-    access, rejects = weblog_plan.clean_lines(_lines(spark, input_path),
-                                              spark.read.parquet(ranges_path), prefix=prefix)
-    rejects.write.mode("errorifexists").parquet(f"{rejects_path}/run={_run_name()}")
-    write_by_day(access, output_path, replace_days_only, files_per_day)
+    _write_access(weblog_plan.parse_formatted_lines(_lines(spark, input_path), prefix=prefix),
+                  ranges_path, output_path, rejects_path, replace_days_only, files_per_day)
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_path: str,
@@ -88,10 +109,8 @@ def run_ingest(spark: SparkSession, input_path: str, output_path: str, ranges_pa
     """Raw server lines → the day-partitioned access table in one job;
     each run adds its rejects (with stage and reason) to ``rejects_path`` as a
     folder of its own, read back as column ``run``."""
-    access, rejects = weblog_plan.raw_lines_to_access(
-        _lines(spark, input_path), spark.read.parquet(ranges_path), zone=zone, prefix=prefix)
-    rejects.write.mode("errorifexists").parquet(f"{rejects_path}/run={_run_name()}")
-    write_by_day(access, output_path, replace_days_only, files_per_day)
+    _write_access(weblog_plan.parse_raw_lines(_lines(spark, input_path), zone=zone, prefix=prefix).drop("formatted"),
+                  ranges_path, output_path, rejects_path, replace_days_only, files_per_day)
 
 
 def format_access_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,16 +78,48 @@ def clean_rules(df: DataFrame, line_col: str = "line",
     }).drop("_parts", "_n", "_tail", "_segs")
 
 
+def _rejected(reason: F.Column, line_col: str, stage: F.Column) -> dict[str, F.Column]:
+    """What is kept of a line set aside; NULL for all others."""
+    bad = reason.isNotNull()
+    return {"reject_stage": F.when(bad, stage), "reject_reason": reason, "rejected_line": F.when(bad, F.col(line_col))}
+
+
+_REJECTED = ["reject_stage", "reject_reason", "rejected_line"]
+
+
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """The rejected lines among parsed ones: ``(stage, reason, line)``."""
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        F.col("reject_stage").alias("stage"), F.col("reject_reason").alias("reason"), F.col("rejected_line").alias("line"))
+
+
+def parse_for_format(lines: DataFrame, line_col: str = "line", zone: str = logtime.DEFAULT_ZONE) -> DataFrame:
+    """One row per raw server line: the formatted line, or why it has none."""
+    parsed = format_rules(lines.select(F.col(line_col).alias("_raw")), "_raw", zone)
+    parsed = parsed.withColumns(_rejected(F.col("format_reason"), "_raw", F.lit("format")))
+    return computed_once(parsed, ["formatted", *_REJECTED])
+
+
+def formatted_lines(parsed: DataFrame) -> DataFrame:
+    """The accepted lines of :func:`parse_for_format` as ``[line]``."""
+    return parsed.where(F.col("reject_reason").isNull()).select(F.col("formatted").alias("line"))
+
+
 def format_lines(lines: DataFrame, line_col: str = "line",
                  zone: str = logtime.DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
     """Raw server lines → (formatted lines ``[line]``, rejects)."""
-    parsed = format_rules(lines.select(F.col(line_col).alias("_raw")), "_raw", zone)
-    parsed = computed_once(parsed, ["_raw", "formatted", "format_reason"])
-    accepted = parsed.where(F.col("format_reason").isNull()).select(F.col("formatted").alias("line"))
-    rejects = parsed.where(F.col("format_reason").isNotNull()).select(
-        F.lit("format").alias("stage"), F.col("format_reason").alias("reason"),
-        F.col("_raw").alias("line"))
-    return accepted, rejects
+    parsed = parse_for_format(lines, line_col, zone)
+    return formatted_lines(parsed), set_aside(parsed)
+
+
+def parse_formatted_lines(lines: DataFrame, line_col: str = "line", prefix: str = weblog.DEFAULT_SITE_PREFIX,
+                          keep: list[str] | None = None) -> DataFrame:
+    """One row per formatted line: the columns in ``keep`` and the access columns
+    without the city, or why it has none."""
+    keep = keep or []
+    parsed = clean_rules(lines.select(F.col(line_col).alias("_tsv"), *keep), "_tsv", prefix)
+    parsed = parsed.withColumns(_rejected(F.col("clean_reason"), "_tsv", F.lit("clean")))
+    return computed_once(parsed, [*keep, *_PARSED, *_REJECTED])
 
 
 def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
@@ -98,15 +130,7 @@ def clean_lines(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
     ``keep`` names extra input columns carried into the access rows (a log
     id, for instance) ahead of the eight access columns.
     """
-    keep = keep or []
-    parsed = clean_rules(lines.select(F.col(line_col).alias("_tsv"), *keep), "_tsv", prefix)
-    parsed = computed_once(parsed, ["_tsv", *keep, *_PARSED, "clean_reason"])
-    good = parsed.where(F.col("clean_reason").isNull())
-    access = lookup_city(good, flatten_ranges(ranges)).select(*keep, *ACCESS_COLUMNS)
-    rejects = parsed.where(F.col("clean_reason").isNotNull()).select(
-        F.lit("clean").alias("stage"), F.col("clean_reason").alias("reason"),
-        F.col("_tsv").alias("line"))
-    return access, rejects
+    return split_parsed(parse_formatted_lines(lines, line_col, prefix, keep), flatten_ranges(ranges), keep)
 
 
 def parse_raw_lines(lines: DataFrame, line_col: str = "line", zone: str = logtime.DEFAULT_ZONE,
@@ -116,25 +140,19 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line", zone: str = logtim
     rejected lines the stage, the reason and the raw line (else NULL)."""
     keep = keep or []
     fmt = format_rules(lines.select(F.col(line_col).alias("_raw"), *keep), "_raw", zone)
-    reason = F.coalesce("format_reason", "clean_reason")
-    parsed = clean_rules(fmt, "formatted", prefix).withColumns({
-        "reject_stage": F.when(F.col("format_reason").isNotNull(), F.lit("format"))
-                         .when(F.col("clean_reason").isNotNull(), F.lit("clean")),
-        "reject_reason": reason,
-        "rejected_line": F.when(reason.isNotNull(), F.col("_raw"))})
-    return computed_once(parsed, [*keep, "formatted", *_PARSED, "reject_stage", "reject_reason", "rejected_line"])
+    stage = F.when(F.col("format_reason").isNotNull(), "format").otherwise("clean")
+    parsed = clean_rules(fmt, "formatted", prefix).withColumns(
+        _rejected(F.coalesce("format_reason", "clean_reason"), "_raw", stage))
+    return computed_once(parsed, [*keep, "formatted", *_PARSED, *_REJECTED])
 
 
 def split_parsed(parsed: DataFrame, blocks: DataFrame, keep: list[str] | None = None
                  ) -> tuple[DataFrame, DataFrame]:
-    """Rows of :func:`parse_raw_lines` → (access rows with their city from the
-    flattened ranges ``blocks``, rejects)."""
+    """Rows of :func:`parse_raw_lines` or :func:`parse_formatted_lines` → (access rows
+    with their city from the flattened ranges ``blocks``, rejects)."""
     good = parsed.where(F.col("reject_reason").isNull()).select(*(keep or []), *_PARSED)
     access = lookup_city(good, blocks).select(*(keep or []), *ACCESS_COLUMNS)
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        F.col("reject_stage").alias("stage"), F.col("reject_reason").alias("reason"),
-        F.col("rejected_line").alias("line"))
-    return access, rejects
+    return access, set_aside(parsed)
 
 
 def raw_lines_to_access(lines: DataFrame, ranges: DataFrame, line_col: str = "line",
