@@ -105,3 +105,29 @@ def test_following_a_range_change_rewrites_only_days_with_changed_addresses(spar
     after = table._current(spark)[1]
     assert after["20170502"] == before["20170502"] and after["20170501"] != before["20170501"]
     assert upkeep.refresh_cities(spark, table, new) == []
+
+
+def test_days_known_to_follow_ranges_are_searched_only_for_changes(spark, scratch):
+    table, record = stored(spark, scratch), upkeep.CityRecord(f"{scratch}/cities")
+    schema, ten = "ip_start long, ip_end long, city string", 10 << 24
+    old = spark.createDataFrame([(ten, ten + 65535, "Lund")], schema)
+    new = spark.createDataFrame([(ten, ten + 65535, "Lund"), (ten + 256, ten + 511, "Umeå")], schema)
+    cities = lambda day: {r.city: r.rows for r in table.read(spark).where(F.col("day") == day).groupBy("city").agg(
+        F.count("*").alias("rows")).collect()}
+    assert upkeep.refresh_cities(spark, table, old, record) == []
+    assert record.following(spark, table)[1] == ["20170501", "20170502"]
+
+    # A day replaced since, here with cities that follow nothing, is searched in full.
+    table.replace(table.read(spark).where("day = '20170502'").withColumn("city", F.lit("Oslo")), ["20170502"])
+    assert record.following(spark, table)[1] == ["20170501"]
+    assert upkeep.refresh_cities(spark, table, new, record) == ["20170501", "20170502"]
+    assert cities("20170501") == cities("20170502") == {"Lund": 3984, "Umeå": 16}
+    assert len(record.ranges.parts(spark)) == len(record.days.parts(spark)) == 1
+
+    # A day recorded as following the ranges is not searched for other cities.
+    table.replace(table.read(spark).where("day = '20170502'").withColumn("city", F.lit("Oslo")), ["20170502"])
+    record.update(spark, table.versions(spark), new)
+    assert upkeep.refresh_cities(spark, table, new, record) == []
+    assert upkeep.refresh_cities(spark, table, old, record) == ["20170501", "20170502"]
+    assert cities("20170501") == {"Lund": 4000} and cities("20170502") == {"Oslo": 3984, "Lund": 16}
+    assert upkeep.refresh_cities(spark, table, old) == ["20170502"]

@@ -6,10 +6,12 @@ replaces them all at once.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlens.functions.ipv4 import ipv4_to_long
 from trafficlens.operators.iprange import flatten_ranges, in_range, lookup_city, range_changes
@@ -23,6 +25,10 @@ LOOKUP_OPTIONS = {"parquet.bloom.filter.enabled#cms_id": "true", "parquet.bloom.
                   "parquet.block.size": str(32 << 20)}
 DAY = 24 * 3600
 
+RANGES_FOLLOWED = T.StructType([T.StructField("ip_start", T.LongType()), T.StructField("ip_end", T.LongType()),
+                                T.StructField("city", T.StringType()), T.StructField("name", T.StringType())])
+DAYS_FOLLOWING = T.StructType([T.StructField(c, T.StringType()) for c in ("day", "stored_as", "name")])
+
 
 def access_store(root: str) -> VersionedTable:
     """The access table below ``root``, laid out for looking up single videos."""
@@ -79,14 +85,60 @@ def anonymize_before(spark: SparkSession, access: VersionedTable, cutoff: str) -
     return days
 
 
-def refresh_cities(spark: SparkSession, access: VersionedTable, ranges: DataFrame) -> list[str]:
-    """Set the city of every row of the stored ``access`` table anew from its
-    address and rewrite the days in which one changed; returns these days."""
-    located = lookup_city(access.read(spark).withColumnRenamed("city", "_before"), flatten_ranges(ranges))
+class CityRecord:
+    """Which ranges the cities of the stored days follow, kept below ``root``: one range
+    table, and the version of each day that was brought in line with it.
+
+    A day that was replaced since, by whichever job, has another version and so counts as unknown.
+    """
+
+    def __init__(self, root: str):
+        self.ranges = VersionedTable(f"{root}/ranges", RANGES_FOLLOWED, "name")
+        self.days = VersionedTable(f"{root}/days", DAYS_FOLLOWING, "name")
+
+    def following(self, spark: SparkSession, access: VersionedTable) -> tuple[DataFrame | None, list[str]]:
+        """The recorded ranges (None without a record) and the days of ``access`` that still follow them."""
+        names = self.days.parts(spark)
+        if not names:
+            return None, []
+        now = access.versions(spark)
+        days = sorted(row.day for row in self.days.read(spark).collect() if now.get(row.day) == row.stored_as)
+        return self.ranges.read(spark).where(F.col("name").isin(*names)).drop("name"), days
+
+    def update(self, spark: SparkSession, versions: dict[str, str], blocks: DataFrame) -> None:
+        """Record that these ``versions`` of the days follow ``blocks``. The ranges are stored
+        first, so a run that breaks off leaves the earlier record in force."""
+        name, before = uuid.uuid4().hex, self.ranges.parts(spark)
+        self.ranges.replace(blocks.select("*", F.lit(name).alias("name")), [name])
+        rows = [(day, version, name) for day, version in versions.items()]
+        self.days.replace(spark.createDataFrame(rows, DAYS_FOLLOWING).coalesce(1), [name, *self.days.parts(spark)])
+        self.ranges.replace(self.ranges.read(spark).limit(0), sorted(before))
+
+
+def refresh_cities(spark: SparkSession, access: VersionedTable, ranges: DataFrame,
+                   record: CityRecord | None = None) -> list[str]:
+    """Make the city of every row of the stored ``access`` table follow ``ranges`` and
+    rewrite the days in which one changed; returns these days.
+
+    Without a ``record``, every row's address is looked up. With one, days that are known
+    to follow an earlier range table are searched only for addresses whose city
+    differs between the two tables, and the record is brought up to date.
+    """
+    blocks, versions = flatten_ranges(ranges), access.versions(spark)
+    rows = access.read(spark)
+    earlier, known = record.following(spark, access) if record else (None, [])
+    located = lookup_city(rows.where(~F.col("day").isin(known)).withColumnRenamed("city", "_before"), blocks)
+    if known:
+        moved = in_range(rows.where(F.col("day").isin(known)), range_changes(earlier, ranges), "new_city")
+        located = located.unionByName(moved.withColumnRenamed("city", "_before").withColumn(
+            "city", F.coalesce("new_city", "_before")).drop("new_city"))
     changed = sorted(row.day for row in located.where(~F.col("_before").eqNullSafe(F.col("city")))
                      .select("day").distinct().collect())
     if changed:
-        access.replace(located.where(F.col("day").isin(changed)).select(*ACCESS_COLUMNS).hint("rebalance", "day"), changed)
+        corrected = located.where(F.col("day").isin(changed)).select(*ACCESS_COLUMNS)
+        versions |= dict.fromkeys(changed, access.replace(corrected.hint("rebalance", "day"), changed))
+    if record:
+        record.update(spark, versions, blocks)
     return changed
 
 

@@ -74,9 +74,13 @@ class VersionedTable:
         """Values of the key that have rows."""
         return set(self._current(spark)[1])
 
-    def replace(self, df: DataFrame, parts: list[str]) -> None:
+    def versions(self, spark: SparkSession) -> dict[str, str]:
+        """The version of each part, which changes whenever the part is replaced."""
+        return self._current(spark)[1]
+
+    def replace(self, df: DataFrame, parts: list[str]) -> str:
         """Make the table hold exactly ``df``'s rows for ``parts``, and its
-        earlier rows for all others."""
+        earlier rows for all others; returns the new version of these parts."""
         spark = df.sparkSession
         number, versions = self._current(spark)
         token = uuid.uuid4().hex
@@ -91,6 +95,7 @@ class VersionedTable:
                 versions[part] = token
                 track(f"{written}/{self.key}={part}", lasting=True)
         self._publish(spark, number + 1, versions)
+        return token
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table (empty when nothing was published yet)."""
