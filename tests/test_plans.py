@@ -60,3 +60,10 @@ def test_distinct_visitors_is_two_plain_aggregations(spark, data_root):
     p = plan(traffic.daily_unique_visitors(spark, os.path.join(data_root, "sf0.001")))
     assert "count(distinct" not in p.lower()
     assert p.count("HashAggregate") >= 4
+
+
+def test_daily_counts_are_taken_from_one_scan(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    assert plan(traffic.day_over_day_views(spark, base)).count("FileScan") == 1
+    for query in (traffic.video_views_anomalies, traffic.video_views_anomalies_robust):
+        assert "access_facts" not in plan(query(spark, base))  # only the stored counts are read

@@ -76,16 +76,13 @@ def top_videos_overall(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 def day_over_day(views: DataFrame) -> DataFrame:
     """Add ``prev_views`` (hits on the previous calendar day, 0 if none) and
-    ``change`` to per-(day, cms_id) ``times``; an equi-join against the same
-    table shifted by one day."""
-    shifted = views.select(
-        F.date_format(F.date_add(F.to_date(F.try_to_timestamp("day", F.lit("yyyyMMdd"))), 1),
-                      "yyyyMMdd").alias("day"),
-        "cms_id", F.col("times").alias("prev_views"))
-    joined = views.join(shifted, ["day", "cms_id"], "left")
-    prev = F.coalesce("prev_views", F.lit(0).cast("bigint"))
-    return joined.select("day", "cms_id", F.col("times").alias("views"), prev.alias("prev_views"),
-                         (F.col("times") - prev).alias("change"))
+    ``change`` to per-(day, cms_id) ``times``. The window runs per video over its
+    daily rows; a day that is no date has no day before it."""
+    day = _day_number()
+    yesterday = F.sum("times").over(Window.partitionBy("cms_id").orderBy(day).rangeBetween(-1, -1))
+    prev = F.when(day.isNotNull(), F.coalesce(yesterday, F.lit(0))).otherwise(0).cast("bigint")
+    return views.select("day", "cms_id", F.col("times").alias("views"), prev.alias("prev_views")).withColumn(
+        "change", F.col("views") - F.col("prev_views"))
 
 
 def day_over_day_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +160,7 @@ def view_anomalies(views: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def video_views_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
+    return view_anomalies(materialize(daily_views(video_rows(_access(spark, base_dir)))))
 
 
 def _dated(views: DataFrame) -> DataFrame:
@@ -257,7 +254,7 @@ def robust_view_anomalies(views: DataFrame, threshold: float = 3.0) -> DataFrame
 
 
 def video_views_anomalies_robust(spark: SparkSession, base_dir: str) -> DataFrame:
-    return robust_view_anomalies(daily_views(video_rows(_access(spark, base_dir))))
+    return robust_view_anomalies(materialize(daily_views(video_rows(_access(spark, base_dir)))))
 
 
 def forecast_backtest(views: DataFrame, history_days: int | None = None) -> DataFrame:
