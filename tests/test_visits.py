@@ -1,6 +1,8 @@
-"""Taking in files twice, and search words against Python's own decoding."""
+"""Taking in files twice, subtotals of visitors, and search words against Python's own decoding."""
 
+import itertools
 import os
+import random
 import re
 from collections import Counter
 from urllib.parse import unquote_to_bytes
@@ -72,3 +74,21 @@ def test_odd_search_words(spark):
             "video/-4?kw=%E5%A4%A7", "video/1?kw=�", "video/1?kw=%ED%A0%80", "video/1?kw=%F0%9F%98%80"]
     lines = [(i, f'ip - - [t +0800] "GET / H" 200 5 host "{SITE}{url}" "agent"') for i, url in enumerate(urls)]
     assert len(check_words(spark, spark.createDataFrame(lines * 2, "log_id long, line string"), lines)) >= 6
+
+
+def test_cube_counts_each_address_once_without_copying_addresses(spark):
+    """Addresses in several cells, one without a city, and repeated rows."""
+    rng = random.Random(3)
+    rows = [(rng.choice("ab"), rng.choice(["video", "Video", ""]), rng.choice(["x", "y", None]), f"10.0.0.{rng.randint(1, 9)}", rng.randint(0, 5))
+            for _ in range(60)]
+    groups = {}
+    for *cell, ip, traffic in rows * 2:
+        for summed in itertools.product([True, False], repeat=3):
+            key = (*summed, *[None if s else value for s, value in zip(summed, cell)])
+            groups.setdefault(key, []).append((ip, traffic))
+    expected = {(*key, len(hits), sum(t for _, t in hits), len({ip for ip, _ in hits})) for key, hits in groups.items()}
+    cube = visits.traffic_cube(spark.createDataFrame(rows * 2, "day string, cms_type string, city string, ip string, traffic long"))
+    got = [tuple(r) for r in cube.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    copied = re.findall(r"Expand .*", cube._jdf.queryExecution().optimizedPlan().toString())
+    assert copied and not any("ip#" in line for line in copied)

@@ -22,15 +22,31 @@ def traffic_cube(access: DataFrame) -> DataFrame:
     every combination of day, content type and city and all their subtotals.
 
     A dimension that is summed over is NULL and flagged; a NULL city is a group
-    of its own. Rows are first added up per address, so only these sums are
-    copied into the eight groupings.
+    of its own. An address counts once in each group of a grouping: in the first
+    of its cells there. So only one number per grouping is added up for every
+    cell, and only the cells, not the addresses, are copied into the eight groupings.
     """
-    per_address = access.groupBy("day", "cms_type", "city", "ip").agg(
-        F.count(F.lit(1)).alias("hits"), F.sum("traffic").cast("bigint").alias("traffic"))
-    return per_address.cube("day", "cms_type", "city").agg(
-        *[(F.grouping(c) == 1).alias(name) for c, name in (("day", "all_days"), ("cms_type", "all_types"), ("city", "all_cities"))],
-        F.sum("hits").alias("hits"), F.sum("traffic").alias("traffic"), F.count_distinct("ip").alias("visitors")).select(
-        "all_days", "all_types", "all_cities", "day", "cms_type", "city", "hits", "traffic", "visitors")
+    dims = ["day", "cms_type", "city"]
+    rows = access.groupBy(*dims, "ip").agg(F.count(F.lit(1)).alias("hits"), F.sum("traffic").cast("bigint").alias("traffic"))
+    # Each order shows the first cells for its leading dimensions; these three have every set of dimensions.
+    firsts = {frozenset(dims): F.lit(True)}
+    for order in (["day", "cms_type", "city"], ["cms_type", "city", "day"], ["city", "day", "cms_type"]):
+        cells = Window.partitionBy("ip").orderBy(*order)
+        for n in range(len(order)):
+            same = F.lag(F.lit(True)).over(cells).isNotNull()
+            for c in order[:n]:
+                same &= F.col(c).eqNullSafe(F.lag(c).over(cells))
+            firsts.setdefault(frozenset(order[:n]), ~same)
+    names = {kept: "_".join(["first", *sorted(kept)]) for kept in firsts}
+    per_cell = rows.select(*dims, "hits", "traffic", *[first.alias(names[kept]) for kept, first in firsts.items()]).groupBy(*dims).agg(
+        F.sum("hits").alias("hits"), F.sum("traffic").alias("traffic"), *[F.count_if(name).alias(name) for name in names.values()])
+    summed = {"day": "all_days", "cms_type": "all_types", "city": "all_cities"}
+    cube = per_cell.cube(*dims).agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in summed.items()],
+        F.sum("hits").alias("hits"), F.sum("traffic").alias("traffic"), *[F.sum(name).alias(name) for name in names.values()])
+    visitors = F.coalesce(*[F.when(F.array(*[~F.col(summed[c]) for c in dims]) == F.array(*[F.lit(c in kept) for c in dims]), F.col(name))
+                            for kept, name in names.items()])
+    return cube.select(*summed.values(), *dims, "hits", "traffic", visitors.alias("visitors"))
 
 
 def peak_visitors(access: DataFrame, active_seconds: int = ACTIVE_SECONDS) -> DataFrame:
