@@ -207,6 +207,17 @@ def test_clusters_separate_distinct_behaviour(spark):
     assert got["night0"] != got["day0"]
 
 
+def test_clustering_bounds_the_clients_of_a_task(spark, monkeypatch):
+    from trafficlens.operators import clustering
+    df = spark.range(400).select(F.concat(F.lit("10.0.0."), "id").alias("ip"), F.lit("2017-05-01 09:00:00").alias("time"),
+                                 F.lit("20170501").alias("day"), F.lit("video").alias("cms_type"), (F.col("id") % 7 * 1000).alias("traffic"))
+    sizes, fit = [], clustering.KMeans.fit
+    monkeypatch.setattr(clustering, "CLIENTS_PER_TASK", 40, raising=False)
+    monkeypatch.setattr(clustering.KMeans, "fit", lambda self, vectors: sizes.extend(vectors.rdd.glom().map(len).collect()) or fit(self, vectors))
+    assert clustering.cluster_clients(clustering.client_profiles(df), k=2).count() == 400
+    assert sum(sizes) == 400 and max(sizes) <= 50
+
+
 def test_lower_median_when_values_share_high_digits(spark):
     rng = random.Random(4)
     rows = [("a", rng.randrange(70_000, 70_900)) for _ in range(501)] + [("b", 5), ("b", 5), ("c", 65_536)]
