@@ -51,8 +51,12 @@ def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, base_dir
     rows = with_own_ids(docs)
     groups = similar_documents(rows).join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id")).alias("first")
-    kept = groups.groupBy("component_id").agg(first).select("first.doc_id")
-    return rows.join(kept, "doc_id", "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])
+    kept = groups.where("n_shingles > 0").groupBy("component_id").agg(first).select("first.doc_id")
+    # Texts without words are linked with nothing, so only these can still repeat.
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    blank = rows.where(~worded).groupBy(F.col("row.doc_id").alias("id"), "text").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    # The ids are stored, so that their size is known and the texts need not be moved to them.
+    return rows.join(materialize(kept.unionByName(blank)), "doc_id", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def test_rows_are_judged_by_themselves(spark, scratch):
         (None, ENGLISH), (None, OTHER), (None, OTHER), (7, THIRD), (7, ENGLISH), (7, THIRD), (3, THIRD), (8, ""), (8, "")]], schema)
     kept = corpus_pipeline.keep_one_of_similar_documents(spark, docs, scratch)
     assert rows_of(kept) == sorted([(None, OTHER), (3, THIRD), (7, ENGLISH), (8, "")], key=str)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString(), "whole texts are moved"
 
     spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([(1, OTHER, "en"), (1, THIRD, "en"), (None, OTHER, "en"), (None, ENGLISH, "en")], schema)
