@@ -7,7 +7,7 @@ stages but the last keep the columns of the documents.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,29 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     return rows.select(F.col(number).alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
 
 
+#: Stored files whose rows are chosen together: the choice goes to every task, a bit for each row.
+FILES_AT_ONCE = 512
+
+
+def chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of :func:`with_own_ids` whose number is in ``kept(doc_id)``.
+
+    However many they are, the texts stay where they are stored and the choice is
+    sent to them, as one number for 64 rows. A row's number begins with that of
+    the task which wrote it, so the filters skip the files of other groups."""
+    marks = materialize(kept.groupBy(F.shiftright("doc_id", 6).alias("block"))
+                        .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63)))").alias("bits")))
+    last = marks.agg(F.max(F.shiftright("block", 27))).first()[0] or 0
+
+    def among(start: int) -> DataFrame:
+        low, high = start << 33, (start + FILES_AT_ONCE) << 33
+        own = marks.where((F.col("block") >= low >> 6) & (F.col("block") < high >> 6))
+        return rows.where((F.col("doc_id") >= low) & (F.col("doc_id") < high)).join(
+            F.broadcast(own), F.expr("shiftright(doc_id, 6) = block and getbit(bits, int(doc_id & 63)) = 1"), "left_semi")
+
+    return reduce(DataFrame.unionAll, map(among, range(0, last + 1, FILES_AT_ONCE)))
+
+
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no learned language.
     Where no document names its language, nothing can be learned and all are kept."""
@@ -55,8 +78,7 @@ def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, base_dir
     # Texts without words are linked with nothing, so only these can still repeat.
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     blank = rows.where(~worded).groupBy(F.col("row.doc_id").alias("id"), "text").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    # The ids are stored, so that their size is known and the texts need not be moved to them.
-    return rows.join(materialize(kept.unionByName(blank)), "doc_id", "left_semi").select("row.*")
+    return chosen(rows, kept.unionByName(blank)).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -34,6 +34,22 @@ def test_rows_are_judged_by_themselves(spark, scratch):
     assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)) == rows_of(docs.where(docs.text != OTHER))
 
 
+def test_texts_are_not_moved_however_many_are_kept(spark, scratch, monkeypatch):
+    """Made-up documents in several files, with more kept ids than Spark would send to every task by itself."""
+    monkeypatch.setattr(corpus_pipeline, "FILES_AT_ONCE", 2)
+    texts = [" ".join(f"w{(i // 2) * 50 + k}" for k in range(30)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_similar_documents(spark, docs, scratch)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(kept) == sorted(((i, texts[i]) for i in range(0, 400, 2)), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+
+
 def stored_folders(spark):
     root = checkpoint_root(spark).removeprefix("file:")
     return {os.path.join(a, x) for a, folders, _ in os.walk(f"{root}/trafficlens") for x in folders}

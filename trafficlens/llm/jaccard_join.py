@@ -170,9 +170,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Of documents with equal sets, the smallest id stands for all.
     keys = ["set_a", "set_b", "n_shingles"]
-    distinct, distinct_path = store(sketches.where("n_shingles > 0 and doc_id is not null")
+    keyed, keyed_path = store(sketches.select("doc_id", *keys))
+    distinct, distinct_path = store(keyed.where("n_shingles > 0 and doc_id is not null")
                                     .groupBy(*keys).agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")))
-    copies, copies_path = store(sketches.where("doc_id is not null").select("doc_id", *keys)
+    copies, copies_path = store(keyed.where("doc_id is not null")
                                 .join(distinct.where("rows > 1"), keys).where("doc_id <> id").select("doc_id").distinct())
     apart = sketches.where("n_shingles > 0 and doc_id is not null").join(copies, "doc_id", "left_anti")
 
@@ -193,18 +194,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     led, led_path = store(grouped.where("id <> group").select("id"))
     postings = (members.join(led, "id", "left_anti").select(F.explode("prefix").alias("shingle"), F.col("id").alias("group"), "size")
                 .repartition(F.col("shingle")))
-    leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.max("group").alias("last"))
-               .where("leader < last"))
+    # Reading the sizes here too lets both sides of the join share one shuffle.
+    sized = F.struct("group", "size")
+    leaders = (postings.groupBy("shingle").agg(F.min(sized).alias("leader"), F.max(sized).alias("last"))
+               .where("leader.group < last.group"))
     shared, shared_path = store(postings.join(leaders, "shingle").distinct())
     discard(spark, members_path, copies_path, led_path)
 
-    # Pairs are first judged by the zone of low hashes, then by whole sets.
+    # Pairs are first judged by the zone of low hashes, then by whole sets. Of the
+    # former, 31 bits will do: where they meet by chance, a pair is only judged again.
     concerned, concerned_path = store(
         grouped.join(shared.select("group").union(grouped.where("id <> group").select("group")).distinct(), "group", "left_semi")
-        .select(F.col("id").alias("doc_id")))
-    zones, zones_path = store(sketches.join(concerned, "doc_id", "left_semi").select(
+        .select("id").distinct())
+    low = F.filter("low", lambda x: x < int(ZONE * 2**63))
+    # An inner join, since a semi join would be made before the hashes are shortened.
+    zones, zones_path = store(sketches.select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"),
-        F.filter("low", lambda x: x < int(ZONE * 2**63)).alias("part"), "parity").dropDuplicates(["id"]))
+        F.transform(low, lambda x: F.shiftright(x, BUCKET_SHIFT).cast("int")).alias("part"), "parity")
+        .join(concerned, "id").dropDuplicates(["id"]))
+    discard(spark, sketches_path, concerned_path)
 
     def verified(pairs: DataFrame) -> tuple[DataFrame, str]:
         near, near_path = store(_reaching_pairs(pairs.where("a <> b").distinct(), zones.drop("parity"), percent))
@@ -216,10 +224,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return found
 
     fits = f"100 * least(size_a, size_b) >= {int(percent)} * greatest(size_a, size_b)"
-    leader_sizes = grouped.select(F.col("id").alias("leader"), F.col("size").alias("size_b"))
     # The last of a list leads too: fewer near copies are then far from both.
-    to_leaders = (shared.select("group", F.col("size").alias("size_a"), F.explode(F.array("leader", "last")).alias("leader"))
-                  .where("group <> leader").distinct().join(leader_sizes, "leader").where(fits)
+    to_leaders = (shared.select("group", F.col("size").alias("size_a"), F.inline(F.array("leader", "last")).alias("leader", "size_b"))
+                  .where(f"group <> leader and {fits}")
                   .select(F.least("leader", "group").alias("a"), F.greatest("leader", "group").alias("b")))
     in_groups = grouped.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b"))
     near, near_path = verified(to_leaders.unionByName(in_groups))
@@ -230,7 +237,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                 .select("id", "size", "group", F.coalesce("component", "id").alias("component")))
     of_leader = lambda name: placed.select(F.col("id").alias(name), F.col("component").alias("led"))
     by_shingle, by_shingle_path = store(
-        shared.select("shingle", "group", "leader").join(placed, "group").join(of_leader("leader"), "leader")
+        shared.select("shingle", "group", F.col("leader.group").alias("leader")).join(placed, "group").join(of_leader("leader"), "leader")
         .select(F.col("shingle").alias("key"), "id", "size", "component", "led"))
     by_group = placed.join(of_leader("group"), "group").select(F.col("group").alias("key"), "id", "size", "component", "led")
 
@@ -257,10 +264,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     labels = (distinct.join(final, "id", "left")
               .select(*keys, F.coalesce("component", "id").alias("component")))
     result = materialize(
-        sketches.drop("low", "parity").join(labels, keys, "left")
+        keyed.join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                 .alias("component_id")))
     shipped.unpersist()
-    discard(spark, sketches_path, distinct_path, shared_path, grouped_path, concerned_path, zones_path,
-            near_path, placed_path, by_shingle_path, more_path)
+    discard(spark, keyed_path, distinct_path, shared_path, grouped_path, zones_path, near_path,
+            placed_path, by_shingle_path, more_path)
     return result
