@@ -62,13 +62,20 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
 
 
+def _in_parts(batches, rows: int = 256):
+    """The batches in smaller ones, so that few shingle sets are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _sketches(words_per_shingle: int, percent: int):
     """Per document: set size, two hashes of the set, and the shingles that
     can become its prefix."""
     bound = int(ZONE * 2**63)
 
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             sizes, first, second, low, parity = [], [], [], [], []
             for text in utf8_values(batch.column(1)):
                 found = shingles(word_hashes(text), words_per_shingle) if text is not None else np.zeros(0, np.int64)
@@ -114,7 +121,7 @@ def _prefixes(common, percent: int):
 
 def _sets(words_per_shingle: int):
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = [shingles(word_hashes(text), words_per_shingle) for text in utf8_values(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in found], pa.int64()), _lists(found)], ["id", "size", "part"])
